@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.encode import to_json_keep_nulls
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.operators import ranking, windows
+from clickrank.plans import duckdb_text as D
 from clickrank.session import fresh_path
 from clickrank.sources.messages import decode_aggregates
 from clickrank.streaming.topics import TopicFolderWriter, read_topic_folder
@@ -111,3 +112,63 @@ def log_rankings_backfill(spark: SparkSession, tables_dir: str, k: int = 10,
     return (top.join(labels, "window_end_ms", "left")
             .select("window_end_ms", "window_start_ms", F.col("rank").cast("int"),
                     "product_id", "click_count", "total_orders", "revenue", "score"))
+
+
+# Reference statements (DuckDB) for the queries above, used by the tests.
+def _counts(size: int) -> str:
+    start = D.floor_to("event_ts_ms", size)
+    return f"""counts AS (
+  SELECT product_id, {start} AS window_start_ms, {start} + {size} AS window_end_ms,
+         count(*) AS click_count
+  FROM click_events WHERE product_id IS NOT NULL AND event_ts_ms IS NOT NULL
+  GROUP BY 1, 2, 3)"""
+
+
+_SCORED = """scored AS (
+  SELECT c.*, COALESCE(o.total_orders, 0) AS total_orders, COALESCE(o.revenue, 0.0) AS revenue,
+         0.7::DOUBLE * c.click_count + 0.3::DOUBLE * COALESCE(o.total_orders, 0) AS score
+  FROM {src} c LEFT JOIN order_totals o ON c.product_id = o.product_id)"""
+
+TUMBLING_CLICK_COUNTS_SQL = f"""WITH {_counts(300000)} SELECT * FROM counts"""
+
+SINK_WINDOW_COUNTS_SQL = f"""WITH {_counts(300000)}
+SELECT product_id, window_start_ms, window_end_ms, click_count,
+  '{{"product_id":' || product_id || ',"window_start_ms":' || window_start_ms ||
+  ',"window_end_ms":' || window_end_ms || ',"click_count":' || click_count || '}}' AS value
+FROM counts"""
+
+TOP_PRODUCTS_DAILY_SQL = f"""WITH {_counts(86400000)}, {D.ORDER_TOTALS},
+latest AS (SELECT * FROM counts WHERE window_end_ms = (SELECT max(window_end_ms) FROM counts)),
+{_SCORED.format(src='latest')}
+SELECT product_id, click_count, total_orders, revenue, score, window_start_ms, window_end_ms
+FROM scored ORDER BY score DESC, product_id LIMIT 10"""
+
+WINDOW_RANKINGS_BACKFILL_SQL = f"""WITH {_counts(300000)}, {D.ORDER_TOTALS},
+{_SCORED.format(src='counts')}
+SELECT window_start_ms, window_end_ms, CAST(rank AS INTEGER) AS rank, product_id, click_count,
+       total_orders, revenue, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start_ms
+                               ORDER BY score DESC, product_id) AS rank FROM scored) t
+WHERE rank <= 10"""
+
+LOG_RANKINGS_BACKFILL_SQL = f"""WITH {D.AGG_OBJECTS}, {D.ORDER_TOTALS},
+rows_e AS (SELECT * FROM agg_objects WHERE window_end_ms > 0),
+labels AS (SELECT window_end_ms, window_start_ms FROM (
+  SELECT window_end_ms, window_start_ms,
+         row_number() OVER (PARTITION BY window_end_ms ORDER BY "partition", "offset") AS rn
+  FROM rows_e) t WHERE rn = 1),
+lww AS (SELECT window_end_ms, product_id, click_count, first_partition, first_offset FROM (
+  SELECT window_end_ms, product_id, click_count,
+    row_number() OVER (PARTITION BY window_end_ms, product_id
+                       ORDER BY "partition" DESC, "offset" DESC) AS rn,
+    first_value("partition") OVER w AS first_partition,
+    first_value("offset") OVER w AS first_offset
+  FROM rows_e WHERE product_id IS NOT NULL AND click_count IS NOT NULL
+  WINDOW w AS (PARTITION BY window_end_ms, product_id ORDER BY "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) t WHERE rn = 1),
+{_SCORED.format(src='lww')},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_end_ms
+           ORDER BY score DESC, first_partition, first_offset) AS rank FROM scored)
+SELECT r.window_end_ms, l.window_start_ms, CAST(r.rank AS INTEGER) AS rank, r.product_id,
+       r.click_count, r.total_orders, r.revenue, r.score
+FROM ranked r LEFT JOIN labels l ON r.window_end_ms = l.window_end_ms WHERE r.rank <= 10"""

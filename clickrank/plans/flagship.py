@@ -17,6 +17,7 @@ from clickrank import schemas
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.functions.timefmt import iso_utc_from_ms
 from clickrank.operators import ranking
+from clickrank.plans import duckdb_text as D
 from clickrank.sources.messages import decode_aggregates, unique_positions
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
@@ -112,3 +113,58 @@ def compact_window_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count log compacted to the last written count per product and window."""
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir), dedupe=True)
     return ranking.compact_window_log(decoded)
+
+
+# Reference statements (DuckDB) for the queries above, used by the tests.
+_NEWEST = """newest AS (
+  SELECT * FROM agg_objects WHERE window_end_ms = (SELECT max(window_end_ms) FROM agg_objects))"""
+_LWW = """lww AS (
+  SELECT product_id, click_count, first_partition, first_offset FROM (
+    SELECT product_id, click_count,
+      row_number() OVER (PARTITION BY product_id ORDER BY "partition" DESC, "offset" DESC) AS rn,
+      first_value("partition") OVER w AS first_partition,
+      first_value("offset") OVER w AS first_offset
+    FROM newest WHERE product_id IS NOT NULL AND click_count IS NOT NULL
+    WINDOW w AS (PARTITION BY product_id ORDER BY "partition", "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) t
+  WHERE rn = 1)"""
+_ENRICHED = f"""enriched AS (
+  SELECT l.product_id, l.click_count, COALESCE(o.total_orders, 0) AS total_orders,
+         COALESCE(o.revenue, 0.0) AS revenue,
+         0.7::DOUBLE * l.click_count + 0.3::DOUBLE * COALESCE(o.total_orders, 0) AS score,
+         l.first_partition, l.first_offset
+  FROM lww l LEFT JOIN {{totals}} o ON l.product_id = o.product_id)"""
+_BOUNDS = """bounds AS (
+  SELECT window_start_ms, window_end_ms FROM newest ORDER BY "partition", "offset" LIMIT 1)"""
+
+TOP_PRODUCTS_SQL = f"""WITH {D.AGG_OBJECTS}, {D.ORDER_TOTALS}, {_NEWEST}, {_LWW},
+{_ENRICHED.format(totals='order_totals')}, {_BOUNDS}
+SELECT product_id, click_count, total_orders, revenue, score,
+  {D.iso('(SELECT window_start_ms FROM bounds)')} AS window_start,
+  {D.iso('(SELECT window_end_ms FROM bounds)')} AS window_end
+FROM enriched ORDER BY score DESC, first_partition, first_offset LIMIT 10"""
+
+ORDER_TOTALS_SQL = f"""WITH {D.ORDER_TOTALS} SELECT * FROM order_totals"""
+
+LATEST_WINDOW_BOUNDS_SQL = f"""WITH {D.AGG_OBJECTS}, {_NEWEST}, {_BOUNDS}
+SELECT window_start_ms, window_end_ms FROM bounds"""
+
+FILTER_LATEST_WINDOW_SQL = f"""WITH {D.AGG_OBJECTS}, {_NEWEST}
+SELECT "partition", "offset", product_id, window_start_ms, window_end_ms, click_count FROM newest"""
+
+LAST_WRITE_WINS_SQL = f"""WITH {D.AGG_OBJECTS}, {_NEWEST}, {_LWW}
+SELECT product_id, click_count, first_partition, first_offset FROM lww"""
+
+ENRICH_WITH_ORDERS_SQL = f"""WITH {D.AGG_OBJECTS}, {D.ORDER_TOTALS}, {_NEWEST}, {_LWW},
+{_ENRICHED.format(totals='order_totals')}
+SELECT product_id, click_count, total_orders, revenue, score FROM enriched"""
+
+COMPACT_WINDOW_LOG_SQL = f"""WITH {D.AGG_OBJECTS}
+SELECT product_id, window_end_ms, window_start_ms, click_count, messages FROM (
+  SELECT product_id, window_end_ms, window_start_ms, click_count,
+    count(*) OVER (PARTITION BY product_id, window_end_ms) AS messages,
+    row_number() OVER (PARTITION BY product_id, window_end_ms
+                       ORDER BY "partition" DESC, "offset" DESC) AS rn
+  FROM agg_objects
+  WHERE product_id IS NOT NULL AND click_count IS NOT NULL AND window_end_ms > 0) t
+WHERE rn = 1"""

@@ -18,6 +18,7 @@ from clickrank import schemas
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
+from clickrank.plans import duckdb_text as D
 from clickrank.plans.flagship import rank_newest_window
 from clickrank.session import work_path
 from clickrank.sinks import mart, serving
@@ -147,3 +148,39 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
                     "product_id", "click_count", "total_orders", "revenue", "score",
                     iso_utc_from_ms(F.col("window_start_ms")).alias("window_start"),
                     iso_utc_from_ms(F.col("window_end_ms")).alias("window_end")))
+
+
+# Reference statement (DuckDB) for refresh_history, used by the tests: a
+# brute-force replay that ranks every tick's prefix of the log separately.
+REFRESH_HISTORY_SQL = f"""WITH {D.AGG_OBJECTS}, {D.ORDER_TOTALS},
+ticks AS (
+  SELECT unnest(generate_series(lo, hi, 600000)) AS tick FROM (
+    SELECT CAST(ceil(min(epoch_us("timestamp")) / 600000000.0) AS BIGINT) * 600000 AS lo,
+           CAST(ceil(max(epoch_us("timestamp")) / 600000000.0) AS BIGINT) * 600000 AS hi
+    FROM window_count_log) b),
+vis AS (SELECT t.tick, a.* FROM ticks t JOIN agg_objects a
+        ON epoch_us(a."timestamp") <= t.tick * 1000),
+m AS (SELECT tick, max(window_end_ms) AS m FROM vis GROUP BY tick),
+nw AS (SELECT vis.* FROM vis JOIN m ON vis.tick = m.tick AND vis.window_end_ms = m.m),
+label AS (SELECT tick, window_start_ms, window_end_ms FROM (
+  SELECT tick, window_start_ms, window_end_ms,
+         row_number() OVER (PARTITION BY tick ORDER BY "partition", "offset") AS rn FROM nw) t
+  WHERE rn = 1),
+lww AS (SELECT tick, product_id, click_count, first_partition, first_offset FROM (
+  SELECT tick, product_id, click_count,
+    row_number() OVER (PARTITION BY tick, product_id ORDER BY "partition" DESC, "offset" DESC) AS rn,
+    first_value("partition") OVER w AS first_partition,
+    first_value("offset") OVER w AS first_offset
+  FROM nw WHERE product_id IS NOT NULL AND click_count IS NOT NULL
+  WINDOW w AS (PARTITION BY tick, product_id ORDER BY "partition", "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) t WHERE rn = 1),
+scored AS (
+  SELECT c.*, COALESCE(o.total_orders, 0) AS total_orders, COALESCE(o.revenue, 0.0) AS revenue,
+         0.7::DOUBLE * c.click_count + 0.3::DOUBLE * COALESCE(o.total_orders, 0) AS score
+  FROM lww c LEFT JOIN order_totals o ON c.product_id = o.product_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tick
+           ORDER BY score DESC, first_partition, first_offset) AS rank FROM scored)
+SELECT make_timestamp(r.tick * 1000) AS tick, CAST(r.rank AS INTEGER) AS rank, r.product_id,
+       r.click_count, r.total_orders, r.revenue, r.score,
+       {D.iso('l.window_start_ms')} AS window_start, {D.iso('l.window_end_ms')} AS window_end
+FROM ranked r JOIN label l ON r.tick = l.tick WHERE r.rank <= 10"""

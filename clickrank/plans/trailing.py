@@ -135,3 +135,59 @@ def materialize_tables(spark: SparkSession, tables_dir: str, as_of=None,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference statements (DuckDB) for the trailing models, used by the tests.
+# ``{cutoff_ms}`` is as_of minus the lookback in epoch ms and ``{as_of}`` the
+# instant as 'YYYY-MM-DD HH:MM:SS' UTC text.
+FILTER_TRAILING_SQL = """SELECT * FROM click_events WHERE event_ts_ms >= {cutoff_ms}"""
+
+POPULAR_PRODUCTS_SQL = """SELECT product_id, count(*) AS click_count,
+  epoch_ms(max(event_ts_ms)) AS last_click_ts
+FROM click_events WHERE event_ts_ms >= {cutoff_ms} GROUP BY product_id"""
+
+TOP_PRODUCTS_TRAILING_SQL = """WITH pop AS (
+  SELECT product_id, count(*) AS click_count FROM click_events
+  WHERE event_ts_ms >= {cutoff_ms} GROUP BY product_id),
+totals AS (
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS total_orders,
+         SUM(CAST(quantity AS DOUBLE) * price) AS revenue
+  FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, p.click_count, COALESCE(t.total_orders, 0) AS total_orders,
+       COALESCE(t.revenue, 0.0) AS revenue,
+       0.7::DOUBLE * p.click_count + 0.3::DOUBLE * COALESCE(t.total_orders, 0) AS score,
+       TIMESTAMP '{as_of}' AS updated_at
+FROM pop p LEFT JOIN totals t ON p.product_id = t.product_id
+ORDER BY score DESC, p.product_id ASC NULLS FIRST LIMIT 10"""
+
+NOT_NULL_CHECK_SQL = """WITH pop AS (
+  SELECT product_id, count(*) AS click_count FROM click_events
+  WHERE event_ts_ms >= {cutoff_ms} GROUP BY product_id),
+totals AS (
+  SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS total_orders
+  FROM order_lines WHERE product_id IS NOT NULL GROUP BY product_id),
+top AS (
+  SELECT p.product_id FROM pop p LEFT JOIN totals t ON p.product_id = t.product_id
+  ORDER BY 0.7::DOUBLE * p.click_count + 0.3::DOUBLE * COALESCE(t.total_orders, 0) DESC,
+           p.product_id ASC NULLS FIRST LIMIT 10)
+SELECT 'popular_products' AS model, 'product_id' AS column_name,
+       count(*) FILTER (WHERE product_id IS NULL) AS failures,
+       count(*) FILTER (WHERE product_id IS NULL) = 0 AS passed FROM pop
+UNION ALL
+SELECT 'top_products', 'product_id', count(*) FILTER (WHERE product_id IS NULL),
+       count(*) FILTER (WHERE product_id IS NULL) = 0 FROM top"""
+
+MATERIALIZE_TABLES_SQL = """WITH pop AS (
+  SELECT product_id FROM click_events WHERE event_ts_ms >= {cutoff_ms} GROUP BY product_id)
+SELECT 'raw.clicks' AS table_name, count(*) AS row_count FROM click_events
+UNION ALL SELECT 'raw.orders', count(*) FROM order_lines
+UNION ALL SELECT 'popular_products', count(*) FROM pop
+UNION ALL SELECT 'top_products', least(count(*), 10) FROM pop"""
+
+
+def reference_sql(template: str, as_of) -> str:
+    """A trailing-model reference statement for one ``as_of`` instant."""
+    from clickrank.functions.timefmt import as_of_ms
+    as_of = as_of_literal(as_of)
+    cutoff = as_of_ms(as_of - LOOKBACK)
+    return template.format(cutoff_ms=cutoff, as_of=as_of.strftime("%Y-%m-%d %H:%M:%S"))

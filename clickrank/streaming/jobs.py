@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickrank import schemas
 from clickrank.functions.timefmt import as_of_literal
 from clickrank.operators import ranking
+from clickrank.plans import duckdb_text as D
 from clickrank.plans.backfill import window_count_message
 from clickrank.plans.flagship import rank_newest_window
 from clickrank.session import fresh_path
@@ -248,3 +249,26 @@ def continuous_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The continuous mart refresh over the count log kept in a tables folder."""
     return continuous_top_products_job(spark, table_path(tables_dir, "window_count_log"),
                                        tables_dir)
+
+
+# Reference statements (DuckDB) for the jobs above, run over what the source
+# held when they started, used by the tests.
+CLICK_WINDOW_STREAM_SQL = f"""WITH {D.CLICK_OBJECTS}
+SELECT product_id, {D.floor_to('event_ts_ms', 300000)} AS window_start_ms,
+       {D.floor_to('event_ts_ms', 300000)} + 300000 AS window_end_ms, count(*) AS click_count
+FROM click_objects WHERE product_id IS NOT NULL AND event_ts_ms IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING {D.floor_to('event_ts_ms', 300000)} + 300000
+       <= (SELECT max(event_ts_ms) FROM click_objects) - 5000"""
+
+ARRIVAL_TIME_COUNTS_SQL = f"""WITH {D.CLICK_OBJECTS}
+SELECT product_id, {D.floor_to('epoch_ms("timestamp")', 300000)} AS window_start_ms,
+       {D.floor_to('epoch_ms("timestamp")', 300000)} + 300000 AS window_end_ms,
+       count(*) AS click_count
+FROM click_objects WHERE product_id IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING ({D.floor_to('epoch_ms("timestamp")', 300000)} + 300000) * 1000
+       <= (SELECT max(epoch_us("timestamp")) FROM click_objects)"""
+
+LAND_RAW_CLICKS_SQL = f"""WITH {D.CLICK_OBJECTS}
+SELECT event_id, user_id, product_id, category, event_ts_ms, event_ts FROM click_objects"""
