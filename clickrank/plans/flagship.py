@@ -56,19 +56,25 @@ def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
                       start.alias("window_start"), end.alias("window_end"), *extra)
 
 
+TIE_COLUMNS = ["first_partition", "first_offset"]
+
+
 def top_products(spark: SparkSession, tables_dir: str, k: int = 10,
                  click_weight: float = DEFAULT_CLICK_WEIGHT,
-                 order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
+                 order_weight: float = DEFAULT_ORDER_WEIGHT,
+                 keep_ties: bool = False) -> DataFrame:
     """Top ``k`` products of the newest window in the window-count log, scored
     from their last logged click counts and all-time ordered units.
 
     Columns: ``product_id, click_count, total_orders, revenue, score,
-    window_start, window_end`` (bounds as ISO-8601 UTC text).
+    window_start, window_end`` (bounds as ISO-8601 UTC text). With
+    ``keep_ties`` the position of each product's first complete message is
+    kept too (``first_partition, first_offset``), which orders tied scores.
     """
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
     ranked = rank_newest_window(decoded, read_order_lines(spark, tables_dir), k,
-                                click_weight, order_weight)
-    return ranked.select(*schemas.RANKED_COLUMNS)
+                                click_weight, order_weight, keep_ties=keep_ties)
+    return ranked.select(*schemas.RANKED_COLUMNS, *(TIE_COLUMNS if keep_ties else []))
 
 
 def latest_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.plans.flagship import top_products
+from clickrank.plans.flagship import TIE_COLUMNS, top_products
 from clickrank.plans.refresh import default_serving_root
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse
@@ -33,6 +33,6 @@ def publish_ranked_list(spark: SparkSession, tables_dir: str,
     """Replace ``top_products_list`` (all items as one JSON array in rank
     order, 600 s expiry) with the current ranking; returns it as stored."""
     writer = writer or serving.TableServingWriter(spark, default_serving_root(spark))
-    ranked = top_products(spark, tables_dir)
-    writer.replace_list(serving.ranked_list_rows(ranked), serving.LIST_KEY)
+    ranked = top_products(spark, tables_dir, keep_ties=True)
+    writer.replace_list(serving.ranked_list_rows(ranked, TIE_COLUMNS), serving.LIST_KEY)
     return writer.read_list(serving.LIST_KEY)

@@ -3,8 +3,8 @@
 A refresh replays the window-count log from its beginning (reading commits
 nothing, so every refresh sees the whole log), ranks the newest window
 against the order export, and replaces the mart and both serving views.
-The ranking is written to the mart once; the serving views are then built
-from the stored mart rows, so the ranking is not recomputed per sink.
+The ranking (at most k rows) is kept in memory while the mart and both
+serving views are written from it, so it is not recomputed per sink.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
-from clickrank.plans.flagship import rank_newest_window
+from clickrank.plans.flagship import TIE_COLUMNS, rank_newest_window
 from clickrank.session import work_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
@@ -44,12 +44,6 @@ def refresh_raw_orders(spark: SparkSession, csv_path: str, warehouse: str | None
     return overwrite_table(read_orders_csv(spark, csv_path), RAW_ORDERS_TABLE, warehouse)
 
 
-def publish_mart(spark: SparkSession, stored_mart: DataFrame, writer: serving.ServingWriter) -> None:
-    """Replace both serving views from the stored mart rows, in rank order."""
-    ranked = stored_mart.select(*schemas.RANKED_COLUMNS)
-    serving.publish(ranked, writer, order_cols=["product_id"])
-
-
 def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
                     warehouse: str | None = None, as_of=None,
                     writer: serving.ServingWriter | None = None, k: int = 10,
@@ -71,9 +65,14 @@ def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
         orders = spark.createDataFrame([], schemas.ORDER_EXPORT)
     else:
         orders = refresh_raw_orders(spark, orders_csv, warehouse)
-    ranked = rank_newest_window(decoded, orders, k, click_weight, order_weight)
-    stored = mart.overwrite_mart(ranked, warehouse, as_of)
-    publish_mart(spark, stored, writer)
+    # At most k rows, read by three sinks: kept rather than ranked three times.
+    ranked = rank_newest_window(decoded, orders, k, click_weight, order_weight,
+                                keep_ties=True).persist()
+    try:
+        stored = mart.overwrite_mart(ranked, warehouse, as_of)
+        serving.publish(ranked, writer, order_cols=TIE_COLUMNS)
+    finally:
+        ranked.unpersist()
     return stored
 
 

@@ -21,7 +21,7 @@ from clickrank.functions.timefmt import as_of_literal
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.backfill import window_count_message
-from clickrank.plans.flagship import rank_newest_window
+from clickrank.plans.flagship import TIE_COLUMNS, rank_newest_window
 from clickrank.session import fresh_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse
@@ -182,13 +182,16 @@ class _RefreshMart:
             .parquet(f"{self.log_dir}/batch_id={batch_id}")
         log = read_topic_folder(self.spark, self.log_dir)
         orders = read_order_lines(self.spark, self.tables_dir)
-        ranked = rank_newest_window(decode_aggregates(log), orders, self.k)
-        ranked = ranked.select(*schemas.RANKED_COLUMNS)
-        if self._unchanged(ranked):
-            self.writer.touch_list(serving.LIST_KEY, serving.LIST_TTL_SECONDS)
-            return
-        stored = mart.overwrite_mart(ranked, self.warehouse, as_of_literal(None), self.table)
-        serving.publish(stored.select(*schemas.RANKED_COLUMNS), self.writer, ["product_id"])
+        ranked = rank_newest_window(decode_aggregates(log), orders, self.k,
+                                    keep_ties=True).persist()
+        try:
+            if self._unchanged(ranked.select(*schemas.RANKED_COLUMNS)):
+                self.writer.touch_list(serving.LIST_KEY, serving.LIST_TTL_SECONDS)
+                return
+            mart.overwrite_mart(ranked, self.warehouse, as_of_literal(None), self.table)
+            serving.publish(ranked, self.writer, TIE_COLUMNS)
+        finally:
+            ranked.unpersist()
 
     def _unchanged(self, ranked: DataFrame) -> bool:
         if not self.spark.catalog.tableExists(self.table):
