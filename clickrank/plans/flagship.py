@@ -1,16 +1,17 @@
 """The flagship ranking: top products of the newest window in the count log.
 
-Plan: decode the log once per pass (built-in JSON functions) -> find the
-newest window end and its label with one global aggregate, run as a scalar
-subquery -> keep that window's rows before any shuffle -> last write wins per
-product -> left-join all-time order totals -> weighted score -> top k. The
-log is scanned twice (once for the scalar, once for the rows), which is far
-cheaper than shuffling every window of the log.
+Plan: decode the log (built-in JSON functions, each message parsed once) ->
+find the newest window end and its label with one global aggregate (one row)
+-> keep that window's rows, labelled, with a broadcast join before any
+shuffle -> last write wins per product -> left-join all-time order totals ->
+weighted score -> top k. The log is scanned twice
+(once for the bounds, once for the rows), which is far cheaper than
+shuffling every window of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
@@ -22,12 +23,6 @@ from clickrank.sources.messages import decode_aggregates, unique_positions
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
 
-def _newest_window(decoded: DataFrame) -> Column:
-    """Scalar struct ``(window_start_ms, window_end_ms)`` of the newest window."""
-    bounds = ranking.latest_window_bounds(decoded)
-    return bounds.select(F.struct("window_start_ms", "window_end_ms").alias("b")).scalar()
-
-
 def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
                        click_weight: float = DEFAULT_CLICK_WEIGHT,
                        order_weight: float = DEFAULT_ORDER_WEIGHT,
@@ -41,14 +36,19 @@ def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
     first in the log. With ``iso_bounds`` the window bounds are ISO-8601 text
     (NULL for a 0 or NULL bound), otherwise epoch ms. An empty log gives no
     rows. With ``keep_ties`` the tie-break position columns are kept.
+
+    The newest window's bounds are one global aggregate (one row, so it is
+    broadcast); the log is joined to it on ``window_end_ms`` before any
+    shuffle, which keeps only the newest window and attaches its label.
     """
-    newest = _newest_window(decoded)
-    window_rows = decoded.where(F.col("window_end_ms") == newest.getField("window_end_ms"))
-    candidates = ranking.last_write_wins(window_rows)
+    bounds = (ranking.latest_window_bounds(decoded)
+              .withColumnRenamed("window_start_ms", "label_start_ms"))
+    window_rows = decoded.join(F.broadcast(bounds), "window_end_ms", "inner")
+    candidates = ranking.last_write_wins(window_rows, keys=["window_end_ms", "label_start_ms"])
     scored = ranking.enrich_with_orders(candidates, ranking.order_totals(order_lines),
                                         click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["first_partition", "first_offset"])
-    start, end = newest.getField("window_start_ms"), newest.getField("window_end_ms")
+    start, end = F.col("label_start_ms"), F.col("window_end_ms")
     if iso_bounds:
         start, end = iso_utc_from_ms(start), iso_utc_from_ms(end)
     extra = ["first_partition", "first_offset"] if keep_ties else []
