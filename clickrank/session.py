@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "clickrank",
     """A session with the settings every clickrank job expects.
 
     UTC session time, adaptive query execution (runtime coalescing and skew
-    handling) and no web UI. Extra ``conf`` entries are passed through.
+    handling), stream state in RocksDB (state larger than memory spills to
+    local disk and is checkpointed incrementally) and no web UI. Extra
+    ``conf`` entries are passed through, with ``__`` standing for ``.``.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -31,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "clickrank",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():
