@@ -107,6 +107,26 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
                  F.sum(revenue_term).alias("revenue")))
 
 
+# Largest candidate set whose product ids are broadcast to filter order lines.
+MAX_BROADCAST_PRODUCTS = 2_000_000
+
+
+def restrict_orders(order_lines: DataFrame, candidates: DataFrame,
+                    max_products: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
+    """Order lines of the candidate products only, when that set is small.
+
+    The candidates are counted first (callers pass a checkpointed frame, so
+    the count is cheap). Up to ``max_products`` distinct ids are broadcast
+    and semi-joined to the order lines before they are aggregated, so only
+    the candidates' lines are summed and shuffled. Beyond that size the
+    order lines are returned whole and the later join shuffles both sides.
+    """
+    ids = candidates.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    if ids.count() <= max_products:
+        return order_lines.join(F.broadcast(ids), "product_id", "left_semi")
+    return order_lines
+
+
 def enrich_with_orders(candidates: DataFrame, totals: DataFrame,
                        click_weight: float = DEFAULT_CLICK_WEIGHT,
                        order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:

@@ -19,6 +19,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
+from clickrank.session import checkpoint_small
 from clickrank.sources.messages import decode_aggregates, unique_positions
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
@@ -39,13 +40,17 @@ def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
 
     The newest window's bounds are one global aggregate (one row, so it is
     broadcast); the log is joined to it on ``window_end_ms`` before any
-    shuffle, which keeps only the newest window and attaches its label.
+    shuffle, which keeps only the newest window and attaches its label. The
+    candidates (one row per product of that window) are checkpointed, so
+    their size can be checked before their ids filter the order lines.
     """
     bounds = (ranking.latest_window_bounds(decoded)
               .withColumnRenamed("window_start_ms", "label_start_ms"))
     window_rows = decoded.join(F.broadcast(bounds), "window_end_ms", "inner")
     candidates = ranking.last_write_wins(window_rows, keys=["window_end_ms", "label_start_ms"])
-    scored = ranking.enrich_with_orders(candidates, ranking.order_totals(order_lines),
+    candidates = checkpoint_small(candidates)
+    orders = ranking.restrict_orders(order_lines, candidates)
+    scored = ranking.enrich_with_orders(candidates, ranking.order_totals(orders),
                                         click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["first_partition", "first_offset"])
     start, end = F.col("label_start_ms"), F.col("window_end_ms")

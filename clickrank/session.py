@@ -87,3 +87,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint_small(df):
+    """Materialise a small intermediate result in the shared checkpoint folder
+    and cut its lineage, so it is computed once however often it is read
+    (and survives the loss of the executors that computed it)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
