@@ -9,7 +9,6 @@ serving views are written from it, so it is not recomputed per sink.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -17,7 +17,6 @@ from clickrank.functions.jsonfields import (
     is_json_object, loose_long_field, parse_once, strict_long_field, text_field,
 )
 
-POSITION = ["partition", "offset"]
 
 
 def unique_positions(rows: DataFrame) -> DataFrame:

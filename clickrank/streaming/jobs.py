@@ -10,7 +10,6 @@ restart from the checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
 from clickrank.functions.timefmt import as_of_literal
-from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.backfill import window_count_message
 from clickrank.plans.flagship import TIE_COLUMNS, rank_newest_window

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickrank import schemas
 
-Source = "dict[str, str] | str"
 
 
 def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
