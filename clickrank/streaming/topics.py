@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank import schemas
+from clickrank.session import checkpoint_small
 
 
 
@@ -53,8 +54,8 @@ class TopicFolderWriter:
     overwrite mode: a batch replayed after a failure replaces its own earlier
     attempt, so a restart neither loses nor repeats messages. Messages are
     assigned to ``partitions`` partitions by a hash of ``key_cols`` (one
-    product always lands in the same partition, so its messages keep their
-    order) and get offsets that grow from batch to batch.
+    product always lands in the same partition) and get offsets that are
+    unique and grow from batch to batch.
     """
 
     def __init__(self, folder: str, key_cols: list[str], value: F.Column | None = None,
@@ -65,15 +66,28 @@ class TopicFolderWriter:
         self.partitions = partitions
 
     def envelopes(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """The batch as envelopes with offsets ``batch_id * 2**32 + i``, where
+        ``i`` numbers the batch's rows from 0.
+
+        Numbering runs in parallel: the batch is checkpointed (so its
+        partitioning is fixed), rows are counted per Spark partition (one row
+        each), prefix sums of those counts are broadcast back, and each row
+        adds its index within its partition. No step gathers the batch.
+        """
         value = self.value if self.value is not None else F.col("value")
-        keyed = df.select(*self.key_cols, value.alias("value")).withColumn(
-            "partition", F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]),
-                                F.lit(self.partitions)).cast("int"))
-        order = Window.partitionBy("partition").orderBy(*self.key_cols, "value")
-        return keyed.select(
+        keyed = df.select(value.alias("value"), F.pmod(
+            F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
+            .cast("int").alias("partition"))
+        fixed = checkpoint_small(keyed.withColumn("_pid", F.spark_partition_id())
+                                 .withColumn("_mid", F.monotonically_increasing_id()))
+        counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+        earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        bases = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                              .alias("_base"))
+        index = F.col("_base") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+        return fixed.join(F.broadcast(bases), "_pid").select(
             "value", "partition",
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.row_number().over(order) - 1)
-            .alias("offset"),
+            (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + index).alias("offset"),
             F.current_timestamp().alias("timestamp"))
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:

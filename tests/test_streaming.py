@@ -70,6 +70,8 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small, tmp_path):
     again = jobs.click_window_stream_job(spark, source, str(tmp_path)).collect()
     assert sorted(first) == sorted(again)
     assert len(first) == len({(r.product_id, r.window_start_ms) for r in first})
+    positions = read_topic_folder(spark, str(tmp_path / "topic")).select("partition", "offset")
+    assert positions.count() == positions.distinct().count() == len(first)
 
 
 def test_stream_equals_batch_on_closed_windows(spark, sf_small, tmp_path):
