@@ -48,3 +48,15 @@ def read_click_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_window_count_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window-count topic as envelopes ``(value, partition, offset, timestamp)``."""
     return _conform(read_table(spark, tables_dir, "window_count_log"), schemas.ENVELOPE)
+
+
+TABLE_NAMES = ["click_events", "click_messages", "window_count_log", "order_lines"]
+
+
+def register_tables(spark: SparkSession, tables_dir: str) -> None:
+    """Register the folder's tables as temporary views named after them, so
+    jobs and ad-hoc SQL can read them by name."""
+    readers = {"click_events": read_click_events, "click_messages": read_click_messages,
+               "window_count_log": read_window_count_log, "order_lines": read_order_lines}
+    for name in TABLE_NAMES:
+        readers[name](spark, tables_dir).createOrReplaceTempView(name)

@@ -252,6 +252,64 @@ def continuous_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        tables_dir)
 
 
+
+class _AppendBatch:
+    """Per micro-batch: the rows to a batch-keyed folder (replays overwrite)."""
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+
+def start_stream_clicks(spark: SparkSession, source, folder: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Read the click topic as an unbounded stream of message values and land
+    them, unparsed, in a folder."""
+    values = read_topic_stream(spark, source).select("value")
+    return _start(values, "stream_clicks", checkpoint, _AppendBatch(folder), trigger)
+
+
+def start_event_time_watermark(spark: SparkSession, source, folder: str, checkpoint: str,
+                               delay: str = WATERMARK_DELAY,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Decoded clicks with ``event_time`` (their ``event_ts_ms`` as an
+    instant) declared as event time with ``delay`` of allowed disorder. A
+    stateless stream drops nothing; the watermark governs the stateful
+    operators that follow it."""
+    clicks = decode_clicks(read_topic_stream(spark, source), dedupe=False)
+    timed = (clicks.withColumn("event_time", F.timestamp_millis("event_ts_ms"))
+             .withWatermark("event_time", delay)
+             .select("partition", "offset", "product_id", "event_ts_ms", "event_time"))
+    return _start(timed, "event_time_watermark", checkpoint, _AppendBatch(folder), trigger)
+
+
+def _run_to_folder(spark: SparkSession, starter, source, work: str | None, name: str,
+                   schema: str) -> DataFrame:
+    work = work or fresh_path(spark, name)
+    query = starter(spark, source, f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    try:
+        return spark.read.parquet(f"{work}/out").drop("batch_id")
+    except Exception:  # the source held nothing
+        return spark.createDataFrame([], schema)
+
+
+def stream_clicks(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the click topic kept in a tables folder; return the values landed."""
+    return _run_to_folder(spark, start_stream_clicks, table_path(tables_dir, "click_messages"),
+                          work, "stream-clicks", "value string")
+
+
+def event_time_watermark(spark: SparkSession, tables_dir: str,
+                         work: str | None = None) -> DataFrame:
+    """Stream the decoded clicks of a tables folder with their event time."""
+    return _run_to_folder(
+        spark, start_event_time_watermark, table_path(tables_dir, "click_messages"), work,
+        "event-time-watermark", "partition int, offset bigint, product_id bigint, "
+        "event_ts_ms bigint, event_time timestamp")
+
 # Reference statements (DuckDB) for the jobs above, run over what the source
 # held when they started, used by the tests.
 CLICK_WINDOW_STREAM_SQL = f"""WITH {D.CLICK_OBJECTS}
@@ -273,3 +331,9 @@ HAVING ({D.floor_to('epoch_ms("timestamp")', 300000)} + 300000) * 1000
 
 LAND_RAW_CLICKS_SQL = f"""WITH {D.CLICK_OBJECTS}
 SELECT event_id, user_id, product_id, category, event_ts_ms, event_ts FROM click_objects"""
+
+STREAM_CLICKS_SQL = "SELECT value FROM click_messages"
+
+EVENT_TIME_WATERMARK_SQL = f"""WITH {D.CLICK_OBJECTS}
+SELECT "partition", "offset", product_id, event_ts_ms, epoch_ms(event_ts_ms) AS event_time
+FROM click_objects"""

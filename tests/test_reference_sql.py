@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from clickrank.plans import audits, backfill, flagship, refresh, topics, trailing
+from clickrank.plans import (
+    audits, backfill, building_blocks as bb, flagship, refresh, topics, trailing,
+)
 from clickrank.sources.orders_csv import read_orders_csv
 from clickrank.sources.tables import read_order_lines
 from clickrank.streaming import jobs
@@ -43,6 +45,21 @@ CASES = {
     "click_window_stream": (jobs.click_window_stream, jobs.CLICK_WINDOW_STREAM_SQL),
     "arrival_time_counts": (jobs.arrival_time_counts, jobs.ARRIVAL_TIME_COUNTS_SQL),
     "land_raw_clicks": (jobs.land_raw_clicks, jobs.LAND_RAW_CLICKS_SQL),
+    "stream_clicks": (jobs.stream_clicks, jobs.STREAM_CLICKS_SQL),
+    "event_time_watermark": (jobs.event_time_watermark, jobs.EVENT_TIME_WATERMARK_SQL),
+    "replay_aggregate_log": (bb.replay_aggregate_log, bb.REPLAY_AGGREGATE_LOG_SQL),
+    "scan_table": (bb.scan_table, bb.SCAN_TABLE_SQL),
+    "keyed_clicks": (bb.keyed_clicks, bb.KEYED_CLICKS_SQL),
+    "filter_complete": (bb.filter_complete, bb.FILTER_COMPLETE_SQL),
+    "weighted_score": (bb.weighted_score, bb.WEIGHTED_SCORE_SQL),
+    "top_k_by_score": (bb.top_k_by_score, bb.TOP_K_BY_SCORE_SQL),
+    "time_bucket": (bb.time_bucket, bb.TIME_BUCKET_SQL),
+    "epoch_to_timestamp": (bb.epoch_to_timestamp, bb.EPOCH_TO_TIMESTAMP_SQL),
+    "iso_format": (bb.iso_format, bb.ISO_FORMAT_SQL),
+    "default_and_cast": (bb.default_and_cast, bb.DEFAULT_AND_CAST_SQL),
+    "encode_json": (bb.encode_json, bb.ENCODE_JSON_SQL),
+    "sum_by_key": (bb.sum_by_key, bb.SUM_BY_KEY_SQL),
+    "attach_window_bounds": (bb.attach_window_bounds, bb.ATTACH_WINDOW_BOUNDS_SQL),
     "filter_trailing": (lambda s, d: trailing.filter_trailing(s, d, AS_OF),
                         trailing.reference_sql(trailing.FILTER_TRAILING_SQL, AS_OF)),
     "popular_products": (lambda s, d: trailing.popular_products(s, d, AS_OF),
