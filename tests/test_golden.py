@@ -1,5 +1,6 @@
-"""Hand-built cases for edges the generated tables do not pin down: repeats,
-malformed messages, ties, empty logs, window boundaries."""
+"""Hand-built cases, on made-up messages and orders, for edges the generated
+tables do not pin down: repeats, malformed messages, ties, empty logs and
+window boundaries."""
 
 import datetime as dt
 import json
