@@ -24,31 +24,32 @@ from clickrank.sources.messages import decode_aggregates, unique_positions
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
 
-def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
-                       click_weight: float = DEFAULT_CLICK_WEIGHT,
-                       order_weight: float = DEFAULT_ORDER_WEIGHT,
-                       iso_bounds: bool = True, keep_ties: bool = False) -> DataFrame:
-    """Top ``k`` products of the newest window of a decoded count log.
-
-    ``decoded`` holds the log's JSON-object rows (see
-    :func:`clickrank.sources.messages.decode_aggregates`), ``order_lines`` the
-    order history or an order export with ``product_id, quantity, price``.
-    Ties go to the product whose first complete message in the window comes
-    first in the log. With ``iso_bounds`` the window bounds are ISO-8601 text
-    (NULL for a 0 or NULL bound), otherwise epoch ms. An empty log gives no
-    rows. With ``keep_ties`` the tie-break position columns are kept.
-
-    The newest window's bounds are one global aggregate (one row, so it is
-    broadcast); the log is joined to it on ``window_end_ms`` before any
-    shuffle, which keeps only the newest window and attaches its label. The
-    candidates (one row per product of that window) are checkpointed, so
-    their size can be checked before their ids filter the order lines.
+def newest_candidates(decoded: DataFrame) -> DataFrame:
+    """The products of the newest window of a decoded count log, each with
+    its last count, the position of its first complete message and the
+    window's bounds (``window_end_ms``, ``label_start_ms``), checkpointed.
+
+    The bounds are one global aggregate (one row, so it is broadcast); the
+    log is joined to it on ``window_end_ms`` before any shuffle, which keeps
+    only the newest window and attaches its label. The result (one row per
+    product of that window) is checkpointed, so later steps can check its
+    size and read it more than once without scanning the log again.
     """
     bounds = (ranking.latest_window_bounds(decoded)
               .withColumnRenamed("window_start_ms", "label_start_ms"))
     window_rows = decoded.join(F.broadcast(bounds), "window_end_ms", "inner")
     candidates = ranking.last_write_wins(window_rows, keys=["window_end_ms", "label_start_ms"])
-    candidates = checkpoint_small(candidates)
+    return checkpoint_small(candidates)
+
+
+def rank_candidates(candidates: DataFrame, order_lines: DataFrame, k: int = 10,
+                    click_weight: float = DEFAULT_CLICK_WEIGHT,
+                    order_weight: float = DEFAULT_ORDER_WEIGHT,
+                    iso_bounds: bool = True, keep_ties: bool = False) -> DataFrame:
+    """Score :func:`newest_candidates` against order totals and keep the top
+    ``k``; ties go to the product whose first complete message came first.
+    Order lines are filtered to the candidates before they are summed when
+    the candidate set is small enough to broadcast."""
     orders = ranking.restrict_orders(order_lines, candidates)
     scored = ranking.enrich_with_orders(candidates, ranking.order_totals(orders),
                                         click_weight, order_weight)
@@ -61,6 +62,23 @@ def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
                       start.alias("window_start"), end.alias("window_end"), *extra)
 
 
+def rank_newest_window(decoded: DataFrame, order_lines: DataFrame, k: int = 10,
+                       click_weight: float = DEFAULT_CLICK_WEIGHT,
+                       order_weight: float = DEFAULT_ORDER_WEIGHT,
+                       iso_bounds: bool = True, keep_ties: bool = False) -> DataFrame:
+    """Top ``k`` products of the newest window of a decoded count log.
+
+    ``decoded`` holds the log's JSON-object rows (see
+    :func:`clickrank.sources.messages.decode_aggregates`), ``order_lines`` the
+    order history or an order export with ``product_id, quantity, price``.
+    With ``iso_bounds`` the window bounds are ISO-8601 text (NULL for a 0 or
+    NULL bound), otherwise epoch ms. An empty log gives no rows. With
+    ``keep_ties`` the tie-break position columns are kept.
+    """
+    return rank_candidates(newest_candidates(decoded), order_lines, k, click_weight,
+                           order_weight, iso_bounds, keep_ties)
+
+
 TIE_COLUMNS = ["first_partition", "first_offset"]
 
 

@@ -18,7 +18,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
-from clickrank.plans.flagship import TIE_COLUMNS, rank_newest_window
+from clickrank.plans.flagship import TIE_COLUMNS, newest_candidates, rank_candidates
 from clickrank.session import work_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
@@ -59,14 +59,14 @@ def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, default_serving_root(spark))
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
-    newest = ranking.filter_latest_window(decoded)
-    if newest.where(ranking.is_complete()).isEmpty():
+    candidates = newest_candidates(decoded)
+    if candidates.isEmpty():
         orders = spark.createDataFrame([], schemas.ORDER_EXPORT)
     else:
         orders = refresh_raw_orders(spark, orders_csv, warehouse)
     # At most k rows, read by three sinks: kept rather than ranked three times.
-    ranked = rank_newest_window(decoded, orders, k, click_weight, order_weight,
-                                keep_ties=True).persist()
+    ranked = rank_candidates(candidates, orders, k, click_weight, order_weight,
+                             keep_ties=True).persist()
     try:
         stored = mart.overwrite_mart(ranked, warehouse, as_of)
         serving.publish(ranked, writer, order_cols=TIE_COLUMNS)
