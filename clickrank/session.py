@@ -94,4 +94,10 @@ def checkpoint_small(df):
     and cut its lineage, so it is computed once however often it is read
     (and survives the loss of the executors that computed it)."""
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Kept while the checkpoint is written, so writing it does not compute
+    # the frame a second time; the checkpointed copy no longer needs it.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
