@@ -38,6 +38,18 @@ def read_topic_stream(spark: SparkSession, source, max_files_per_trigger: int |
     return reader.parquet(path).select(*[f.name for f in schemas.ENVELOPE.fields])
 
 
+def read_topic(spark: SparkSession, source) -> DataFrame:
+    """A whole topic as a batch of envelopes: a Kafka topic from its earliest
+    to its latest offsets (a batch read commits nothing, so every replay
+    sees the whole log), or Parquet envelope files at a path."""
+    if isinstance(source, dict):
+        options = {"startingOffsets": "earliest", "endingOffsets": "latest", **source}
+        raw = spark.read.format("kafka").options(**options).load()
+        return raw.select(F.col("value").cast("string").alias("value"), "partition", "offset",
+                          "timestamp")
+    return spark.read.parquet(source).select(*[f.name for f in schemas.ENVELOPE.fields])
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A topic folder written by :class:`TopicFolderWriter`, as envelopes."""
     try:
