@@ -17,7 +17,7 @@ from clickrank.functions.encode import to_json_keep_nulls
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
-from clickrank.session import fresh_path
+from clickrank.session import checkpoint_small, fresh_path
 from clickrank.sources.messages import decode_aggregates
 from clickrank.streaming.topics import TopicFolderWriter, read_topic_folder
 from clickrank.sources.tables import (
@@ -62,13 +62,24 @@ def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10,
     """Top ``k`` products of the newest one-day (UTC) click window, scored
     against all-time order units; ties by product id.
 
-    The newest window is the one with the largest end over all counts, found
-    as a scalar subquery so only its rows travel to the join.
+    The newest window is the one holding the largest event time of a keyed
+    click (even a clock-skewed future one). That instant is read first with a
+    one-column aggregate, and only clicks at or after its window's start are
+    counted. The bound is a literal, so Parquet skips older row groups by
+    their statistics instead of the job counting the whole history.
     """
-    counts = windows.tumbling_click_counts(read_click_events(spark, tables_dir), size_ms)
-    newest = counts.select(F.max("window_end_ms")).scalar()
-    latest = counts.where(F.col("window_end_ms") == newest)
-    totals = ranking.order_totals(read_order_lines(spark, tables_dir))
+    clicks = read_click_events(spark, tables_dir)
+    keyed = windows.keyed_clicks(clicks)
+    newest_ms = keyed.agg(F.max("event_ts_ms")).first()[0]
+    if newest_ms is None:
+        latest = windows.tumbling_click_counts(keyed.limit(0), size_ms)
+    else:
+        start = newest_ms - newest_ms % size_ms
+        recent = keyed.where(F.col("event_ts_ms") >= F.lit(start))
+        latest = windows.tumbling_click_counts(recent, size_ms)
+    latest = checkpoint_small(latest)
+    totals = ranking.order_totals(ranking.restrict_orders(read_order_lines(spark, tables_dir),
+                                                          latest))
     scored = ranking.enrich_with_orders(latest, totals, click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["product_id"])
     return top.select("product_id", "click_count", "total_orders", "revenue", "score",
