@@ -123,3 +123,48 @@ def test_continuous_refresh_matches_batch_and_survives_restart(spark, sf_small,
     again = jobs.continuous_top_products_job(spark, source, sf_small, str(tmp_path), table)
     assert sorted(tuple(r)[:7] for r in again.collect()) == batch
     assert {r.updated_at for r in again.collect()} == stamp
+
+
+def test_landing_restart_neither_loses_nor_repeats(spark, odd, tmp_path):
+    source = f"{odd}/click_messages.parquet"
+    first = jobs.land_raw_clicks_job(spark, source, str(tmp_path)).collect()
+    again = jobs.land_raw_clicks_job(spark, source, str(tmp_path)).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    messages = spark.read.parquet(source).count()
+    assert len(first) + len(quarantine) == messages
+    assert {r.reason for r in quarantine} <= {"null", "invalid_json", "not_object"}
+
+
+def test_arrival_counts_over_several_batches(spark, tmp_path):
+    src, topic = tmp_path / "src", str(tmp_path / "topic")
+    src.mkdir()
+    offset = 0
+    expected = {}
+    query = None
+    try:
+        for batch in range(4):
+            rows = []
+            for j in range(5):
+                arrival = T + batch * 200_000 + j * 1000
+                product = 1 + (offset % 3)
+                rows.append(_click(offset, product, T - 7_200_000))  # event time: hours late
+                rows[-1]["timestamp"] = tb.instant(arrival)
+                start = arrival - arrival % 300_000
+                expected[(product, start)] = expected.get((product, start), 0) + 1
+                offset += 1
+            cols = {f.name: [r[f.name] for r in rows] for f in tb.ENVELOPE}
+            pq.write_table(pa.table(cols, schema=tb.ENVELOPE), src / f"b{batch}.parquet")
+            if query is None:
+                query = jobs.start_arrival_time_counts(
+                    spark, str(src), topic, str(tmp_path / "ckpt"),
+                    trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    got = {(r.product_id, r.window_start_ms): r.click_count
+           for r in decode_aggregates(read_topic_folder(spark, topic)).collect()}
+    latest = T + 3 * 200_000 + 4000
+    open_start = latest - latest % 300_000
+    assert got == {key: n for key, n in expected.items() if key[1] != open_start}
