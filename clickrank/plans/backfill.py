@@ -17,7 +17,7 @@ from clickrank.functions.encode import to_json_keep_nulls
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
-from clickrank.session import checkpoint_small, fresh_path
+from clickrank.session import fresh_path
 from clickrank.sources.messages import decode_aggregates
 from clickrank.streaming.topics import TopicFolderWriter, read_topic_folder
 from clickrank.sources.tables import (
@@ -77,9 +77,7 @@ def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10,
         start = newest_ms - newest_ms % size_ms
         recent = keyed.where(F.col("event_ts_ms") >= F.lit(start))
         latest = windows.tumbling_click_counts(recent, size_ms)
-    latest = checkpoint_small(latest)
-    totals = ranking.order_totals(ranking.restrict_orders(read_order_lines(spark, tables_dir),
-                                                          latest))
+    latest, totals = ranking.totals_for(latest, read_order_lines(spark, tables_dir))
     scored = ranking.enrich_with_orders(latest, totals, click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["product_id"])
     return top.select("product_id", "click_count", "total_orders", "revenue", "score",

@@ -19,7 +19,6 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
-from clickrank.session import checkpoint_small
 from clickrank.sources.messages import decode_aggregates, unique_positions
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
@@ -31,15 +30,12 @@ def newest_candidates(decoded: DataFrame) -> DataFrame:
 
     The bounds are one global aggregate (one row, so it is broadcast); the
     log is joined to it on ``window_end_ms`` before any shuffle, which keeps
-    only the newest window and attaches its label. The result (one row per
-    product of that window) is checkpointed, so later steps can check its
-    size and read it more than once without scanning the log again.
+    only the newest window and attaches its label.
     """
     bounds = (ranking.latest_window_bounds(decoded)
               .withColumnRenamed("window_start_ms", "label_start_ms"))
     window_rows = decoded.join(F.broadcast(bounds), "window_end_ms", "inner")
-    candidates = ranking.last_write_wins(window_rows, keys=["window_end_ms", "label_start_ms"])
-    return checkpoint_small(candidates)
+    return ranking.last_write_wins(window_rows, keys=["window_end_ms", "label_start_ms"])
 
 
 def rank_candidates(candidates: DataFrame, order_lines: DataFrame, k: int = 10,
@@ -48,11 +44,10 @@ def rank_candidates(candidates: DataFrame, order_lines: DataFrame, k: int = 10,
                     iso_bounds: bool = True, keep_ties: bool = False) -> DataFrame:
     """Score :func:`newest_candidates` against order totals and keep the top
     ``k``; ties go to the product whose first complete message came first.
-    Order lines are filtered to the candidates before they are summed when
-    the candidate set is small enough to broadcast."""
-    orders = ranking.restrict_orders(order_lines, candidates)
-    scored = ranking.enrich_with_orders(candidates, ranking.order_totals(orders),
-                                        click_weight, order_weight)
+    A large order history is filtered to the candidates before it is summed
+    (see :func:`clickrank.operators.ranking.totals_for`)."""
+    candidates, totals = ranking.totals_for(candidates, order_lines)
+    scored = ranking.enrich_with_orders(candidates, totals, click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["first_partition", "first_offset"])
     start, end = F.col("label_start_ms"), F.col("window_end_ms")
     if iso_bounds:

@@ -19,7 +19,7 @@ from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.flagship import TIE_COLUMNS, newest_candidates, rank_candidates
-from clickrank.session import work_path
+from clickrank.session import checkpoint_small, work_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
 from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
@@ -59,7 +59,8 @@ def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, default_serving_root(spark))
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
-    candidates = newest_candidates(decoded)
+    # Read twice (emptiness, then ranking): kept, at one row per product.
+    candidates = checkpoint_small(newest_candidates(decoded))
     if candidates.isEmpty():
         orders = spark.createDataFrame([], schemas.ORDER_EXPORT)
     else:

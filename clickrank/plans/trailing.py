@@ -20,7 +20,6 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import as_of_literal
 from clickrank.operators import ranking, windows
 from clickrank.operators.quality import not_null_failures
-from clickrank.session import checkpoint_small
 from clickrank.sinks.tables import default_warehouse, overwrite_table
 from clickrank.sources.tables import read_click_events, read_order_lines
 
@@ -53,9 +52,9 @@ def rank_popular(popular: DataFrame, order_lines: DataFrame, as_of: dt.datetime,
     The NULL product group is kept with zero totals (it matches no order).
     Ties at the cut go to the smaller product id. ``updated_at`` is ``as_of``.
     """
-    popular = checkpoint_small(popular.select("product_id", "click_count"))
-    orders = ranking.restrict_orders(order_lines, popular)
-    totals = ranking.order_totals(orders).where(F.col("product_id").isNotNull())
+    popular, totals = ranking.totals_for(popular.select("product_id", "click_count"),
+                                         order_lines)
+    totals = totals.where(F.col("product_id").isNotNull())
     joined = popular.join(totals, "product_id", "left")
     scored = (joined
               .withColumn("total_orders", F.coalesce("total_orders", F.lit(0).cast("bigint")))

@@ -101,3 +101,13 @@ def checkpoint_small(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def estimated_bytes(df) -> int | None:
+    """Spark's planning estimate of a frame's size in bytes (for a file scan,
+    the size of the files it reads), or None when no estimate is available.
+    Obtaining it runs no job."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no JVM-side plan, e.g. a remote session
+        return None

@@ -1,0 +1,27 @@
+"""Rankings give the same rows whether the order history is summed whole or
+first filtered to the candidate products (the path taken for large
+histories)."""
+
+import pytest
+
+from clickrank.operators import ranking
+from clickrank.plans import backfill, flagship, trailing
+from tests.test_reference_sql import AS_OF
+
+JOBS = {
+    "top_products": flagship.top_products,
+    "enrich_with_orders": flagship.enrich_with_orders,
+    "top_products_daily": backfill.top_products_daily,
+    "top_products_trailing": lambda s, d: trailing.top_products_trailing(s, d, AS_OF),
+}
+
+
+@pytest.mark.parametrize("dataset", ["sf_small", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_filtered_and_whole_histories_agree(spark, request, monkeypatch, name, dataset):
+    tables_dir = request.getfixturevalue(dataset)
+    whole = sorted(map(tuple, JOBS[name](spark, tables_dir).collect()), key=repr)
+    monkeypatch.setattr(ranking, "SMALL_ORDER_HISTORY_BYTES", 0)
+    assert ranking.order_history_is_large(flagship.read_order_lines(spark, tables_dir))
+    filtered = sorted(map(tuple, JOBS[name](spark, tables_dir).collect()), key=repr)
+    assert filtered == whole
