@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.session import checkpoint_small, estimated_bytes
+from clickrank.session import checkpoint_small, is_large
 from clickrank.functions.scoring import (
     DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT, weighted_score,
 )
@@ -120,8 +120,7 @@ def order_history_is_large(order_lines: DataFrame, threshold: int | None = None)
     they are summed, judged by Spark's size estimate (no job runs) against
     ``threshold`` (default :data:`SMALL_ORDER_HISTORY_BYTES`)."""
     threshold = SMALL_ORDER_HISTORY_BYTES if threshold is None else threshold
-    size = estimated_bytes(order_lines)
-    return size is None or size > threshold
+    return is_large(order_lines, threshold)
 
 
 def restrict_orders(order_lines: DataFrame, candidates: DataFrame,

@@ -19,7 +19,7 @@ from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.flagship import TIE_COLUMNS, newest_candidates, rank_candidates
-from clickrank.session import checkpoint_small, work_path
+from clickrank.session import checkpoint_small, is_large, materialize, work_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
 from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
@@ -98,41 +98,62 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
     """
     if tick_ms != TICK_MS:
         raise ValueError("refresh_history supports the 10-minute schedule only")
-    rows = decoded_aggregates_with_flags(read_window_count_log(spark, tables_dir))
+    log = read_window_count_log(spark, tables_dir)
+    # A large log is parsed twice in all, its per-tick and grouped aggregates
+    # materialised for their several readers; a small one is simply re-read.
+    large = is_large(log)
+    keep_small = checkpoint_small if large else (lambda df: df)
+    keep = materialize if large else (lambda df: df)
+    rows = decoded_aggregates_with_flags(log)
     rows = rows.withColumn("seen_tick", _micros_tick(F.col("timestamp")))
-    objects = rows.where("is_object")
 
-    # All ticks, and the newest end M(T) of each: small tables (one row per tick).
-    span = rows.agg(F.min("seen_tick").alias("lo"), F.max("seen_tick").alias("hi"))
+    # One row per tick of arrival: the tick range (over every message) and
+    # the largest end first seen at each tick (over JSON objects).
+    per_tick = keep_small(
+        rows.groupBy("seen_tick")
+        .agg(F.max(F.when(F.col("is_object"), F.col("window_end_ms"))).alias("tick_max")))
+    span = per_tick.agg(F.min("seen_tick").alias("lo"), F.max("seen_tick").alias("hi"))
     ticks = span.select(F.explode(F.sequence("lo", "hi", F.lit(tick_ms).cast("bigint"))).alias("tick"))
-    per_tick = objects.groupBy("seen_tick").agg(F.max("window_end_ms").alias("tick_max"))
+    # Newest end M(T) per tick: a running maximum over the tick table, whose
+    # size is bounded by the time span, not by the data.
     upto = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     newest = (ticks.join(per_tick, ticks.tick == per_tick.seen_tick, "left")
               .select("tick", F.max("tick_max").over(upto).alias("end"))
               .where(F.col("end").isNotNull()))
-    spans = newest.groupBy("end").agg(F.min("tick").alias("t1"), F.max("tick").alias("t2"))
+    spans = keep_small(
+        newest.groupBy("end").agg(F.min("tick").alias("t1"), F.max("tick").alias("t2")))
 
     pos = F.struct(F.col("partition"), F.col("offset"))
+    complete_pos = F.when(ranking.is_complete(), pos)
     step = F.lit(tick_ms).cast("bigint")
 
-    def carry(grouped: DataFrame) -> DataFrame:
+    # One pass over the log's objects per (end, tick of arrival, product):
+    # last-write-wins over complete rows and the first row for the label.
+    # Materialised, as both the labels and the candidates read it.
+    grouped = keep(
+        rows.where("is_object")
+        .groupBy("window_end_ms", "seen_tick", "product_id")
+        .agg(F.max_by("click_count", complete_pos).alias("last_count"),
+             F.max(complete_pos).alias("last_pos"),
+             F.min(complete_pos).alias("first_pos"),
+             F.min_by("window_start_ms", pos).alias("start"),
+             F.min(pos).alias("p")))
+
+    def carry(src: DataFrame) -> DataFrame:
         """Repeat each per-(end, seen_tick) aggregate at every tick from the
         one that first sees it to the last tick its window is newest."""
-        joined = grouped.join(spans, grouped.window_end_ms == spans.end, "inner")
+        joined = src.join(spans, src.window_end_ms == spans.end, "inner")
         first = F.greatest(F.col("seen_tick"), F.col("t1"))
         return (joined.where(first <= F.col("t2"))
                 .withColumn("tick", F.explode(F.sequence(first, F.col("t2"), step))))
 
-    labels_src = (objects.groupBy("window_end_ms", "seen_tick")
-                  .agg(F.min_by("window_start_ms", pos).alias("start"), F.min(pos).alias("p")))
+    labels_src = (grouped.groupBy("window_end_ms", "seen_tick")
+                  .agg(F.min_by("start", F.col("p")).alias("start"), F.min("p").alias("p")))
     labels = (carry(labels_src).groupBy("tick")
               .agg(F.min_by("start", F.col("p")).alias("window_start_ms"),
                    F.max("end").alias("window_end_ms")))
 
-    complete = objects.where(ranking.is_complete())
-    lww_src = (complete.groupBy("window_end_ms", "seen_tick", "product_id")
-               .agg(F.max_by("click_count", pos).alias("last_count"),
-                    F.max(pos).alias("last_pos"), F.min(pos).alias("first_pos")))
+    lww_src = grouped.where(F.col("last_pos").isNotNull())
     candidates = (carry(lww_src).groupBy("tick", "product_id")
                   .agg(F.max_by("last_count", F.col("last_pos")).alias("click_count"),
                        F.min("first_pos").alias("first_pos"))

@@ -89,6 +89,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df):
+    """Checkpoint a frame into the shared folder and cut its lineage, for
+    results read by several later steps. Shuffle outputs computed on the way
+    are reused while writing, so the inputs are not read a second time."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_small(df):
     """Materialise a small intermediate result in the shared checkpoint folder
     and cut its lineage, so it is computed once however often it is read
@@ -111,3 +119,16 @@ def estimated_bytes(df) -> int | None:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no JVM-side plan, e.g. a remote session
         return None
+
+
+# Inputs smaller than this (as stored) are re-read rather than materialised:
+# at that size a checkpoint's extra jobs cost more than a second scan.
+SMALL_INPUT_BYTES = 512 * 1024 * 1024
+
+
+def is_large(df, threshold: int | None = None) -> bool:
+    """Whether Spark's size estimate of ``df`` exceeds ``threshold`` (default
+    :data:`SMALL_INPUT_BYTES`); unknown sizes count as large."""
+    threshold = SMALL_INPUT_BYTES if threshold is None else threshold
+    size = estimated_bytes(df)
+    return size is None or size > threshold

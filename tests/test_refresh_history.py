@@ -33,3 +33,12 @@ def test_refresh_history_edges(spark, tmp_path):
     assert got.count() > 0
     problem = diff(got, str(tmp_path), refresh.REFRESH_HISTORY_SQL)
     assert problem is None, problem
+
+
+def test_refresh_history_materialised_path(spark, sf_small, odd, monkeypatch):
+    import clickrank.session as session
+    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", 0)
+    for tables_dir in (sf_small, odd):
+        problem = diff(refresh.refresh_history(spark, tables_dir), tables_dir,
+                       refresh.REFRESH_HISTORY_SQL)
+        assert problem is None, problem
