@@ -6,7 +6,6 @@ import json
 from pyspark.sql import functions as F
 
 from clickrank.operators import dedup, heavy_hitters, lateness
-from clickrank.sources.messages import decode_clicks_with_arrival
 from clickrank.sources.tables import read_click_events, read_click_messages
 from tests import tables as tb
 from tests.tables import T
@@ -43,7 +42,8 @@ def test_late_clicks_against_brute_force(spark, tmp_path):
         rows.append({"value": json.dumps({"product_id": p, "event_ts_ms": T + ms}),
                      "partition": i % 3, "offset": i, "timestamp": tb.instant(T + i * 1000)})
     tb.write(tmp_path, "click_messages", rows, tb.ENVELOPE)
-    clicks = decode_clicks_with_arrival(read_click_messages(spark, str(tmp_path)))
+    clicks = read_click_messages(spark, str(tmp_path))
+    clicks = clicks.unionByName(clicks)  # a reloaded copy of every message
     for parts in (1, 3, 8):
         got = sorted((r.offset, r.watermark_ms)
                      for r in lateness.late_clicks(clicks, num_partitions=parts).collect())
