@@ -168,3 +168,41 @@ def test_arrival_counts_over_several_batches(spark, tmp_path):
     latest = T + 3 * 200_000 + 4000
     open_start = latest - latest % 300_000
     assert got == {key: n for key, n in expected.items() if key[1] != open_start}
+
+
+def test_continuous_refresh_step_by_step(spark, sf_small, tmp_path):
+    from clickrank.plans import flagship
+    from clickrank.sources.tables import read_order_lines, read_window_count_log
+
+    log = read_window_count_log(spark, sf_small).orderBy("timestamp", "partition", "offset")
+    rows = log.collect()
+    thirds = [rows[: len(rows) // 3], rows[len(rows) // 3: 2 * len(rows) // 3],
+              rows[2 * len(rows) // 3:]]
+    src = tmp_path / "src"
+    src.mkdir()
+    table = "dwh.top_products_steps_test"
+    query = None
+    seen = []
+    try:
+        for i, part in enumerate(thirds + [thirds[0]]):  # the last step re-sends old rows
+            cols = {f.name: [r[f.name] for r in part] for f in tb.ENVELOPE}
+            pq.write_table(pa.table(cols, schema=tb.ENVELOPE), src / f"part{i}.parquet")
+            if query is None:
+                query = jobs.start_continuous_top_products(
+                    spark, str(src), sf_small, str(tmp_path / "work"),
+                    warehouse=str(tmp_path / "wh"), table=table,
+                    trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+            seen.extend(part)
+            received = spark.createDataFrame(seen, log.schema)
+            expected = sorted(tuple(r) for r in flagship.rank_newest_window(
+                decode_aggregates(received), read_order_lines(spark, sf_small)).collect())
+            stored = spark.table(table).collect()
+            assert sorted(tuple(r)[:7] for r in stored) == expected, f"after step {i + 1}"
+            stamps = {r.updated_at for r in stored}
+            if i == 3:  # no change: the mart was not rewritten
+                assert stamps == previous
+            previous = stamps
+    finally:
+        if query is not None:
+            query.stop()
