@@ -17,7 +17,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import bound_to_timestamp, bucket_start_ms, iso_utc_from_ms
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
-from clickrank.sources.messages import decode_aggregates, unique_positions
+from clickrank.sources.messages import decode_aggregates
 from clickrank.sources.tables import (
     read_click_events, read_order_lines, read_window_count_log, register_tables,
 )
@@ -25,9 +25,9 @@ from clickrank.sources.tables import (
 
 def replay_aggregate_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window-count log as a ranking refresh replays it: every message of
-    every partition from the beginning, one row per position, with nothing
-    committed (a batch read leaves no consumer state behind)."""
-    return unique_positions(read_window_count_log(spark, tables_dir))
+    every partition from the beginning, with nothing committed (a batch read
+    leaves no consumer state behind)."""
+    return read_window_count_log(spark, tables_dir)
 
 
 def scan_table(spark: SparkSession, tables_dir: str, name: str = "click_events") -> DataFrame:
@@ -57,12 +57,12 @@ def filter_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     count: the rows last-write-wins chooses from."""
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
     newest = ranking.filter_latest_window(decoded)
-    return unique_positions(newest.where(ranking.is_complete()))
+    return newest.where(ranking.is_complete())
 
 
 def _scored_log(spark: SparkSession, tables_dir: str, click_weight: float,
                 order_weight: float) -> DataFrame:
-    decoded = decode_aggregates(read_window_count_log(spark, tables_dir), dedupe=True)
+    decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
     compacted = ranking.compact_window_log(decoded)
     totals = ranking.order_totals(read_order_lines(spark, tables_dir))
     scored = ranking.enrich_with_orders(compacted, totals, click_weight, order_weight)
@@ -144,7 +144,7 @@ def default_and_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current logged count encoded as a JSON object, NULL fields kept
     as JSON null."""
-    decoded = decode_aggregates(read_window_count_log(spark, tables_dir), dedupe=True)
+    decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
     compacted = ranking.compact_window_log(decoded)
     item = F.struct("product_id", "window_start_ms", "window_end_ms", "click_count")
     return compacted.select("product_id", "window_end_ms",

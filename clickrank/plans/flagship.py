@@ -19,7 +19,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.functions.timefmt import iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
-from clickrank.sources.messages import decode_aggregates, unique_positions
+from clickrank.sources.messages import decode_aggregates
 from clickrank.sources.tables import read_order_lines, read_window_count_log
 
 
@@ -106,7 +106,7 @@ def filter_latest_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded message of the newest window, complete or not, with its
     position."""
     decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
-    return unique_positions(ranking.filter_latest_window(decoded))
+    return ranking.filter_latest_window(decoded)
 
 
 def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_window_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count log compacted to the last written count per product and window."""
-    decoded = decode_aggregates(read_window_count_log(spark, tables_dir), dedupe=True)
+    decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
     return ranking.compact_window_log(decoded)
 
 

@@ -10,13 +10,13 @@ from clickrank.sources.tables import read_click_messages, read_window_count_log
 
 
 def decode_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed clicks of the click topic, one row per message position."""
+    """Typed clicks of the click topic, one row per message."""
     return messages.decode_clicks(read_click_messages(spark, tables_dir))
 
 
 def decode_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the window-count log, one per message position."""
-    return messages.decode_aggregates(read_window_count_log(spark, tables_dir), dedupe=True)
+    """Typed rows of the window-count log, one per message."""
+    return messages.decode_aggregates(read_window_count_log(spark, tables_dir))
 
 
 def invalid_click_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

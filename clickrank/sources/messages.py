@@ -1,9 +1,10 @@
 """Decoding topic envelopes into typed rows, and quarantining what fails.
 
 An envelope is ``(value, partition, offset, timestamp)``; ``(partition,
-offset)`` is a message's position. A log that was loaded twice may hold the
-same position more than once, always with identical content, so decoders keep
-one row per position. Both decoders parse the text once into a VARIANT and
+offset)`` is a message's position, and a topic never hands out one position
+twice, so decoders keep every row. A log copied into storage twice would
+repeat positions with identical content; ``dedupe=True`` then keeps one row
+per position, at the cost of a shuffle. Both decoders parse the text once into a VARIANT and
 work on built-in expressions only, which keeps them inside whole-stage
 code generation and usable on streaming envelopes too.
 """
@@ -43,7 +44,7 @@ def _click_columns(v):
     ]
 
 
-def decode_clicks_with_arrival(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_clicks_with_arrival(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
     """Click messages that are JSON objects, as typed clicks with their
     position and arrival time.
 
@@ -52,8 +53,8 @@ def decode_clicks_with_arrival(envelopes: DataFrame, dedupe: bool = True) -> Dat
     integer or a quoted integer, anything else gives NULL. ``event_ts`` is the
     instant of its ISO-8601 text, NULL when absent or unparseable. Resent
     messages (same text, later offset) give one row each. With ``dedupe`` a
-    position held twice by a reloaded log gives one row; the duplicates are
-    removed after decoding, on the narrow typed columns.
+    position held twice by a log stored twice gives one row; the copies are
+    removed after decoding, on the typed columns.
     """
     parsed = parse_once(envelopes, "value", ["partition", "offset", "timestamp"])
     decoded = (parsed.where(is_json_object(F.col("v"), F.col("v_object")))
@@ -61,7 +62,7 @@ def decode_clicks_with_arrival(envelopes: DataFrame, dedupe: bool = True) -> Dat
     return unique_positions(decoded) if dedupe else decoded
 
 
-def decode_clicks(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_clicks(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
     """Typed clicks with their position: ``partition, offset`` and the six
     click columns. See :func:`decode_clicks_with_arrival`."""
     return decode_clicks_with_arrival(envelopes, dedupe).drop("timestamp")
@@ -96,9 +97,9 @@ def decode_aggregates(envelopes: DataFrame, keep_arrival: bool = False,
     window_end_ms, click_count``. Other JSON is skipped; repeated messages
     give one row each.
 
-    ``dedupe`` keeps one row per position. Last-write-wins, first-position
-    and maximum aggregates give the same answer either way, so the ranking
-    leaves it off and avoids a shuffle of the whole log.
+    ``dedupe`` keeps one row per position, for a log stored twice.
+    Last-write-wins, first-position and maximum aggregates give the same
+    answer either way.
     """
     cols = ["partition", "offset", "product_id", "window_start_ms", "window_end_ms",
             "click_count"]
@@ -108,7 +109,7 @@ def decode_aggregates(envelopes: DataFrame, keep_arrival: bool = False,
     return unique_positions(decoded) if dedupe else decoded
 
 
-def invalid_click_messages(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+def invalid_click_messages(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
     """The click-topic quarantine: messages that are not JSON objects.
 
     ``reason`` is ``null`` for a NULL value, ``invalid_json`` for text that
@@ -124,7 +125,7 @@ def invalid_click_messages(envelopes: DataFrame, dedupe: bool = True) -> DataFra
     return unique_positions(bad) if dedupe else bad
 
 
-def invalid_aggregate_messages(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+def invalid_aggregate_messages(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
     """Window-count messages the ranking never uses, with the reason:
     ``not_object`` (not a JSON object, including NULL and unparseable text)
     or ``incomplete`` (an object without a usable product_id or click_count).

@@ -50,4 +50,5 @@ def test_repeated_positions_give_one_row(spark, tmp_path):
     tb.log(tmp_path, ['{"product_id": 1, "click_count": 1}'] * 2, name="click_messages")
     df = read_click_messages(spark, str(tmp_path))
     copies = df.unionByName(df)
-    assert messages.decode_clicks(copies).count() == 2
+    assert messages.decode_clicks(copies, dedupe=True).count() == 2
+    assert messages.decode_clicks(copies).count() == 4
