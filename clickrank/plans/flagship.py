@@ -4,9 +4,8 @@ Plan: decode the log (built-in JSON functions, each message parsed once) ->
 find the newest window end and its label with one global aggregate (one row)
 -> keep that window's rows, labelled, with a broadcast join before any
 shuffle -> last write wins per product -> left-join all-time order totals ->
-weighted score -> top k. The log is scanned twice
-(once for the bounds, once for the rows), which is far cheaper than
-shuffling every window of the log.
+weighted score -> top k. The log is scanned twice (once for the bounds, once
+for the rows), which is far cheaper than shuffling every window of the log.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from clickrank.sources.tables import read_order_lines, read_window_count_log
 def newest_candidates(decoded: DataFrame) -> DataFrame:
     """The products of the newest window of a decoded count log, each with
     its last count, the position of its first complete message and the
-    window's bounds (``window_end_ms``, ``label_start_ms``), checkpointed.
+    window's bounds (``window_end_ms``, ``label_start_ms``).
 
     The bounds are one global aggregate (one row, so it is broadcast); the
     log is joined to it on ``window_end_ms`` before any shuffle, which keeps
