@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ class TableServingWriter(ServingWriter):
     def read(self, key: str, columns: list[str]) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(key)).select(*columns)
-        except Exception:  # the key has never been written
+        except AnalysisException:  # the key has never been written
             return None
 
     def read_hash(self, key: str = HASH_KEY) -> DataFrame:

@@ -11,6 +11,7 @@ restart from the checkpoint neither loses nor repeats output.
 from __future__ import annotations
 
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -146,7 +147,7 @@ def start_land_raw_clicks(spark: SparkSession, source, table_dir: str, quarantin
 def read_landed(spark: SparkSession, folder: str, schema) -> DataFrame:
     try:
         df = spark.read.parquet(folder)
-    except Exception:  # no batch landed yet
+    except AnalysisException:  # no batch landed yet
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -292,7 +293,7 @@ def _run_to_folder(spark: SparkSession, starter, source, work: str | None, name:
     query.awaitTermination()
     try:
         return spark.read.parquet(f"{work}/out").drop("batch_id")
-    except Exception:  # the source held nothing
+    except AnalysisException:  # the source held nothing
         return spark.createDataFrame([], schema)
 
 

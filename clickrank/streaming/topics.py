@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A topic folder written by :class:`TopicFolderWriter`, as envelopes."""
     try:
         df = spark.read.parquet(folder)
-    except Exception:  # nothing was ever appended
+    except AnalysisException:  # nothing was ever appended
         return spark.createDataFrame([], schemas.ENVELOPE)
     return df.select(*[f.name for f in schemas.ENVELOPE.fields])
 
