@@ -60,6 +60,10 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.ENVELOPE.fields])
 
 
+# Batches up to this many rows get offsets from one window per topic partition.
+SMALL_BATCH_ROWS = 1_000_000
+
+
 class TopicFolderWriter:
     """``foreachBatch`` writer appending messages to a topic folder.
 
@@ -78,20 +82,30 @@ class TopicFolderWriter:
         self.value = value
         self.partitions = partitions
 
-    def envelopes(self, df: DataFrame, batch_id: int) -> DataFrame:
+    def envelopes(self, df: DataFrame, batch_id: int, rows: int | None = None) -> DataFrame:
         """The batch as envelopes with offsets ``batch_id * 2**32 + i``, where
-        ``i`` numbers the batch's rows from 0.
-
-        Numbering runs in parallel: the batch is checkpointed (so its
-        partitioning is fixed), rows are counted per Spark partition (one row
-        each), prefix sums of those counts are broadcast back, and each row
-        adds its index within its partition. No step gathers the batch.
+        ``i`` numbers the batch's rows from 0 within each topic partition
+        (small batches) or across the batch (large ones).
+
+        A batch of at most ``SMALL_BATCH_ROWS`` rows is numbered by one window
+        per topic partition, whose tasks are bounded by the batch size. A
+        larger or uncounted batch is numbered in parallel: it is checkpointed
+        (so its partitioning is fixed), rows are counted per Spark partition
+        (one row each), prefix sums of those counts are broadcast back, and
+        each row adds its index within its partition.
         """
         value = self.value if self.value is not None else F.col("value")
-        keyed = df.select(value.alias("value"), F.pmod(
+        keyed = df.select(*self.key_cols, value.alias("value"), F.pmod(
             F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
             .cast("int").alias("partition"))
-        fixed = checkpoint_small(keyed.withColumn("_pid", F.spark_partition_id())
+        base = F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
+        if rows is not None and rows <= SMALL_BATCH_ROWS:
+            order = Window.partitionBy("partition").orderBy(*self.key_cols, "value")
+            return keyed.select("value", "partition",
+                                (base + F.row_number().over(order) - 1).alias("offset"),
+                                F.current_timestamp().alias("timestamp"))
+        fixed = checkpoint_small(keyed.drop(*self.key_cols)
+                                 .withColumn("_pid", F.spark_partition_id())
                                  .withColumn("_mid", F.monotonically_increasing_id()))
         counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,13 +113,19 @@ class TopicFolderWriter:
                               .alias("_base"))
         index = F.col("_base") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
         return fixed.join(F.broadcast(bases), "_pid").select(
-            "value", "partition",
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + index).alias("offset"),
+            "value", "partition", (base + index).alias("offset"),
             F.current_timestamp().alias("timestamp"))
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        (self.envelopes(df, batch_id).write.mode("overwrite")
-         .parquet(f"{self.folder}/batch_id={batch_id}"))
+        df.persist()
+        try:
+            rows = df.count()
+            if rows == 0:  # nothing to append; a replay of this batch is empty too
+                return
+            (self.envelopes(df, batch_id, rows).write.mode("overwrite")
+             .parquet(f"{self.folder}/batch_id={batch_id}"))
+        finally:
+            df.unpersist()
 
 
 def kafka_sink_writer(options: dict[str, str], key_cols: list[str], value: F.Column):

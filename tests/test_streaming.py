@@ -206,3 +206,14 @@ def test_continuous_refresh_step_by_step(spark, sf_small, tmp_path):
     finally:
         if query is not None:
             query.stop()
+
+
+def test_large_batches_are_numbered_in_parallel(spark, sf_small, tmp_path, monkeypatch):
+    from clickrank.streaming import topics
+    monkeypatch.setattr(topics, "SMALL_BATCH_ROWS", 0)
+    topic = str(tmp_path / "topic")
+    rows = backfill.sink_window_counts(spark, sf_small, topic).collect()
+    written = read_topic_folder(spark, topic)
+    assert written.count() == written.select("partition", "offset").distinct().count() == len(rows)
+    for r in rows:
+        assert json.loads(r.value)["click_count"] == r.click_count
