@@ -4,9 +4,11 @@ An envelope is ``(value, partition, offset, timestamp)``; ``(partition,
 offset)`` is a message's position, and a topic never hands out one position
 twice, so decoders keep every row. A log copied into storage twice would
 repeat positions with identical content; ``dedupe=True`` then keeps one row
-per position, at the cost of a shuffle. Both decoders parse the text once into a VARIANT and
-work on built-in expressions only, which keeps them inside whole-stage
-code generation and usable on streaming envelopes too.
+per position, at the cost of a shuffle.
+
+Both decoders parse the text once into a VARIANT and work on built-in
+expressions only, which keeps them inside whole-stage code generation and
+usable on streaming envelopes too.
 """
 
 from __future__ import annotations
@@ -19,14 +21,13 @@ from clickrank.functions.jsonfields import (
 )
 
 
-
 def unique_positions(rows: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)`` of rows derived from a log.
 
     A repeated position is a copy of one message, so its decoded rows are
     identical and ``distinct`` removes them with a hash aggregate (combined
-    map-side) over the narrow decoded columns rather than the raw text. On a
-    stream it is skipped: a broker never hands out one position twice.
+    map-side) over the decoded columns rather than the raw text. On a stream
+    it is skipped: a broker never hands out one position twice.
     """
     if rows.isStreaming:
         return rows
