@@ -162,9 +162,17 @@ def land_raw_clicks_job(spark: SparkSession, source, work: str | None = None) ->
 
 
 class _RefreshMart:
-    """Per refresh: store the batch's log rows, re-rank the whole stored log
-    against freshly read orders, and replace the mart and serving views when
-    the ranking changed; otherwise only renew the list's expiry."""
+    """Per refresh: store the batch's decoded counts, rank the newest window
+    of everything stored against freshly read orders, and replace the mart
+    and serving views when the ranking changed; otherwise only renew the
+    list's expiry.
+
+    Counts are stored under ``<log_dir>/batch_id=<n>/window_end_ms=<end>``,
+    so a refresh reads only the newest window's files (partition pruning)
+    rather than the whole history. The newest end only grows: it is carried
+    from refresh to refresh and recomputed from the stored counts once, on
+    the first refresh after a start.
+    """
 
     def __init__(self, spark: SparkSession, log_dir: str, tables_dir: str, warehouse: str,
                  writer: serving.ServingWriter, table: str, k: int):
@@ -175,14 +183,36 @@ class _RefreshMart:
         self.writer = writer
         self.table = table
         self.k = k
+        self.newest_end = None
+
+    def stored_counts(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.log_dir).drop("batch_id")
+        except AnalysisException:  # nothing stored yet
+            return None
 
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
-        envelopes.select(*[f.name for f in schemas.ENVELOPE.fields]).write.mode("overwrite") \
-            .parquet(f"{self.log_dir}/batch_id={batch_id}")
-        log = read_topic_folder(self.spark, self.log_dir)
+        decoded = decode_aggregates(envelopes)
+        (decoded.write.mode("overwrite").partitionBy("window_end_ms")
+         .parquet(f"{self.log_dir}/batch_id={batch_id}"))
+        stored = self.stored_counts()
+        if stored is None:
+            return
+        if self.newest_end is None:  # first refresh of this run: read it once
+            self.newest_end = stored.agg(F.max("window_end_ms")).first()[0]
+        else:
+            try:
+                batch_end = (self.spark.read.parquet(f"{self.log_dir}/batch_id={batch_id}")
+                             .agg(F.max("window_end_ms")).first()[0])
+            except AnalysisException:  # the batch held no count message
+                batch_end = None
+            if batch_end is not None:
+                self.newest_end = max(self.newest_end, batch_end)
+        if self.newest_end is None:
+            return
+        window = stored.where(F.col("window_end_ms") == F.lit(self.newest_end))
         orders = read_order_lines(self.spark, self.tables_dir)
-        ranked = rank_newest_window(decode_aggregates(log), orders, self.k,
-                                    keep_ties=True).persist()
+        ranked = rank_newest_window(window, orders, self.k, keep_ties=True).persist()
         try:
             if self._unchanged(ranked.select(*schemas.RANKED_COLUMNS)):
                 self.writer.touch_list(serving.LIST_KEY, serving.LIST_TTL_SECONDS)
@@ -206,10 +236,10 @@ def start_continuous_top_products(spark: SparkSession, source, tables_dir: str,
                                   table: str = mart.MART_TABLE, k: int = 10,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Keep the mart and serving views current from the window-count stream,
-    refreshing every 10 minutes by default. All received log rows are kept
-    in ``<work>/log`` and each refresh ranks from that table, so a window
-    whose messages span refreshes is ranked whole. An idle refresh never
-    clears the mart."""
+    refreshing every 10 minutes by default. All received counts are kept in
+    ``<work>/log`` and each refresh ranks from that table, so a window whose
+    messages span refreshes is ranked whole; only the newest window's part
+    of it is read. An idle refresh never clears the mart."""
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, f"{work}/serving")
     envelopes = read_topic_stream(spark, source)

@@ -217,3 +217,27 @@ def test_large_batches_are_numbered_in_parallel(spark, sf_small, tmp_path, monke
     assert written.count() == written.select("partition", "offset").distinct().count() == len(rows)
     for r in rows:
         assert json.loads(r.value)["click_count"] == r.click_count
+
+
+def test_continuous_refresh_survives_batches_without_counts(spark, tmp_path):
+    tables = tmp_path / "tables"
+    tb.orders(tables, [(1, 2, 10.0)])
+    src = tmp_path / "src"
+    # Made-up log parts: first only non-objects, then counts, then junk again.
+    parts = [["[1, 2]", "42"], [json.dumps(tb.count_msg(1, T, 5)),
+                                json.dumps(tb.count_msg(2, T, 3))], ["null"]]
+    query = None
+    try:
+        for i, part in enumerate(parts):
+            tb.log(src, part, name=f"part{i}")
+            if query is None:
+                query = jobs.start_continuous_top_products(
+                    spark, str(src), str(tables), str(tmp_path / "work"),
+                    warehouse=str(tmp_path / "wh"), table="dwh.top_products_junk_test",
+                    trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    got = sorted(r.product_id for r in spark.table("dwh.top_products_junk_test").collect())
+    assert got == [1, 2]
