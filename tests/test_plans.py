@@ -28,3 +28,28 @@ def test_counts_prune_columns_and_combine_map_side(spark, sf_small):
     plan = _plan(df)
     assert "ReadSchema: struct<product_id:bigint,event_ts_ms:bigint>" in plan
     assert "partial_count" in plan
+
+
+def _final_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    return plan.split("== Initial Plan ==")[0]
+
+
+def test_flagship_scans_the_log_twice(spark, sf_small):
+    plan = _final_plan(flagship.top_products(spark, sf_small))
+    scans = [line for line in plan.split("\n")
+             if "FileScan" in line and "window_count_log" in line]
+    assert len(scans) == 2
+
+
+def test_late_audit_parses_after_the_range_exchange(spark, sf_small):
+    from clickrank.sources.messages import decode_clicks_with_arrival
+    from clickrank.sources.tables import read_click_messages
+    # The audit range-partitions raw messages and decodes them afterwards:
+    # in the plan (printed top-down) the parse sits above the exchange.
+    ordered = (read_click_messages(spark, sf_small)
+               .select("value", "timestamp", "partition", "offset")
+               .repartitionByRange(4, "timestamp", "partition", "offset"))
+    plan = _plan(decode_clicks_with_arrival(ordered))
+    assert plan.index("Generate") < plan.index("Exchange rangepartitioning")
