@@ -40,7 +40,9 @@ def sink_window_counts(spark: SparkSession, tables_dir: str, topic: str | None =
     counts = windows.tumbling_click_counts(read_click_events(spark, tables_dir), size_ms)
     # One append per call; the id orders appends (seconds since 2020).
     batch_id = int(time.time()) - 1_577_836_800
-    TopicFolderWriter(topic, ["product_id", "window_start_ms"], window_count_message())(counts, batch_id)
+    writer = TopicFolderWriter(topic, ["product_id"], window_count_message(),
+                               order_cols=["window_start_ms"])
+    writer(counts, batch_id)
     written = read_topic_folder(spark, topic)
     decoded = decode_aggregates(written.select("value", "partition", "offset", "timestamp"),
                                 keep_arrival=False)

@@ -10,7 +10,6 @@ restart from the checkpoint neither loses nor repeats output.
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +47,8 @@ def _count_sink(sink, partitions: int = 6):
     value = window_count_message()
     if isinstance(sink, dict):
         return kafka_sink_writer(sink, ["product_id"], value)
-    return TopicFolderWriter(sink, ["product_id", "window_start_ms"], value, partitions)
+    return TopicFolderWriter(sink, ["product_id"], value, partitions,
+                             order_cols=["window_start_ms"])
 
 
 def windowed_counts(clicks: DataFrame, time_col: str, window: str, delay: str) -> DataFrame:

@@ -71,14 +71,17 @@ class TopicFolderWriter:
     overwrite mode: a batch replayed after a failure replaces its own earlier
     attempt, so a restart neither loses nor repeats messages. Messages are
     assigned to ``partitions`` partitions by a hash of ``key_cols`` (one
-    product always lands in the same partition) and get offsets that are
-    unique and grow from batch to batch.
+    product always lands in the same partition, so its messages keep their
+    order) and get offsets that are unique and grow from batch to batch;
+    within a small batch they are numbered in ``key_cols`` then
+    ``order_cols`` order.
     """
 
     def __init__(self, folder: str, key_cols: list[str], value: F.Column | None = None,
-                 partitions: int = 6):
+                 partitions: int = 6, order_cols: list[str] | None = None):
         self.folder = folder.rstrip("/")
         self.key_cols = key_cols
+        self.order_cols = list(order_cols or [])
         self.value = value
         self.partitions = partitions
 
@@ -95,16 +98,17 @@ class TopicFolderWriter:
         each row adds its index within its partition.
         """
         value = self.value if self.value is not None else F.col("value")
-        keyed = df.select(*self.key_cols, value.alias("value"), F.pmod(
+        keyed = df.select(*self.key_cols, *self.order_cols, value.alias("value"), F.pmod(
             F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
             .cast("int").alias("partition"))
         base = F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
         if rows is not None and rows <= SMALL_BATCH_ROWS:
-            order = Window.partitionBy("partition").orderBy(*self.key_cols, "value")
+            order = Window.partitionBy("partition").orderBy(*self.key_cols, *self.order_cols,
+                                                            "value")
             return keyed.select("value", "partition",
                                 (base + F.row_number().over(order) - 1).alias("offset"),
                                 F.current_timestamp().alias("timestamp"))
-        fixed = checkpoint_small(keyed.drop(*self.key_cols)
+        fixed = checkpoint_small(keyed.drop(*self.key_cols, *self.order_cols)
                                  .withColumn("_pid", F.spark_partition_id())
                                  .withColumn("_mid", F.monotonically_increasing_id()))
         counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
