@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.jsonfields import (
-    is_json_object, loose_long_field, parse_once, strict_long_field, text_field,
+    is_json_object, is_single_json_value, loose_long_field, parse_once, strict_long_field,
+    text_field,
 )
 
 
@@ -119,7 +120,7 @@ def invalid_click_messages(envelopes: DataFrame, dedupe: bool = False) -> DataFr
     """
     parsed = parse_once(envelopes, "value", ["partition", "offset", "timestamp", "value"])
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(F.col("v").isNull(), F.lit("invalid_json"))
+              .when(~is_single_json_value("value", F.col("v")), F.lit("invalid_json"))
               .when(~is_json_object(F.col("v"), F.col("v_object")), F.lit("not_object")))
     bad = (parsed.select("partition", "offset", "timestamp", "value", reason.alias("reason"))
            .where(F.col("reason").isNotNull()))

@@ -26,16 +26,18 @@ def test_aggregate_coercion(spark, tmp_path):
 
 
 def test_click_decoding_and_quarantine(spark, tmp_path):
+    # Made-up messages, several deliberately malformed.
     tb.log(tmp_path, [
         '{"event_id": " E1 ", "user_id": "12", "product_id": 3, "category": "Cat é",'
         ' "event_ts_ms": 1000, "event_ts": "2024-03-09T16:00:00.123000+00:00", "referrer": "x"}',
         '{"event_id": "e2", "user_id": 1.5, "product_id": "x", "event_ts_ms": "2000",'
         ' "event_ts": "not a time"}',
         '[1, 2]', '{"event_id": "e3", "product_', None, '"text"',
+        '{"event_id": "e4", "product_id": 4} and more', '[1, 2] x', ' {"event_id": "e5"} ',
     ], name="click_messages")
     df = read_click_messages(spark, str(tmp_path))
     rows = {r.offset: r for r in messages.decode_clicks(df).collect()}
-    assert set(rows) == {0, 1}
+    assert set(rows) == {0, 1, 8}
     r0, r1 = rows[0], rows[1]
     assert (r0.event_id, r0.user_id, r0.product_id, r0.category, r0.event_ts_ms) == (
         " E1 ", 12, 3, "Cat é", 1000)
@@ -43,7 +45,8 @@ def test_click_decoding_and_quarantine(spark, tmp_path):
         2024, 3, 9, 16, 0, 0, 123000, tzinfo=dt.timezone.utc)
     assert (r1.user_id, r1.product_id, r1.event_ts_ms, r1.event_ts) == (None, None, 2000, None)
     bad = sorted((r.offset, r.reason) for r in messages.invalid_click_messages(df).collect())
-    assert bad == [(2, "not_object"), (3, "invalid_json"), (4, "null"), (5, "not_object")]
+    assert bad == [(2, "not_object"), (3, "invalid_json"), (4, "null"), (5, "not_object"),
+                   (6, "invalid_json"), (7, "invalid_json")]
 
 
 def test_repeated_positions_give_one_row(spark, tmp_path):
