@@ -22,8 +22,9 @@ def build_session(master: str = "local[*]", app_name: str = "clickrank",
     """A session with the settings every clickrank job expects.
 
     UTC session time, adaptive query execution (runtime coalescing and skew
-    handling), stream state in RocksDB (state larger than memory spills to
-    local disk and is checkpointed incrementally) and no web UI. Extra
+    handling), duplicate JSON keys read as the last value, stream state in
+    RocksDB (state larger than memory spills to local disk and is
+    checkpointed incrementally) and no web UI. Extra
     ``conf`` entries are passed through, with ``__`` standing for ``.``.
     """
     builder = (
@@ -33,6 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "clickrank",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # A message naming a field twice is read with the last value, as
+        # common JSON readers do, rather than rejected as a whole.
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")

@@ -55,3 +55,11 @@ def test_repeated_positions_give_one_row(spark, tmp_path):
     copies = df.unionByName(df)
     assert messages.decode_clicks(copies, dedupe=True).count() == 2
     assert messages.decode_clicks(copies).count() == 4
+
+
+def test_duplicate_keys_take_the_last_value(spark, tmp_path):
+    # A made-up message naming product_id twice.
+    tb.log(tmp_path, ['{"product_id": 1, "window_end_ms": 300000, "product_id": 2, '
+                      '"click_count": 3}'])
+    rows = messages.decode_aggregates(read_window_count_log(spark, str(tmp_path))).collect()
+    assert [(r.product_id, r.click_count) for r in rows] == [(2, 3)]
