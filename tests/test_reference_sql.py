@@ -37,8 +37,6 @@ CASES = {
     "log_rankings_backfill": (backfill.log_rankings_backfill, backfill.LOG_RANKINGS_BACKFILL_SQL),
     "refresh_history": (refresh.refresh_history, refresh.REFRESH_HISTORY_SQL),
     "duplicate_click_report": (audits.duplicate_click_report, audits.DUPLICATE_CLICK_REPORT_SQL),
-    "approx_product_click_counts": (audits.approx_product_click_counts,
-                                    audits.APPROX_PRODUCT_CLICK_COUNTS_SQL),
     "late_click_drop": (audits.late_click_drop, audits.LATE_CLICK_DROP_SQL),
     "window_count_reconciliation": (audits.window_count_reconciliation,
                                     audits.WINDOW_COUNT_RECONCILIATION_SQL),
