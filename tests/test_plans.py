@@ -53,3 +53,9 @@ def test_late_audit_parses_after_the_range_exchange(spark, sf_small):
                .repartitionByRange(4, "timestamp", "partition", "offset"))
     plan = _plan(decode_clicks_with_arrival(ordered))
     assert plan.index("Generate") < plan.index("Exchange rangepartitioning")
+
+
+def test_daily_ranking_pushes_its_day_bound_to_the_scan(spark, sf_small):
+    plan = _final_plan(backfill.top_products_daily(spark, sf_small))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "click_events" in line]
+    assert scans and all("GreaterThanOrEqual(event_ts_ms," in line for line in scans)
