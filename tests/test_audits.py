@@ -95,3 +95,12 @@ def test_frequent_products_bound_holds_when_tasks_prune(spark):
     assert all(abs(est - true[p]) <= 0.0005 * n for p, est in got.items())
     # Pruning happened: some light product is absent or underestimated.
     assert len(got) < len(true) or any(got[p] < true[p] for p in got)
+
+
+def test_late_audit_with_many_ranges_matches_reference(spark, sf_small, monkeypatch):
+    from clickrank.plans import audits
+    from tests.oracle_compare import diff
+    monkeypatch.setattr(lateness, "BYTES_PER_RANGE", 2_000)
+    assert lateness.range_partitions(read_click_messages(spark, sf_small)) > 8
+    problem = diff(audits.late_click_drop(spark, sf_small), sf_small, audits.LATE_CLICK_DROP_SQL)
+    assert problem is None, problem
