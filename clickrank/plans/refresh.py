@@ -99,10 +99,12 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
     if tick_ms != TICK_MS:
         raise ValueError("refresh_history supports the 10-minute schedule only")
     log = read_window_count_log(spark, tables_dir)
-    # A large log is parsed twice in all, its per-tick and grouped aggregates
-    # materialised for their several readers; a small one is simply re-read.
+    # The per-tick and per-window tables (bounded by the time span) are kept
+    # for their several readers. A large log's grouped aggregate is
+    # materialised too, so the log is parsed twice in all; a small one is
+    # re-read instead, which costs less than writing it out.
     large = is_large(log)
-    keep_small = checkpoint_small if large else (lambda df: df)
+    keep_small = checkpoint_small
     keep = materialize if large else (lambda df: df)
     rows = decoded_aggregates_with_flags(log)
     rows = rows.withColumn("seen_tick", _micros_tick(F.col("timestamp")))
