@@ -51,15 +51,22 @@ def _count_sink(sink, partitions: int = 6):
                              order_cols=["window_start_ms"])
 
 
-def windowed_counts(clicks: DataFrame, time_col: str, window: str, delay: str) -> DataFrame:
+def windowed_counts(clicks: DataFrame, time_col: str, window: str, delay: str,
+                    dedupe_positions: bool = False) -> DataFrame:
     """Counts per product and tumbling window of ``time_col`` (an instant),
     with a watermark of ``delay`` so each window is emitted once, when it
     closes, and its state is then dropped.
 
     The watermark follows every row with a time, including rows without a
-    product, which are dropped only after it.
+    product, which are dropped only after it. With ``dedupe_positions`` a
+    message position seen twice within the watermark delay (a stored topic
+    replayed twice) counts once; it needs ``partition`` and ``offset``.
     """
-    counts = (clicks.withWatermark(time_col, delay)
+    timed = clicks.withWatermark(time_col, delay)
+    if dedupe_positions:
+        timed = (timed.where(F.col(time_col).isNotNull())
+                 .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    counts = (timed
               .where(F.col("product_id").isNotNull() & F.col(time_col).isNotNull())
               .groupBy(F.window(time_col, window), "product_id").count())
     return counts.select("product_id",
@@ -70,14 +77,16 @@ def windowed_counts(clicks: DataFrame, time_col: str, window: str, delay: str) -
 
 def start_click_window_stream(spark: SparkSession, source, sink, checkpoint: str,
                               window: str = WINDOW, delay: str = WATERMARK_DELAY,
-                              trigger: dict | None = None) -> StreamingQuery:
+                              trigger: dict | None = None,
+                              dedupe_positions: bool = False) -> StreamingQuery:
     """The counting job: clicks per product and 5-minute event-time window
     with a 5-second watermark, one JSON message per closed window appended
     to the window-count topic. Undecodable messages and clicks without a
     product or event time are skipped, never fatal."""
     clicks = decode_clicks(read_topic_stream(spark, source), dedupe=False)
-    keyed = clicks.select("product_id", F.timestamp_millis("event_ts_ms").alias("event_time"))
-    counts = windowed_counts(keyed, "event_time", window, delay)
+    keyed = clicks.select("partition", "offset", "product_id",
+                          F.timestamp_millis("event_ts_ms").alias("event_time"))
+    counts = windowed_counts(keyed, "event_time", window, delay, dedupe_positions)
     return _start(counts, "click_window_stream", checkpoint, _count_sink(sink), trigger)
 
 

@@ -241,3 +241,18 @@ def test_continuous_refresh_survives_batches_without_counts(spark, tmp_path):
             query.stop()
     got = sorted(r.product_id for r in spark.table("dwh.top_products_junk_test").collect())
     assert got == [1, 2]
+
+
+def test_counting_stream_can_drop_replayed_positions(spark, tmp_path):
+    src, topic = tmp_path / "src", str(tmp_path / "topic")
+    src.mkdir()
+    rows = [_click(i, 1 + i % 2, T + i * 1000) for i in range(6)]
+    rows.append(_click(99, 3, T + 900_000))  # a later click closes the first window
+    cols = {f.name: [r[f.name] for r in rows] for f in tb.ENVELOPE}
+    # The same made-up messages stored twice, as by a reloaded topic.
+    pq.write_table(pa.table(cols, schema=tb.ENVELOPE), src / "copy1.parquet")
+    pq.write_table(pa.table(cols, schema=tb.ENVELOPE), src / "copy2.parquet")
+    query = jobs.start_click_window_stream(spark, str(src), topic, str(tmp_path / "ckpt"),
+                                           dedupe_positions=True)
+    query.awaitTermination()
+    assert _emitted(spark, topic) == [(1, T + 300_000, 3), (2, T + 300_000, 3)]
