@@ -65,6 +65,10 @@ def json_field_type(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
 
+def _is_number(kind: Column) -> Column:
+    return (kind == "BIGINT") | kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")
+
+
 def loose_long_field(variant: Column, field: str) -> Column:
     """A field read as a 64-bit integer from a JSON integer, a JSON decimal
     (truncated toward zero, 2.9 gives 2) or a quoted integer ("7" gives 7).
@@ -72,15 +76,23 @@ def loose_long_field(variant: Column, field: str) -> Column:
     Booleans, objects, arrays, other strings, JSON null, absent fields and
     values outside the 64-bit range give NULL.
     """
-    text = F.try_variant_get(variant, f"$.{field}", "string")
-    return F.when(~text.isin("true", "false"),
+    kind = json_field_type(variant, field)
+    return F.when(_is_number(kind) | (kind == "STRING"),
                   F.try_variant_get(variant, f"$.{field}", "bigint"))
 
 
 def strict_long_field(variant: Column, field: str) -> Column:
     """A field read as a 64-bit integer from a JSON integer or a quoted
-    integer only; decimals and every other value give NULL."""
-    return F.try_variant_get(variant, f"$.{field}", "string").try_cast("bigint")
+    integer only; decimals (``7.0`` included) and every other value give
+    NULL.
+
+    The variant's type tells integers from decimals: it stores ``7.0`` as a
+    decimal whose text is ``7``, so the text alone cannot.
+    """
+    kind = json_field_type(variant, field)
+    return (F.when(kind == "BIGINT", F.try_variant_get(variant, f"$.{field}", "bigint"))
+            .when(kind == "STRING",
+                  F.try_variant_get(variant, f"$.{field}", "string").try_cast("bigint")))
 
 
 def text_field(variant: Column, field: str) -> Column:
