@@ -156,13 +156,27 @@ def train_vectors(texts: list[np.ndarray], epochs: int = 2, noise: int = 96, bat
     return parameters
 
 
+def _frequent(counts: DataFrame) -> list:
+    """The tokens above the lowest count that at most ``HELD_WORDS`` tokens reach,
+    to within a few hundredths of that count. Only they reach the driver."""
+    level = F.floor(F.log2("times") * 16).cast("int")
+    levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    reached, least = 0, None
+    for row in levels:
+        reached += row["count"]
+        if reached > HELD_WORDS:
+            break
+        least = row.level
+    return [] if least is None else counts.where(level >= least).collect()
+
+
 def train(docs: DataFrame, sample: int = 1500, text: str = "text", key: str = "doc_id") -> tuple[LogBilinearModel, DataFrame]:
     """Count all tokens of ``docs`` and fit the vectors on about ``sample`` of
     its texts, those whose keys have the lowest hashes. Returns the model and
     the counts, which are stored in the shared folder."""
     counts = stored(count_tokens(docs, text), "token-counts")
     total, distinct = counts.agg(F.sum("times"), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("times"), "token").limit(HELD_WORDS).collect()
+    frequent = sorted(_frequent(counts), key=lambda r: (-r.times, bytes(r.token)))
     own = {bytes(r.token): k for k, r in enumerate(frequent[:OWN_CLASS])}
     held = {bytes(r.token): (own.get(bytes(r.token), -1), r.times) for r in frequent}
     held = {word: (k if k >= 0 else shared_class(word), times) for word, (k, times) in held.items()}

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Records that a task gathers before it sends them.
 FLUSH_RECORDS = 2_000_000
@@ -29,13 +30,29 @@ def schema(columns: int) -> str:
 
 
 def squeezed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).data, 1) if values.size else b""
+    return zstandard.compress(np.ascontiguousarray(values).data, 3) if values.size else b""
 
 
 def restored(data: pa.Scalar, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data.as_buffer()) if len(data.as_buffer()) else b"", kind)
 
 
+def squeeze_text(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the text column compressed, for a shuffle of whole texts."""
+    schema = StructType([StructField(f.name, BinaryType()) if f.name == text else f for f in df.schema.fields])
+
+    def run(batches):
+        for batch in batches:
+            texts = [zstandard.compress(x.as_buffer(), 3) if x.is_valid else None for x in batch.column(text)]
+            yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(texts, pa.binary()))
+
+    return df.mapInArrow(run, schema)
+
+
+def restore_text(value: pa.Scalar) -> bytes | None:
+    return zstandard.decompress(value.as_buffer()) if value.is_valid else None
+
+
 def pack(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each bucket that occurs, holding its part of every column
     (rows of a two-dimensional column stay together)."""

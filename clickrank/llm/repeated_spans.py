@@ -30,7 +30,9 @@ from clickrank.llm.textbytes import PrefixHashes, mix, slices, text_buffer
 #: Bytes of an anchor.
 ANCHOR = 12
 #: Pieces that a task gathers before it sends them.
-_FLUSH_PIECES = 400_000
+_FLUSH_PIECES = 200_000
+#: Pieces that are sorted at once, besides those that share an anchor with them.
+_SORTED_PIECES = 25_000
 _LAST = np.iinfo(np.int64).max
 _PIECES = "bucket int, document binary, text_key binary, start binary, shape binary, bytes binary"
 
@@ -155,15 +157,28 @@ def _partial_matches(rows: np.ndarray, left: np.ndarray, size: np.ndarray, docum
 
     Column ``k`` stands for the string that starts ``k`` bytes after the piece does.
     """
-    count, widest = len(rows), length - ANCHOR + 1
-    found = np.zeros((count, widest), bool)
-    anchor = _rows(rows.ravel(), np.arange(count) * rows.shape[1] + left, np.full(count, ANCHOR), 16)
-    group = _row_keys(anchor, np.zeros(count))
-    _, inverse, times = np.unique(group, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(times[inverse] > 1)
-    if not len(several):
-        return found
-    rows, left, size, documents, group = rows[several], left[several], size[several], documents[several], group[several]
+    found = np.zeros((len(rows), length - ANCHOR + 1), bool)
+    group = np.concatenate([np.zeros(0, np.uint64), *(
+        _row_keys(_rows(rows[k:k + _SORTED_PIECES].ravel(), np.arange(len(left[k:k + _SORTED_PIECES])) * rows.shape[1]
+                        + left[k:k + _SORTED_PIECES], np.full(len(left[k:k + _SORTED_PIECES]), ANCHOR), 16), np.zeros(1))
+        for k in range(0, len(rows), _SORTED_PIECES))])
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1]][:len(order)])
+    times = np.diff(np.r_[first, len(order)])
+    order, first = order[np.repeat(times > 1, times)], np.cumsum(times[times > 1])
+    start = 0
+    while start < len(order):
+        # Whole groups of pieces around one anchor, as many as memory allows.
+        end = int(first[min(np.searchsorted(first, start + _SORTED_PIECES), len(first) - 1)])
+        part = order[start:end]
+        found[part] = _matches_in_groups(rows[part], left[part], size[part], documents[part], group[part], length)
+        start = end
+    return found
+
+
+def _matches_in_groups(rows, left, size, documents, group, length: int) -> np.ndarray:
+    widest = length - ANCHOR + 1
+    found = np.zeros((len(rows), widest), bool)
     suffixes = _Suffixes(rows, left, size)
     order = suffixes.sort(group)
     common = np.r_[0, suffixes.common(order[1:], order[:-1])]
@@ -184,15 +199,17 @@ def _partial_matches(rows: np.ndarray, left: np.ndarray, size: np.ndarray, docum
         first = own[np.flatnonzero(new)][np.cumsum(new) - 1]
         later = documents[first] < documents[own]
         own, first = own[later], first[later]
-        for k in range(0, len(own), 100_000):
-            a, b = own[k:k + 100_000], first[k:k + 100_000]
-            span = np.arange(length)
-            same = (suffixes.text[(base[a] + left[a] - before)[:, None] + span]
-                    == suffixes.text[(base[b] + left[b] - before)[:, None] + span]).all(axis=1)
-            found[several[a[same]], left[a[same]] - before] = True
+        span = np.arange(length)
+        same = (suffixes.text[(base[own] + left[own] - before)[:, None] + span]
+                == suffixes.text[(base[first] + left[first] - before)[:, None] + span]).all(axis=1)
+        found[own[same], left[own[same]] - before] = True
     return found
 
 
+def _bucket(text_key: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(text_key.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+
+
 def _merged(document, text_key, start, end) -> tuple[np.ndarray, ...]:
     """Unite overlapping and touching spans of the same text."""
     order = np.lexsort((start, text_key, document))
@@ -227,7 +244,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             later = document[first] < document
             size = shape[later] & 255
             spans = _merged(document[later], text_key[later], start[later], start[later] + size)
-            yield named(packed.pack((mix(spans[1].view(np.uint64)) % np.uint64(buckets)).astype(np.int32),
+            yield named(packed.pack(_bucket(spans[1], buckets),
                                     [*spans[:2], spans[2].astype(np.int32), spans[3].astype(np.int32)]), True)
             yield named(packed.pack(bucket[~later], [x[~later] for x in (document, text_key, start.astype(np.int32),
                                                                        shape.astype(np.int32), rows)]), False)
@@ -260,7 +277,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             settled = np.flatnonzero(batch.column(5).is_null().to_numpy(zero_copy_only=False))
             if len(settled):
                 yield batch.take(pa.array(settled)).select([0, 1, 2, 3, 4]).rename_columns(["bucket", "c0", "c1", "c2", "c3"])
-            kinds = [np.int64, np.int64, np.int32, np.int32, np.uint8]
+            kinds = [np.int64, np.int32, np.int32, np.int32, np.uint8]
             held += [[packed.restored(batch.column(c + 1)[k], kind) for c, kind in enumerate(kinds)]
                      for k in np.setdiff1d(np.arange(batch.num_rows), settled).tolist()]
         if not held:
@@ -284,11 +301,11 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
         spans.append((document[piece], text_key[piece], start[piece] + place, start[piece] + place + length))
         document, text_key, start, end = _merged(*(np.concatenate(x) for x in zip(*spans)))
         if len(document):
-            yield packed.pack((mix(text_key.view(np.uint64)) % np.uint64(buckets)).astype(np.int32),
+            yield packed.pack(_bucket(text_key, buckets),
                               [document, text_key, start.astype(np.int32), end.astype(np.int32)])
 
     def unite(batches):
-        document, text_key, start, end = packed.unpack(batches, [np.int64, np.int64, np.int32, np.int32])
+        document, text_key, start, end = packed.unpack(batches, [np.int64, np.int32, np.int32, np.int32])
         document, text_key, start, end = _merged(document, text_key, start.astype(np.int64), end.astype(np.int64))
         new = np.flatnonzero(np.r_[True, (document[1:] != document[:-1]) | (text_key[1:] != text_key[:-1])][:len(document)])
         offsets = pa.array(np.r_[new, len(document)].astype(np.int32))
@@ -296,9 +313,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             [pa.array(document[new]), pa.array(text_key[new]), pa.ListArray.from_arrays(offsets, pa.array(start)),
              pa.ListArray.from_arrays(offsets, pa.array(end))], ["document", "text_key", "starts", "ends"])
 
-    pieces = docs.select(text, F.col(key).cast("bigint"), F.xxhash64(text)).mapInArrow(spread, _PIECES)
+    pieces = docs.select(text, F.col(key).cast("bigint"), F.hash(text)).mapInArrow(spread, _PIECES)
     spans = packed.exchange(pieces, resolve, packed.schema(4))
-    return packed.exchange(spans, unite, "document bigint, text_key bigint, starts array<bigint>, ends array<bigint>")
+    return packed.exchange(spans, unite, "document bigint, text_key int, starts array<bigint>, ends array<bigint>")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -310,19 +327,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     with equal keys don't count as repeats of one another, and a NULL key comes after all others.
     """
     spans = repeated_spans(docs, length, text, key)
-    marked = docs.drop("starts", "ends", "kept").withColumns({
-        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.xxhash64(text)})
+    # The text crosses the shuffle of this join compressed.
+    marked = packed.squeeze_text(docs.drop("starts", "ends", "kept").withColumns({
+        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.hash(text)}), text)
     joined = marked.join(spans.withColumnsRenamed({"document": "_document", "text_key": "_text_key"}),
                          ["_document", "_text_key"], "left").drop("_document", "_text_key")
-    schema = extended(joined.schema, {"kept": "binary"})
+    schema = extended(docs.drop("starts", "ends", "kept").schema, {
+        "starts": "array<bigint>", "ends": "array<bigint>", "kept": "binary"})
 
     def run(batches):
         for batch in batches:
+            texts = [packed.restore_text(value) for value in batch.column(text)]
             kept = []
-            for value, starts, ends in zip(batch.column(text), batch.column("starts").to_pylist(), batch.column("ends").to_pylist()):
-                data = value.as_buffer().to_pybytes() if value.is_valid else b""
+            for data, starts, ends in zip(texts, batch.column("starts").to_pylist(), batch.column("ends").to_pylist()):
+                data = data or b""
                 edges = [0, *(x for pair in zip(starts or (), ends or ()) for x in pair), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in schema.names[:-1]), pa.array(kept, pa.binary())], schema.names)
+            columns = {name: batch.column(name) for name in schema.names[:-1]}
+            columns[text] = pa.array(texts, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(kept, pa.binary())], schema.names)
 
     return joined.mapInArrow(run, schema)
