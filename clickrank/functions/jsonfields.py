@@ -16,41 +16,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON text whose first non-blank character opens an object and whose last
-# non-blank character closes one. The parser stops after the first complete
-# value, so the closing check is what rejects an object followed by other text.
+# JSON text whose first non-blank character opens an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*$"
-
-
-# Text that is one JSON value with nothing but blanks around it: an object,
-# an array, a string, a number or a literal.
-_SINGLE_VALUE = (r"(?s)^[ \t\r\n]*(\{.*\}|\[.*\]|\"(?:[^\"\\]|\\.)*\""
-                 r"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-                 r"|true|false|null)[ \t\r\n]*$")
-
-
-def is_single_json_value(text: Column | str, variant: Column) -> Column:
-    """True when ``text`` parsed (``variant`` is not NULL) and holds exactly
-    one JSON value: the parser stops after the first value, so text trailing
-    it is caught here."""
-    t = F.col(text) if isinstance(text, str) else text
-    return variant.isNotNull() & F.coalesce(F.regexp_like(t, F.lit(_SINGLE_VALUE)), F.lit(False))
-
-
-def parse_json(text: Column | str) -> Column:
-    """The message text as a VARIANT, NULL for NULL or unparseable text."""
-    return F.try_parse_json(text)
 
 
 def parse_once(df: DataFrame, text_col: str, keep: list[str], out: str = "v") -> DataFrame:
     """``keep`` columns plus ``out``, the VARIANT of ``text_col``, computed once
     per row (see the module note) and ``<out>_object``, whether the text is a
-    JSON object."""
-    parsed = F.struct(parse_json(F.col(text_col)).alias(out),
-                      (F.regexp_like(F.col(text_col), F.lit(_OBJECT_START))
-                       & F.regexp_like(F.col(text_col), F.lit(_OBJECT_END))).alias(f"{out}_object"))
-    return df.select(*keep, F.inline(F.array(parsed)))
+    JSON object.
+
+    The parser stops after the first complete value, so the text is parsed as
+    the content of an array: it is one value if the array has one element.
+    Text that closes the array itself must also parse as a field's value.
+    ``out`` is NULL for NULL text and for text that is not exactly one value.
+    """
+    text = F.col(text_col)
+    whole = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    parsed = F.struct(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_array"), whole.alias("_whole"),
+                      F.regexp_like(text, F.lit(_OBJECT_START)).alias(f"{out}_object"))
+    single = F.col("_whole") & F.try_variant_get("_array", "$[1]", "variant").isNull()
+    value = F.struct(F.when(single, F.try_variant_get("_array", "$[0]", "variant")).alias(out), F.col(f"{out}_object"))
+    return df.select(*keep, F.inline(F.array(parsed))).select(*keep, F.inline(F.array(value)))
 
 
 def is_json_object(variant: Column, object_text: Column) -> Column:

@@ -13,11 +13,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# Epoch milliseconds of the first and last instant of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def valid_ms(ms: Column | str, zero_is_null: bool = False) -> Column:
+    """Epoch milliseconds within the years 1 to 9999. Other numbers, such as
+    a time sent in nanoseconds, name no instant and give NULL; so does 0
+    with ``zero_is_null``."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    valid = (c >= F.lit(FIRST_MS)) & (c <= F.lit(LAST_MS))
+    return F.when(valid & (c != F.lit(0)) if zero_is_null else valid, c)
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds to a TIMESTAMP instant (NULL stays NULL)."""
-    return F.timestamp_millis(F.col(ms) if isinstance(ms, str) else ms)
+    """Epoch milliseconds to a TIMESTAMP instant; NULL and impossible times give NULL."""
+    return F.timestamp_millis(valid_ms(ms))
 
 
 def to_epoch_ms(ts: Column | str) -> Column:
@@ -28,8 +39,7 @@ def to_epoch_ms(ts: Column | str) -> Column:
 def bound_to_timestamp(ms: Column | str) -> Column:
     """A window bound in epoch ms to an instant, where 0 and NULL mean
     'no bound' and both give NULL."""
-    c = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(F.nullif(c, F.lit(0)))
+    return F.timestamp_millis(valid_ms(ms, zero_is_null=True))
 
 
 def _pad(c: Column, width: int) -> Column:
@@ -42,10 +52,9 @@ def iso_utc_from_ms(ms: Column | str, zero_is_null: bool = True) -> Column:
     instant has a fraction (``...:00.123000+00:00``).
 
     With ``zero_is_null`` (the default for window bounds) 0 gives NULL.
+    Impossible times give NULL.
     """
-    c = F.col(ms) if isinstance(ms, str) else ms
-    if zero_is_null:
-        c = F.nullif(c, F.lit(0))
+    c = valid_ms(ms, zero_is_null)
     day = F.floor(c / F.lit(MS_PER_DAY)).cast("int")
     tod = F.pmod(c, F.lit(MS_PER_DAY))
     hours = F.floor(tod / F.lit(3_600_000))

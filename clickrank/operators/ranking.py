@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.session import checkpoint_small, is_large
 from clickrank.functions.scoring import (
     DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT, weighted_score,
 )
@@ -108,50 +107,6 @@ def order_totals(order_lines: DataFrame) -> DataFrame:
                  F.sum(revenue_term).alias("revenue")))
 
 
-# Largest candidate set whose product ids are broadcast to filter order lines.
-MAX_BROADCAST_PRODUCTS = 2_000_000
-# Order histories smaller than this (as stored) are summed whole: filtering
-# them first would cost more in extra jobs than it saves.
-SMALL_ORDER_HISTORY_BYTES = 512 * 1024 * 1024
-
-
-def order_history_is_large(order_lines: DataFrame, threshold: int | None = None) -> bool:
-    """Whether the order lines are worth filtering to the candidates before
-    they are summed, judged by Spark's size estimate (no job runs) against
-    ``threshold`` (default :data:`SMALL_ORDER_HISTORY_BYTES`)."""
-    threshold = SMALL_ORDER_HISTORY_BYTES if threshold is None else threshold
-    return is_large(order_lines, threshold)
-
-
-def restrict_orders(order_lines: DataFrame, candidates: DataFrame,
-                    max_products: int = MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """Order lines of the candidate products only, when that set is small.
-
-    The candidates are counted first (callers pass a checkpointed frame, so
-    the count is cheap). Up to ``max_products`` distinct ids are broadcast
-    and semi-joined to the order lines before they are aggregated, so only
-    the candidates' lines are summed and shuffled. Beyond that size the
-    order lines are returned whole and the later join shuffles both sides.
-    """
-    ids = candidates.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    if ids.count() <= max_products:
-        return order_lines.join(F.broadcast(ids), "product_id", "left_semi")
-    return order_lines
-
-
-def totals_for(candidates: DataFrame, order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Order totals for scoring ``candidates``: returns (candidates, totals).
-
-    A large order history is first filtered to the candidates' products (the
-    candidates are checkpointed so they are counted and read without being
-    recomputed); a small one is summed whole.
-    """
-    if order_history_is_large(order_lines):
-        candidates = checkpoint_small(candidates)
-        order_lines = restrict_orders(order_lines, candidates)
-    return candidates, order_totals(order_lines)
-
-
 def enrich_with_orders(candidates: DataFrame, totals: DataFrame,
                        click_weight: float = DEFAULT_CLICK_WEIGHT,
                        order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:

@@ -12,17 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.functions.timefmt import as_of_literal, as_of_ms, bucket_start_ms
+from clickrank.functions.timefmt import as_of_literal, as_of_ms, bucket_start_ms, epoch_ms_to_timestamp
 
 FIVE_MINUTES_MS = 300_000
 ONE_DAY_MS = 86_400_000
 
 
-def keyed_clicks(clicks: DataFrame, time_col: str = "event_ts_ms") -> DataFrame:
-    """Clicks reduced to ``(product_id, <time_col>)``, dropping clicks without a
-    product or a time; nothing else of a click affects a count."""
+def keyed_clicks(clicks: DataFrame, time_col: str = "event_ts_ms",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clicks reduced to ``(product_id, <time_col>)`` and the columns ``keep``,
+    dropping clicks without a product or a time; nothing else affects a count."""
     return (clicks.where(F.col("product_id").isNotNull() & F.col(time_col).isNotNull())
-            .select("product_id", time_col))
+            .select("product_id", time_col, *keep))
 
 
 def tumbling_click_counts(clicks: DataFrame, size_ms: int = FIVE_MINUTES_MS,
@@ -67,4 +68,4 @@ def popular_products(clicks: DataFrame, as_of: dt.datetime | str | None = None,
             .agg(F.count(F.lit(1)).alias("click_count"),
                  F.max("event_ts_ms").alias("last_ms"))
             .select("product_id", "click_count",
-                    F.timestamp_millis("last_ms").alias("last_click_ts")))
+                    epoch_ms_to_timestamp("last_ms").alias("last_click_ts")))

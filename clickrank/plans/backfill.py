@@ -8,12 +8,11 @@ window with very many products is split before its final ranking.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.encode import to_json_keep_nulls
+from clickrank.functions.timefmt import bucket_start_ms
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
@@ -38,8 +37,9 @@ def sink_window_counts(spark: SparkSession, tables_dir: str, topic: str | None =
     columns decoded back from each message, with the message ``value``."""
     topic = topic or fresh_path(spark, "window-count-topic")
     counts = windows.tumbling_click_counts(read_click_events(spark, tables_dir), size_ms)
-    # One append per call; the id orders appends (seconds since 2020).
-    batch_id = int(time.time()) - 1_577_836_800
+    # Each append continues after the largest offset that the topic has.
+    last = read_topic_folder(spark, topic).agg(F.max("offset")).first()[0]
+    batch_id = 0 if last is None else (last >> 32) + 1
     writer = TopicFolderWriter(topic, ["product_id"], window_count_message(),
                                order_cols=["window_start_ms"])
     writer(counts, batch_id)
@@ -79,13 +79,35 @@ def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10,
         start = newest_ms - newest_ms % size_ms
         recent = keyed.where(F.col("event_ts_ms") >= F.lit(start))
         latest = windows.tumbling_click_counts(recent, size_ms)
-    latest, totals = ranking.totals_for(latest, read_order_lines(spark, tables_dir))
+    totals = ranking.order_totals(read_order_lines(spark, tables_dir))
     scored = ranking.enrich_with_orders(latest, totals, click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["product_id"])
     return top.select("product_id", "click_count", "total_orders", "revenue", "score",
                       "window_start_ms", "window_end_ms")
 
 
+def category_popularity(spark: SparkSession, tables_dir: str,
+                        size_ms: int = windows.FIVE_MINUTES_MS) -> DataFrame:
+    """Clicks, and all-time ordered units of the clicked products, per
+    category and aligned window.
+
+    Differently written forms of a category count as one: non-breaking spaces
+    are read as spaces, outer spaces are removed and letters put in lower
+    case. Blank text and NULL are groups of their own. A group counts each of
+    its products' orders once.
+    """
+    clicks = windows.keyed_clicks(read_click_events(spark, tables_dir).withColumn(
+        "category", F.lower(F.trim(F.translate("category", "\u00a0", " ")))), keep=("category",))
+    start = bucket_start_ms("event_ts_ms", size_ms)
+    per_product = clicks.groupBy("category", start.alias("window_start_ms"), "product_id").count()
+    units = ranking.order_totals(read_order_lines(spark, tables_dir)).select("product_id", "total_orders")
+    return (per_product.join(units, "product_id", "left").groupBy("category", "window_start_ms")
+            .agg(F.sum("count").alias("click_count"),
+                 F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"))
+            .select("category", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                    "click_count", "total_orders"))
+
+
 def window_rankings_backfill(spark: SparkSession, tables_dir: str, k: int = 10,
                              size_ms: int = windows.FIVE_MINUTES_MS,
                              click_weight: float = DEFAULT_CLICK_WEIGHT,

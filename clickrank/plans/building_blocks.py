@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.encode import to_json_keep_nulls
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
-from clickrank.functions.timefmt import bound_to_timestamp, bucket_start_ms, iso_utc_from_ms
+from clickrank.functions.timefmt import (
+    bound_to_timestamp, bucket_start_ms, epoch_ms_to_timestamp, iso_utc_from_ms,
+)
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
 from clickrank.sources.messages import decode_aggregates
@@ -101,7 +103,7 @@ def attach_window_bounds(spark: SparkSession, tables_dir: str,
     window struct turned into epoch-ms bounds, as the counting stream emits
     them."""
     keyed = windows.keyed_clicks(read_click_events(spark, tables_dir)).select(
-        "product_id", F.timestamp_millis("event_ts_ms").alias("event_time"))
+        "product_id", epoch_ms_to_timestamp("event_ts_ms").alias("event_time"))
     counts = keyed.groupBy(F.window("event_time", window), "product_id").count()
     return counts.select("product_id", F.unix_millis("window.start").alias("window_start_ms"),
                          F.unix_millis("window.end").alias("window_end_ms"),

@@ -42,10 +42,8 @@ def rank_candidates(candidates: DataFrame, order_lines: DataFrame, k: int = 10,
                     order_weight: float = DEFAULT_ORDER_WEIGHT,
                     iso_bounds: bool = True, keep_ties: bool = False) -> DataFrame:
     """Score :func:`newest_candidates` against order totals and keep the top
-    ``k``; ties go to the product whose first complete message came first.
-    A large order history is filtered to the candidates before it is summed
-    (see :func:`clickrank.operators.ranking.totals_for`)."""
-    candidates, totals = ranking.totals_for(candidates, order_lines)
+    ``k``; ties go to the product whose first complete message came first."""
+    totals = ranking.order_totals(order_lines)
     scored = ranking.enrich_with_orders(candidates, totals, click_weight, order_weight)
     top = ranking.top_k_by_score(scored, k, ["first_partition", "first_offset"])
     start, end = F.col("label_start_ms"), F.col("window_end_ms")

@@ -19,7 +19,7 @@ from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.flagship import TIE_COLUMNS, newest_candidates, rank_candidates
-from clickrank.session import checkpoint_small, is_large, materialize, work_path
+from clickrank.session import checkpoint_small, materialize, work_path
 from clickrank.sinks import mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
 from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
@@ -100,12 +100,10 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
         raise ValueError("refresh_history supports the 10-minute schedule only")
     log = read_window_count_log(spark, tables_dir)
     # The per-tick and per-window tables (bounded by the time span) are kept
-    # for their several readers. A large log's grouped aggregate is
-    # materialised too, so the log is parsed twice in all; a small one is
-    # re-read instead, which costs less than writing it out.
-    large = is_large(log)
+    # for their several readers. The log's grouped aggregate is
+    # materialised too, so the log is parsed twice in all.
     keep_small = checkpoint_small
-    keep = materialize if large else (lambda df: df)
+    keep = materialize
     rows = decoded_aggregates_with_flags(log)
     rows = rows.withColumn("seen_tick", _micros_tick(F.col("timestamp")))
 

@@ -52,8 +52,8 @@ def rank_popular(popular: DataFrame, order_lines: DataFrame, as_of: dt.datetime,
     The NULL product group is kept with zero totals (it matches no order).
     Ties at the cut go to the smaller product id. ``updated_at`` is ``as_of``.
     """
-    popular, totals = ranking.totals_for(popular.select("product_id", "click_count"),
-                                         order_lines)
+    popular = popular.select("product_id", "click_count")
+    totals = ranking.order_totals(order_lines)
     totals = totals.where(F.col("product_id").isNotNull())
     joined = popular.join(totals, "product_id", "left")
     scored = (joined
@@ -193,3 +193,13 @@ def reference_sql(template: str, as_of) -> str:
     as_of = as_of_literal(as_of)
     cutoff = as_of_ms(as_of - LOOKBACK)
     return template.format(cutoff_ms=cutoff, as_of=as_of.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+def clock_and_interval(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None,
+                       lookback: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Every raw click stamped with the run's time and the start of its
+    trailing window, the two clock values that the models derive."""
+    now = as_of_literal(as_of)
+    return read_click_events(spark, tables_dir).select(
+        "event_id", "product_id", "event_ts_ms", F.lit(now).alias("updated_at"),
+        F.lit(now - lookback).alias("trailing_from"))

@@ -123,16 +123,3 @@ def estimated_bytes(df) -> int | None:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no JVM-side plan, e.g. a remote session
         return None
-
-
-# Inputs smaller than this (as stored) are re-read rather than materialised:
-# at that size a checkpoint's extra jobs cost more than a second scan.
-SMALL_INPUT_BYTES = 512 * 1024 * 1024
-
-
-def is_large(df, threshold: int | None = None) -> bool:
-    """Whether Spark's size estimate of ``df`` exceeds ``threshold`` (default
-    :data:`SMALL_INPUT_BYTES`); unknown sizes count as large."""
-    threshold = SMALL_INPUT_BYTES if threshold is None else threshold
-    size = estimated_bytes(df)
-    return size is None or size > threshold

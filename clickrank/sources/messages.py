@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.jsonfields import (
-    is_json_object, is_single_json_value, loose_long_field, parse_once, strict_long_field,
+    is_json_object, loose_long_field, parse_once, strict_long_field,
     text_field,
 )
 
@@ -35,6 +35,17 @@ def unique_positions(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+# A date, a time of day and an offset from UTC.
+_ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+
+
+def _instant(text):
+    """ISO-8601 text as an instant; text without a time or an offset names none."""
+    with_seconds = F.regexp_replace(text, r"^(\s*\S{10}[T ]\d{2}:\d{2})(?=\s*[Z+-])", "$1:00")
+    return F.when(F.regexp_like(text, F.lit(_ISO_INSTANT)),
+                  F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+
+
 def _click_columns(v):
     return [
         text_field(v, "event_id").alias("event_id"),
@@ -42,7 +53,7 @@ def _click_columns(v):
         strict_long_field(v, "product_id").alias("product_id"),
         text_field(v, "category").alias("category"),
         strict_long_field(v, "event_ts_ms").alias("event_ts_ms"),
-        text_field(v, "event_ts").try_cast("timestamp").alias("event_ts"),
+        _instant(text_field(v, "event_ts")).alias("event_ts"),
     ]
 
 
@@ -120,7 +131,7 @@ def invalid_click_messages(envelopes: DataFrame, dedupe: bool = False) -> DataFr
     """
     parsed = parse_once(envelopes, "value", ["partition", "offset", "timestamp", "value"])
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
-              .when(~is_single_json_value("value", F.col("v")), F.lit("invalid_json"))
+              .when(F.col("v").isNull(), F.lit("invalid_json"))
               .when(~is_json_object(F.col("v"), F.col("v_object")), F.lit("not_object")))
     bad = (parsed.select("partition", "offset", "timestamp", "value", reason.alias("reason"))
            .where(F.col("reason").isNotNull()))

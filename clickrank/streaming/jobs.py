@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
-from clickrank.functions.timefmt import as_of_literal
+from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
+from clickrank.functions.timefmt import as_of_literal, bucket_start_ms, epoch_ms_to_timestamp
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.backfill import window_count_message
 from clickrank.plans.flagship import TIE_COLUMNS, rank_newest_window
@@ -62,12 +63,15 @@ def windowed_counts(clicks: DataFrame, time_col: str, window: str, delay: str,
     message position seen twice within the watermark delay (a stored topic
     replayed twice) counts once; it needs ``partition`` and ``offset``.
     """
+    # Spark moves a filter that doesn't name the event time below the watermark,
+    # where rows without a product would no longer advance it. This one names it.
+    counted = F.when(F.col("product_id").isNotNull(), F.col(time_col)).isNotNull()
     timed = clicks.withWatermark(time_col, delay)
     if dedupe_positions:
         timed = (timed.where(F.col(time_col).isNotNull())
                  .dropDuplicatesWithinWatermark(["partition", "offset"]))
     counts = (timed
-              .where(F.col("product_id").isNotNull() & F.col(time_col).isNotNull())
+              .where(counted)
               .groupBy(F.window(time_col, window), "product_id").count())
     return counts.select("product_id",
                          F.unix_millis("window.start").alias("window_start_ms"),
@@ -85,21 +89,59 @@ def start_click_window_stream(spark: SparkSession, source, sink, checkpoint: str
     product or event time are skipped, never fatal."""
     clicks = decode_clicks(read_topic_stream(spark, source), dedupe=False)
     keyed = clicks.select("partition", "offset", "product_id",
-                          F.timestamp_millis("event_ts_ms").alias("event_time"))
+                          epoch_ms_to_timestamp("event_ts_ms").alias("event_time"))
     counts = windowed_counts(keyed, "event_time", window, delay, dedupe_positions)
     return _start(counts, "click_window_stream", checkpoint, _count_sink(sink), trigger)
 
 
+class _CountArrivals:
+    """Per micro-batch: store its counts per product and arrival window, and
+    append the total of every window that has closed since, or that had closed
+    before and got a late message. Readers take a window's last message.
+
+    A window closes when a message arrives after its end. Topic partitions are
+    not read in step, so an earlier window can still grow; its corrected total
+    follows. Both outputs are keyed by the batch, so a replay replaces them.
+    """
+
+    def __init__(self, spark: SparkSession, counts_dir: str, window_ms: int, append):
+        self.spark, self.counts_dir = spark, counts_dir.rstrip("/")
+        self.window_ms, self.append = window_ms, append
+
+    def __call__(self, clicks: DataFrame, batch_id: int) -> None:
+        arrival = F.unix_millis("arrival")
+        (clicks.groupBy("product_id", bucket_start_ms(arrival, self.window_ms).alias("window_start_ms"))
+         .agg(F.count(F.col("product_id")).alias("click_count"), F.max(arrival).alias("latest_ms"))
+         .write.mode("overwrite").parquet(f"{self.counts_dir}/batch_id={batch_id}"))
+        stored = self.spark.read.schema(
+            "product_id bigint, window_start_ms bigint, click_count bigint, latest_ms bigint, batch_id bigint"
+        ).parquet(self.counts_dir).where(F.col("batch_id") <= batch_id)
+        new = F.col("batch_id") == batch_id
+        before, latest, first = stored.agg(F.max(F.when(~new, F.col("latest_ms"))), F.max("latest_ms"),
+                                           F.min(F.when(new, F.col("window_start_ms")))).first()
+        if latest is None:
+            return
+        end = F.col("window_start_ms") + self.window_ms
+        opened = latest if before is None else before - before % self.window_ms
+        totals = (stored.where((F.col("window_start_ms") >= min(x for x in (first, opened) if x is not None))
+                               & F.col("product_id").isNotNull() & (end <= latest))
+                  .groupBy("product_id", "window_start_ms")
+                  .agg(F.sum("click_count").alias("click_count"), F.max(new).alias("new")))
+        closed = F.lit(True) if before is None else (F.col("new") | (end > before))
+        self.append(totals.where(closed).select("product_id", "window_start_ms", end.alias("window_end_ms"), "click_count"),
+                    batch_id)
+
+
 def start_arrival_time_counts(spark: SparkSession, source, sink, checkpoint: str,
-                              window_sec: int = 300, delay: str = "0 seconds",
-                              trigger: dict | None = None) -> StreamingQuery:
+                              window_sec: int = 300, trigger: dict | None = None) -> StreamingQuery:
     """Clicks per product and window of their arrival time, whatever their
-    own event time. Arrival times only grow, so the watermark needs no
-    delay; raise ``delay`` when partitions of a live topic are read with skew."""
+    own event time. No message is dropped as late: a closed window that
+    still grows is appended again with its corrected total. Counts are kept
+    under ``<checkpoint>-counts``."""
     clicks = decode_clicks_with_arrival(read_topic_stream(spark, source), dedupe=False)
     keyed = clicks.select("product_id", F.col("timestamp").alias("arrival"))
-    counts = windowed_counts(keyed, "arrival", f"{int(window_sec)} seconds", delay)
-    return _start(counts, "arrival_time_counts", checkpoint, _count_sink(sink), trigger)
+    counter = _CountArrivals(spark, f"{checkpoint.rstrip('/')}-counts", int(window_sec) * 1000, _count_sink(sink))
+    return _start(keyed.where("arrival is not null"), "arrival_time_counts", checkpoint, counter, trigger)
 
 
 def _run_counts(spark: SparkSession, starter, source, work: str | None, name: str, **kw) -> DataFrame:
@@ -108,7 +150,9 @@ def _run_counts(spark: SparkSession, starter, source, work: str | None, name: st
     query = starter(spark, source, topic, f"{work}/checkpoint", **kw)
     query.awaitTermination()
     decoded = decode_aggregates(read_topic_folder(spark, topic))
-    return decoded.select(*schemas.WINDOW_COUNT_COLUMNS)
+    # The last message of a product and window has its final count.
+    return (decoded.groupBy("product_id", "window_start_ms", "window_end_ms")
+            .agg(F.max_by("click_count", "offset").alias("click_count")).select(*schemas.WINDOW_COUNT_COLUMNS))
 
 
 def click_window_stream_job(spark: SparkSession, source, work: str | None = None) -> DataFrame:
@@ -184,7 +228,8 @@ class _RefreshMart:
     """
 
     def __init__(self, spark: SparkSession, log_dir: str, tables_dir: str, warehouse: str,
-                 writer: serving.ServingWriter, table: str, k: int):
+                 writer: serving.ServingWriter, table: str, k: int,
+                 weights: tuple[float, float]):
         self.spark = spark
         self.log_dir = log_dir.rstrip("/")
         self.tables_dir = tables_dir
@@ -192,6 +237,8 @@ class _RefreshMart:
         self.writer = writer
         self.table = table
         self.k = k
+        self.weights = weights
+        self.published = f"{self.log_dir}-published"
         self.newest_end = None
 
     def stored_counts(self) -> DataFrame | None:
@@ -221,20 +268,29 @@ class _RefreshMart:
             return
         window = stored.where(F.col("window_end_ms") == F.lit(self.newest_end))
         orders = read_order_lines(self.spark, self.tables_dir)
-        ranked = rank_newest_window(window, orders, self.k, keep_ties=True).persist()
+        ranked = rank_newest_window(window, orders, self.k, *self.weights, keep_ties=True).persist()
         try:
             if self._unchanged(ranked.select(*schemas.RANKED_COLUMNS)):
                 self.writer.touch_list(serving.LIST_KEY, serving.LIST_TTL_SECONDS)
                 return
             mart.overwrite_mart(ranked, self.warehouse, as_of_literal(None), self.table)
             serving.publish(ranked, self.writer, TIE_COLUMNS)
+            # Written last: a refresh that failed halfway is published again.
+            ranked.select(*schemas.RANKED_COLUMNS).write.mode("overwrite").parquet(self.published)
         finally:
             ranked.unpersist()
 
     def _unchanged(self, ranked: DataFrame) -> bool:
+        """Whether the last ranking that reached the mart and both views is this
+        one. Sums of money are compared in cents: their last digits depend on
+        the order in which tasks finish."""
+        try:
+            current = self.spark.read.parquet(self.published)
+        except AnalysisException:  # nothing published yet
+            return False
         if not self.spark.catalog.tableExists(self.table):
             return False
-        current = self.spark.table(self.table).select(*schemas.RANKED_COLUMNS)
+        ranked, current = (df.withColumn("revenue", F.round("revenue", 2)) for df in (ranked, current))
         # Both sides hold at most k rows.
         return ranked.exceptAll(current).isEmpty() and current.exceptAll(ranked).isEmpty()
 
@@ -243,7 +299,9 @@ def start_continuous_top_products(spark: SparkSession, source, tables_dir: str,
                                   warehouse: str | None = None,
                                   writer: serving.ServingWriter | None = None,
                                   table: str = mart.MART_TABLE, k: int = 10,
-                                  trigger: dict | None = None) -> StreamingQuery:
+                                  trigger: dict | None = None,
+                                  click_weight: float = DEFAULT_CLICK_WEIGHT,
+                                  order_weight: float = DEFAULT_ORDER_WEIGHT) -> StreamingQuery:
     """Keep the mart and serving views current from the window-count stream,
     refreshing every 10 minutes by default. All received counts are kept in
     ``<work>/log`` and each refresh ranks from that table, so a window whose
@@ -252,7 +310,8 @@ def start_continuous_top_products(spark: SparkSession, source, tables_dir: str,
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, f"{work}/serving")
     envelopes = read_topic_stream(spark, source)
-    fn = _RefreshMart(spark, f"{work}/log", tables_dir, warehouse, writer, table, k)
+    fn = _RefreshMart(spark, f"{work}/log", tables_dir, warehouse, writer, table, k,
+                      (click_weight, order_weight))
     return _start(envelopes, "continuous_top_products", f"{work}/checkpoint", fn,
                   trigger or {"processingTime": "10 minutes"})
 
@@ -319,7 +378,7 @@ def start_event_time_watermark(spark: SparkSession, source, folder: str, checkpo
     stateless stream drops nothing; the watermark governs the stateful
     operators that follow it."""
     clicks = decode_clicks(read_topic_stream(spark, source), dedupe=False)
-    timed = (clicks.withColumn("event_time", F.timestamp_millis("event_ts_ms"))
+    timed = (clicks.withColumn("event_time", epoch_ms_to_timestamp("event_ts_ms"))
              .withWatermark("event_time", delay)
              .select("partition", "offset", "product_id", "event_ts_ms", "event_time"))
     return _start(timed, "event_time_watermark", checkpoint, _AppendBatch(folder), trigger)

@@ -60,10 +60,6 @@ def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.ENVELOPE.fields])
 
 
-# Batches up to this many rows get offsets from one window per topic partition.
-SMALL_BATCH_ROWS = 1_000_000
-
-
 class TopicFolderWriter:
     """``foreachBatch`` writer appending messages to a topic folder.
 
@@ -73,8 +69,7 @@ class TopicFolderWriter:
     assigned to ``partitions`` partitions by a hash of ``key_cols`` (one
     product always lands in the same partition, so its messages keep their
     order) and get offsets that are unique and grow from batch to batch;
-    within a small batch they are numbered in ``key_cols`` then
-    ``order_cols`` order.
+    within a batch they follow ``key_cols``, then ``order_cols``.
     """
 
     def __init__(self, folder: str, key_cols: list[str], value: F.Column | None = None,
@@ -85,29 +80,22 @@ class TopicFolderWriter:
         self.value = value
         self.partitions = partitions
 
-    def envelopes(self, df: DataFrame, batch_id: int, rows: int | None = None) -> DataFrame:
+    def envelopes(self, df: DataFrame, batch_id: int) -> DataFrame:
         """The batch as envelopes with offsets ``batch_id * 2**32 + i``, where
-        ``i`` numbers the batch's rows from 0 within each topic partition
-        (small batches) or across the batch (large ones).
-
-        A batch of at most ``SMALL_BATCH_ROWS`` rows is numbered by one window
-        per topic partition, whose tasks are bounded by the batch size. A
-        larger or uncounted batch is numbered in parallel: it is checkpointed
-        (so its partitioning is fixed), rows are counted per Spark partition
-        (one row each), prefix sums of those counts are broadcast back, and
-        each row adds its index within its partition.
+        ``i`` numbers the batch's rows by topic partition, key and order.
+
+        The batch is range-partitioned and sorted in that order and
+        checkpointed, which fixes its partitioning. Rows are counted per Spark
+        partition (one row each), prefix sums of those counts are broadcast
+        back, and each row adds its index within its partition.
         """
         value = self.value if self.value is not None else F.col("value")
         keyed = df.select(*self.key_cols, *self.order_cols, value.alias("value"), F.pmod(
             F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
             .cast("int").alias("partition"))
         base = F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
-        if rows is not None and rows <= SMALL_BATCH_ROWS:
-            order = Window.partitionBy("partition").orderBy(*self.key_cols, *self.order_cols,
-                                                            "value")
-            return keyed.select("value", "partition",
-                                (base + F.row_number().over(order) - 1).alias("offset"),
-                                F.current_timestamp().alias("timestamp"))
+        order = ["partition", *self.key_cols, *self.order_cols, "value"]
+        keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
         fixed = checkpoint_small(keyed.drop(*self.key_cols, *self.order_cols)
                                  .withColumn("_pid", F.spark_partition_id())
                                  .withColumn("_mid", F.monotonically_increasing_id()))
@@ -123,10 +111,9 @@ class TopicFolderWriter:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            rows = df.count()
-            if rows == 0:  # nothing to append; a replay of this batch is empty too
+            if df.isEmpty():  # nothing to append; a replay of this batch is empty too
                 return
-            (self.envelopes(df, batch_id, rows).write.mode("overwrite")
+            (self.envelopes(df, batch_id).write.mode("overwrite")
              .parquet(f"{self.folder}/batch_id={batch_id}"))
         finally:
             df.unpersist()

@@ -35,9 +35,7 @@ def test_refresh_history_edges(spark, tmp_path):
     assert problem is None, problem
 
 
-def test_refresh_history_materialised_path(spark, sf_small, odd, monkeypatch):
-    import clickrank.session as session
-    monkeypatch.setattr(session, "SMALL_INPUT_BYTES", 0)
+def test_refresh_history_of_whole_tables(spark, sf_small, odd):
     for tables_dir in (sf_small, odd):
         problem = diff(refresh.refresh_history(spark, tables_dir), tables_dir,
                        refresh.REFRESH_HISTORY_SQL)

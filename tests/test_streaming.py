@@ -4,8 +4,10 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from clickrank.plans import backfill
+from clickrank.sinks import serving
 from clickrank.sources.messages import decode_aggregates
 from clickrank.streaming import jobs
 from clickrank.streaming.topics import read_topic_folder
@@ -208,15 +210,76 @@ def test_continuous_refresh_step_by_step(spark, sf_small, tmp_path):
             query.stop()
 
 
-def test_large_batches_are_numbered_in_parallel(spark, sf_small, tmp_path, monkeypatch):
-    from clickrank.streaming import topics
-    monkeypatch.setattr(topics, "SMALL_BATCH_ROWS", 0)
+def test_appends_follow_one_another(spark, sf_small, tmp_path):
     topic = str(tmp_path / "topic")
-    rows = backfill.sink_window_counts(spark, sf_small, topic).collect()
+    first = backfill.sink_window_counts(spark, sf_small, topic).count()
+    both = backfill.sink_window_counts(spark, sf_small, topic).collect()
     written = read_topic_folder(spark, topic)
-    assert written.count() == written.select("partition", "offset").distinct().count() == len(rows)
-    for r in rows:
+    assert len(both) == 2 * first == written.select("partition", "offset").distinct().count()
+    for r in both:
         assert json.loads(r.value)["click_count"] == r.click_count
+    # Offsets follow the products' order within a topic partition.
+    rows = decode_aggregates(written).where("offset < 4294967296").orderBy("partition", "offset").collect()
+    keys = [(r.partition, r.product_id, r.window_start_ms) for r in rows]
+    assert keys == sorted(keys)
+
+
+def _feed(spark, tmp_path, start, batches):
+    """Run a counting job over batches of (product, event ms, arrival ms), one after another."""
+    src, topic = tmp_path / "src", str(tmp_path / "topic")
+    src.mkdir()
+    query, offset = None, 0
+    try:
+        for k, batch in enumerate(batches):
+            rows = []
+            for product, event, arrival in batch:
+                rows.append(_click(offset, product, event) | {"timestamp": tb.instant(arrival)})
+                offset += 1
+            cols = {f.name: [r[f.name] for r in rows] for f in tb.ENVELOPE}
+            pq.write_table(pa.table(cols, schema=tb.ENVELOPE), src / f"b{k}.parquet")
+            if query is None or k == 2:  # the third batch meets a restarted job
+                if query is not None:
+                    query.stop()
+                query = start(spark, str(src), topic, str(tmp_path / "ckpt"), trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+    finally:
+        if query is not None:
+            query.stop()
+    return decode_aggregates(read_topic_folder(spark, topic)).orderBy("offset").collect()
+
+
+def test_clicks_without_a_product_close_windows(spark, tmp_path):
+    rows = _feed(spark, tmp_path, jobs.start_click_window_stream, [[(35, T, T)], [(None, T + 900_000, T)]])
+    assert [(r.product_id, r.click_count) for r in rows] == [(35, 1)]
+
+
+def test_impossible_event_times_do_not_stop_the_stream(spark, tmp_path):
+    batches = [[(35, T, T), (35, T * 1_000_000, T)], [(66, T + 900_000, T)]]
+    rows = _feed(spark, tmp_path, jobs.start_click_window_stream, batches)
+    assert [(r.product_id, r.click_count) for r in rows] == [(35, 1)]
+
+
+def test_late_arrivals_correct_a_closed_window(spark, tmp_path):
+    batches = [[(1, T, T)], [(None, T, T + 300_000)], [(1, T, T + 10), (2, T, T + 20)], [(1, T, T + 300_005)]]
+    rows = _feed(spark, tmp_path, jobs.start_arrival_time_counts, batches)
+    found = [(r.product_id, r.window_start_ms, r.click_count) for r in rows]
+    assert found[0] == (1, T, 1) and sorted(found[1:]) == [(1, T, 2), (2, T, 1)]
+
+
+def test_a_half_published_ranking_is_published_again(spark, sf_small, tmp_path):
+    class Failing(serving.TableServingWriter):
+        def replace_hash(self, rows, key):
+            raise RuntimeError("the store is down")
+
+    log, table = f"{sf_small}/window_count_log.parquet", "dwh.half_published"
+    start = lambda writer: jobs.start_continuous_top_products(
+        spark, log, sf_small, str(tmp_path / "work"), str(tmp_path / "warehouse"), writer, table, trigger={"availableNow": True})
+    with pytest.raises(Exception):
+        start(Failing(spark, str(tmp_path / "serving"))).awaitTermination()
+    writer = serving.TableServingWriter(spark, str(tmp_path / "serving"))
+    start(writer).awaitTermination()
+    assert writer.read_hash().count() == spark.table(table).count() > 0
+    assert writer.read_list().count() == 1
 
 
 def test_continuous_refresh_survives_batches_without_counts(spark, tmp_path):
