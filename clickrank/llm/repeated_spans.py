@@ -30,7 +30,9 @@ from clickrank.llm.textbytes import PrefixHashes, mix, slices, text_buffer
 #: Bytes of an anchor.
 ANCHOR = 12
 #: Pieces that a task gathers before it sends them.
-_FLUSH_PIECES = 200_000
+_FLUSH_PIECES = 150_000
+#: Bytes of text that are cut into pieces at once; the index arrays for it take a few hundred times as much.
+_CUT_BYTES = 1 << 17
 #: Pieces that are sorted at once, besides those that share an anchor with them.
 _SORTED_PIECES = 25_000
 _LAST = np.iinfo(np.int64).max
@@ -86,7 +88,8 @@ def _first_of_each(keys: np.ndarray, rows: np.ndarray, documents: np.ndarray) ->
     new = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(order)]
     first = np.empty(len(order), np.int64)
     first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    wrong = np.flatnonzero((rows != rows[first]).any(axis=1))
+    wrong = np.flatnonzero(np.concatenate([np.zeros(0, bool), *(
+        (rows[k:k + _SORTED_PIECES] != rows[first[k:k + _SORTED_PIECES]]).any(axis=1) for k in range(0, len(rows), _SORTED_PIECES))]))
     first[wrong] = wrong
     return first
 
@@ -257,7 +260,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             data, bounds = text_buffer(batch.column(0))
             documents = batch.column(1).fill_null(_LAST).to_numpy()
             text_keys = batch.column(2).to_numpy()
-            for a, b in slices(bounds):
+            for a, b in slices(bounds, _CUT_BYTES):
                 part = data[bounds[a]:bounds[b]]
                 row, first, last, anchor = _pieces(part, bounds[a:b + 1] - bounds[a], length)
                 for k in range(0, len(row), _FLUSH_PIECES):
