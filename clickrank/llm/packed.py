@@ -97,7 +97,8 @@ def unpack(batches: Iterator[pa.RecordBatch], types: list) -> list[np.ndarray]:
 
 
 def exchange(packed: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-             result: str) -> DataFrame:
-    """Bring each bucket's rows together and run ``work`` over every partition."""
-    count = bucket_count(packed.sparkSession)
+             result: str, buckets: int | None = None) -> DataFrame:
+    """Bring each bucket's rows together and run ``work`` over every partition,
+    of which there are as many as ``buckets``."""
+    count = buckets or bucket_count(packed.sparkSession)
     return packed.repartition(count, "bucket").mapInArrow(work, result)

@@ -31,6 +31,8 @@ from clickrank.llm.textbytes import PrefixHashes, mix, slices, text_buffer
 ANCHOR = 12
 #: Pieces that a task gathers before it sends them.
 _FLUSH_PIECES = 150_000
+#: Buckets for each of the session's shuffle partitions: a task holds the text of all its pieces.
+_FINER = 4
 #: Bytes of text that are cut into pieces at once; the index arrays for it take a few hundred times as much.
 _CUT_BYTES = 1 << 17
 #: Pieces that are sorted at once, besides those that share an anchor with them.
@@ -233,7 +235,7 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
     ``text_key`` (a hash of the text) and the arrays ``starts`` and ``ends`` of the spans, for
     texts that have any. Equal rows have one entry.
     """
-    buckets = packed.bucket_count(docs.sparkSession)
+    buckets = _FINER * packed.bucket_count(docs.sparkSession)
     width = -(-(2 * length - ANCHOR) // 8) * 8
 
     def spread(batches):
@@ -286,7 +288,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
         if not held:
             return
         document, text_key, start, shape, rows = (np.concatenate(x) for x in zip(*held))
-        rows, held = rows.reshape(-1, width), []
+        held.clear()
+        rows = rows.reshape(-1, width)
         left, size = shape >> 8, shape & 255
         first = _first_of_each(_row_keys(rows, shape), rows, document)
         whole = document[first] < document
@@ -317,8 +320,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
              pa.ListArray.from_arrays(offsets, pa.array(end))], ["document", "text_key", "starts", "ends"])
 
     pieces = docs.select(text, F.col(key).cast("bigint"), F.hash(text)).mapInArrow(spread, _PIECES)
-    spans = packed.exchange(pieces, resolve, packed.schema(4))
-    return packed.exchange(spans, unite, "document bigint, text_key int, starts array<bigint>, ends array<bigint>")
+    spans = packed.exchange(pieces, resolve, packed.schema(4), buckets)
+    return packed.exchange(spans, unite, "document bigint, text_key int, starts array<bigint>, ends array<bigint>", buckets)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
