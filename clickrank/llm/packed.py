@@ -8,7 +8,7 @@ the receiving task works on the arrays of its partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,19 @@ def restored(data: pa.Scalar, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data.as_buffer()) if len(data.as_buffer()) else b"", kind)
 
 
+def joined(parts: Iterable[pa.Scalar], kind) -> np.ndarray:
+    """All parts of a column in one array, with only one part at a time unpacked beside it."""
+    parts = [part.as_buffer() for part in parts]
+    sizes = [zstandard.frame_content_size(part) if len(part) else 0 for part in parts]
+    whole = np.empty(sum(sizes), np.uint8)
+    end = 0
+    for part, size in zip(parts, sizes):
+        if size:
+            whole[end:end + size] = np.frombuffer(zstandard.decompress(part), np.uint8)
+            end += size
+    return whole.view(kind)
+
+
 def squeeze_text(df: DataFrame, text: str) -> DataFrame:
     """``df`` with the text column compressed, for a shuffle of whole texts."""
     schema = StructType([StructField(f.name, BinaryType()) if f.name == text else f for f in df.schema.fields])

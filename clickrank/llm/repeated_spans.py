@@ -9,7 +9,8 @@ so a document costs a few pieces for every hundred bytes.
 A task receives all different pieces around its anchors and builds a suffix
 array of what follows each anchor. It is a mergesort: two suffixes are compared by
 their longest common extension, which a binary search over prefix polynomial hashes
-finds in a logarithmic number of steps. Strings that share their bytes from the anchor
+finds in a logarithmic number of steps. Only pieces that also share half of a string's
+other bytes, on one side of the anchor, are sorted together, which keeps a frequent anchor's groups small. Strings that share their bytes from the anchor
 on are then neighbours, and the hash of the bytes before it completes the match. Every
 match is verified against the bytes, so a hash collision can't remove text.
 """
@@ -157,39 +158,58 @@ class _Suffixes:
         return order
 
 
-def _partial_matches(rows: np.ndarray, left: np.ndarray, size: np.ndarray, documents: np.ndarray, length: int) -> np.ndarray:
-    """Which strings of each piece occur in a piece of an earlier document.
+def _shared_strings(rows: np.ndarray, left: np.ndarray, size: np.ndarray, documents: np.ndarray,
+                    candidates: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last string of each piece that occurs in a candidate piece of an earlier document.
 
-    Column ``k`` stands for the string that starts ``k`` bytes after the piece does.
+    Strings are numbered by the place in the piece where they start; the last one is -1 if there
+    is none. All strings of a piece contain its anchor, so what they cover together has no gap.
     """
-    found = np.zeros((len(rows), length - ANCHOR + 1), bool)
-    group = np.concatenate([np.zeros(0, np.uint64), *(
-        _row_keys(_rows(rows[k:k + _SORTED_PIECES].ravel(), np.arange(len(left[k:k + _SORTED_PIECES])) * rows.shape[1]
-                        + left[k:k + _SORTED_PIECES], np.full(len(left[k:k + _SORTED_PIECES]), ANCHOR), 16), np.zeros(1))
-        for k in range(0, len(rows), _SORTED_PIECES))])
-    order = np.argsort(group, kind="stable")
-    first = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1]][:len(order)])
-    times = np.diff(np.r_[first, len(order)])
-    order, first = order[np.repeat(times > 1, times)], np.cumsum(times[times > 1])
-    start = 0
-    while start < len(order):
-        # Whole groups of pieces around one anchor, as many as memory allows.
-        end = int(first[min(np.searchsorted(first, start + _SORTED_PIECES), len(first) - 1)])
-        part = order[start:end]
-        found[part] = _matches_in_groups(rows[part], left[part], size[part], documents[part], group[part], length)
-        start = end
-    return found
-
-
-def _matches_in_groups(rows, left, size, documents, group, length: int) -> np.ndarray:
-    widest = length - ANCHOR + 1
-    found = np.zeros((len(rows), widest), bool)
+    low, high = np.full(len(rows), length, np.int16), np.full(len(rows), -1, np.int16)
+    # Of the bytes of a string besides its anchor, at least half follow the anchor, or more than half come before it.
+    after = (length - ANCHOR) // 2
+    before = length - ANCHOR - after + 1
+    for back, forward, places in ((0, after, range(before)), (before, 0, range(before, length - ANCHOR + 1))):
+        own = candidates[(left[candidates] >= back) & (size[candidates] - left[candidates] >= ANCHOR + forward)]
+        shared = back + ANCHOR + forward
+        group = np.concatenate([np.zeros(0, np.uint64), *(
+            _context_keys(rows, part, left[part] - back, shared) for part in _parts(own))])
+        order = np.argsort(group, kind="stable")
+        own, group = own[order], group[order]
+        first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(own)])
+        times = np.diff(np.r_[first, len(own)])
+        repeated = np.repeat(times > 1, times)
+        own, group, ends = own[repeated], group[repeated], np.cumsum(times[times > 1])
+        start = 0
+        while start < len(own):
+            # Whole groups, as many as memory allows.
+            end = int(ends[min(np.searchsorted(ends, start + _SORTED_PIECES), len(ends) - 1)])
+            part = own[start:end]
+            a, b = _matches_in_groups(rows[part], left[part], size[part], documents[part], group[start:end], places, length)
+            low[part], high[part] = np.minimum(low[part], a), np.maximum(high[part], b)
+            start = end
+    return low, high
+
+
+def _parts(items: np.ndarray) -> Iterator[np.ndarray]:
+    return (items[k:k + _SORTED_PIECES] for k in range(0, len(items), _SORTED_PIECES))
+
+
+def _context_keys(rows: np.ndarray, part: np.ndarray, starts: np.ndarray, shared: int) -> np.ndarray:
+    """A hash of ``shared`` bytes from the given place on in some of the rows."""
+    text, base = rows[part].ravel(), np.arange(len(part)) * rows.shape[1]
+    return _row_keys(_rows(text, base + starts, np.full(len(part), shared), -(-shared // 8) * 8), np.zeros(1))
+
+
+def _matches_in_groups(rows, left, size, documents, group, places: range, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_shared_strings``, for strings with as many bytes before the anchor as ``places`` has."""
+    low, high = np.full(len(rows), length, np.int16), np.full(len(rows), -1, np.int16)
     suffixes = _Suffixes(rows, left, size)
     order = suffixes.sort(group)
     common = np.r_[0, suffixes.common(order[1:], order[:-1])]
     common[1:][group[order][1:] != group[order][:-1]] = 0
     base = np.arange(len(rows)) * rows.shape[1]
-    for before in range(widest):
+    for before in places:
         # Strings with so many bytes before the anchor: equal from there on where neighbours share enough.
         interval = np.cumsum(common < length - before)
         has = (left[order] >= before) & (size[order] - left[order] >= length - before)
@@ -204,11 +224,15 @@ def _matches_in_groups(rows, left, size, documents, group, length: int) -> np.nd
         first = own[np.flatnonzero(new)][np.cumsum(new) - 1]
         later = documents[first] < documents[own]
         own, first = own[later], first[later]
-        span = np.arange(length)
-        same = (suffixes.text[(base[own] + left[own] - before)[:, None] + span]
-                == suffixes.text[(base[first] + left[first] - before)[:, None] + span]).all(axis=1)
-        found[own[same], left[own[same]] - before] = True
-    return found
+        for k in range(0, len(own), _SORTED_PIECES):
+            mine, met = own[k:k + _SORTED_PIECES], first[k:k + _SORTED_PIECES]
+            span = np.arange(length) - before
+            same = (suffixes.text[(base[mine] + left[mine])[:, None] + span]
+                    == suffixes.text[(base[met] + left[met])[:, None] + span]).all(axis=1)
+            mine = mine[same]
+            low[mine] = np.minimum(low[mine], left[mine] - before)
+            high[mine] = np.maximum(high[mine], left[mine] - before)
+    return low, high
 
 
 def _bucket(text_key: np.ndarray, buckets: int) -> np.ndarray:
@@ -282,29 +306,23 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             settled = np.flatnonzero(batch.column(5).is_null().to_numpy(zero_copy_only=False))
             if len(settled):
                 yield batch.take(pa.array(settled)).select([0, 1, 2, 3, 4]).rename_columns(["bucket", "c0", "c1", "c2", "c3"])
-            kinds = [np.int64, np.int32, np.int32, np.int32, np.uint8]
-            held += [[packed.restored(batch.column(c + 1)[k], kind) for c, kind in enumerate(kinds)]
+            held += [[batch.column(c + 1)[k] for c in range(5)]
                      for k in np.setdiff1d(np.arange(batch.num_rows), settled).tolist()]
         if not held:
             return
-        document, text_key, start, shape, rows = (np.concatenate(x) for x in zip(*held))
+        document, text_key, start, shape, rows = (
+            packed.joined(parts, kind) for parts, kind in zip(zip(*held), [np.int64, np.int32, np.int32, np.int32, np.uint8]))
         held.clear()
         rows = rows.reshape(-1, width)
-        left, size = shape >> 8, shape & 255
+        left, size = (shape >> 8).astype(np.int64), (shape & 255).astype(np.int64)
         first = _first_of_each(_row_keys(rows, shape), rows, document)
         whole = document[first] < document
-        spans = [(document[whole], text_key[whole], start[whole].astype(np.int64), (start + size)[whole].astype(np.int64))]
-        distinct = np.flatnonzero(first == np.arange(len(first)))
-        matches = np.zeros((len(rows), 0), bool)
-        part = _partial_matches(rows[distinct], left[distinct].astype(np.int64), size[distinct].astype(np.int64), document[distinct], length)
-        slot = np.full(len(rows), -1)
-        slot[distinct] = np.arange(len(distinct))
+        spans = [(document[whole], text_key[whole], start[whole].astype(np.int64), (start + size)[whole])]
+        low, high = _shared_strings(rows, left, size, document, np.flatnonzero(first == np.arange(len(first))), length)
         # The first document of a piece may have it several times.
-        own = np.flatnonzero(~whole)
-        matches = part[slot[first[own]]]
-        piece, place = np.nonzero(matches)
-        piece = own[piece]
-        spans.append((document[piece], text_key[piece], start[piece] + place, start[piece] + place + length))
+        own = np.flatnonzero(~whole & (high[first] >= 0))
+        spans.append((document[own], text_key[own], start[own] + low[first[own]].astype(np.int64),
+                      start[own] + high[first[own]].astype(np.int64) + length))
         document, text_key, start, end = _merged(*(np.concatenate(x) for x in zip(*spans)))
         if len(document):
             yield packed.pack(_bucket(text_key, buckets),

@@ -75,8 +75,8 @@ def test_components_of_a_long_chain(spark):
     assert all(found[k] == 0 for k in range(201)) and found[301] == 300
 
 
-def test_repeated_bytes_match_brute_force(spark):
-    rows, length = _texts(4, 90), 50
+def _without_repeats(rows, length):
+    """What each text keeps, found by comparing all strings of ``length`` bytes."""
     first, expected = {}, {}
     for key, text in rows:
         data = text.encode()
@@ -85,11 +85,33 @@ def test_repeated_bytes_match_brute_force(spark):
             if first.setdefault(data[k:k + length], key) < key:
                 gone[k:k + length] = [True] * length
         expected[key] = bytes(b for b, g in zip(data, gone) if not g)
+    return expected
+
+
+def test_repeated_bytes_match_brute_force(spark):
+    rows = _texts(4, 90)
+    expected = _without_repeats(rows, 50)
     found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == expected
     assert any(len(expected[k]) < len(t.encode()) for k, t in rows)
 
 
+@pytest.mark.parametrize("length", [50, 37])
+def test_strings_of_one_passage_in_many_surroundings(spark, monkeypatch, length):
+    """Cuts of one passage, just too short or long enough to count, at every offset from its anchors."""
+    monkeypatch.setattr(repeated_spans, "_SORTED_PIECES", 40)
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdefgh") for _ in range(n))
+    passage, rows = letters(130), []
+    for key in range(400):
+        start = draw.randrange(0, 80)
+        rows.append((key, letters(draw.randrange(30)) + passage[start:start + length + draw.randrange(-2, 4)] + letters(draw.randrange(30))))
+    expected = _without_repeats(rows, length)
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), length).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == expected
+    assert 50 < sum(len(expected[k]) < len(t) for k, t in rows) < 400
+
+
 def test_repeated_bytes_of_odd_texts(odd_docs, no_docs):
     found = repeated_spans.remove_repeats(odd_docs).collect()
     assert len(found) == odd_docs.count()
