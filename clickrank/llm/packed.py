@@ -29,8 +29,8 @@ def schema(columns: int) -> str:
     return ", ".join(["bucket int", *(f"c{k} binary" for k in range(columns))])
 
 
-def squeezed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).data, 3) if values.size else b""
+def squeezed(values: np.ndarray, level: int = 3) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).data, level) if values.size else b""
 
 
 def restored(data: pa.Scalar, kind) -> np.ndarray:
@@ -50,13 +50,13 @@ def joined(parts: Iterable[pa.Scalar], kind) -> np.ndarray:
     return whole.view(kind)
 
 
-def squeeze_text(df: DataFrame, text: str) -> DataFrame:
+def squeeze_text(df: DataFrame, text: str, level: int = 3) -> DataFrame:
     """``df`` with the text column compressed, for a shuffle of whole texts."""
     schema = StructType([StructField(f.name, BinaryType()) if f.name == text else f for f in df.schema.fields])
 
     def run(batches):
         for batch in batches:
-            texts = [zstandard.compress(x.as_buffer(), 3) if x.is_valid else None for x in batch.column(text)]
+            texts = [zstandard.compress(x.as_buffer(), level) if x.is_valid else None for x in batch.column(text)]
             yield batch.set_column(batch.schema.get_field_index(text), text, pa.array(texts, pa.binary()))
 
     return df.mapInArrow(run, schema)
@@ -66,17 +66,16 @@ def restore_text(value: pa.Scalar) -> bytes | None:
     return zstandard.decompress(value.as_buffer()) if value.is_valid else None
 
 
-def pack(bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+def pack(bucket: np.ndarray, columns: list[np.ndarray], rows: np.ndarray | None = None, level: int = 3) -> pa.RecordBatch:
     """One row for each bucket that occurs, holding its part of every column
-    (rows of a two-dimensional column stay together)."""
-    order = np.argsort(bucket, kind="stable")
+    (rows of a two-dimensional column stay together); of some ``rows`` only, if given."""
+    order = np.argsort(bucket if rows is None else bucket[rows], kind="stable")
+    order = order if rows is None else rows[order]
     bucket = bucket[order]
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.zeros(0, int)
-    bounds = [*starts.tolist(), len(bucket)]
+    parts = [order[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(bucket)])]
     arrays = [pa.array(bucket[starts], pa.int32())]
-    for column in columns:
-        column = column[order]
-        arrays.append(pa.array([squeezed(column[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()))
+    arrays += [pa.array([squeezed(column[part], level) for part in parts], pa.binary()) for column in columns]
     return pa.RecordBatch.from_arrays(arrays, ["bucket", *(f"c{k}" for k in range(len(columns)))])
 
 

@@ -30,8 +30,10 @@ from clickrank.llm.textbytes import PrefixHashes, mix, slices, text_buffer
 
 #: Bytes of an anchor.
 ANCHOR = 12
-#: Pieces that a task gathers before it sends them.
-_FLUSH_PIECES = 150_000
+#: Pieces that a task gathers before it sends them; the more, the better they compress.
+_FLUSH_PIECES = 600_000
+#: How hard pieces and texts are compressed for the shuffle, which is the larger part of the disk used.
+_LEVEL = 9
 #: Buckets for each of the session's shuffle partitions: a task holds the text of all its pieces.
 _FINER = 4
 #: Bytes of text that are cut into pieces at once; the index arrays for it take a few hundred times as much.
@@ -266,8 +268,10 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
         held: list[tuple] = []
 
         def out() -> Iterator[pa.RecordBatch]:
-            document, text_key, start, shape, rows, bucket = (np.concatenate(x) for x in zip(*held))
+            columns = list(zip(*held))
             held.clear()
+            # Each column's parts are freed once they are joined.
+            document, text_key, start, shape, rows, bucket = (np.concatenate(columns.pop(0)) for _ in range(6))
             first = _first_of_each(_row_keys(rows, shape), rows, document)
             # A piece that an earlier document of this task has is settled; its spans only pass through.
             later = document[first] < document
@@ -275,8 +279,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
             spans = _merged(document[later], text_key[later], start[later], start[later] + size)
             yield named(packed.pack(_bucket(spans[1], buckets),
                                     [*spans[:2], spans[2].astype(np.int32), spans[3].astype(np.int32)]), True)
-            yield named(packed.pack(bucket[~later], [x[~later] for x in (document, text_key, start.astype(np.int32),
-                                                                       shape.astype(np.int32), rows)]), False)
+            yield named(packed.pack(bucket, [document, text_key, start.astype(np.int32), shape.astype(np.int32), rows],
+                                    np.flatnonzero(~later), _LEVEL), False)
 
         def named(batch: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
             columns = batch.columns + [pa.nulls(batch.num_rows, pa.binary())] * settled
@@ -353,7 +357,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     spans = repeated_spans(docs, length, text, key)
     # The text crosses the shuffle of this join compressed.
     marked = packed.squeeze_text(docs.drop("starts", "ends", "kept").withColumns({
-        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.hash(text)}), text)
+        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.hash(text)}), text, _LEVEL)
     joined = marked.join(spans.withColumnsRenamed({"document": "_document", "text_key": "_text_key"}),
                          ["_document", "_text_key"], "left").drop("_document", "_text_key")
     schema = extended(docs.drop("starts", "ends", "kept").schema, {
