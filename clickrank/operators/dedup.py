@@ -1,9 +1,8 @@
 """Repeated click ids in the raw clicks table.
 
 A click can land twice (a producer retry, a replayed load). Both operators
-first collapse identical full rows with a hash aggregate, which Spark combines
-map-side, so a click id repeated millions of times shrinks to one partial row
-per task before anything is shuffled by id.
+aggregate map-side, so a click id repeated millions of times shrinks to a few
+partial rows per task before anything is shuffled by id.
 """
 
 from __future__ import annotations
@@ -19,10 +18,14 @@ def duplicate_click_report(clicks: DataFrame) -> DataFrame:
 
     ``copies`` is the number of rows of the id, ``variants`` the number of
     distinct full rows among them (1 for exact repeats; NULLs compare equal).
+    Rows of one id are told apart by a 128-bit hash, so their other columns
+    are not shuffled.
     """
-    cols = schemas.CLICK_COLUMNS
+    # A hash skips NULLs, so it also takes which columns are NULL.
+    row = [x for c in schemas.CLICK_COLUMNS for x in (F.col(c).isNull(), F.col(c))]
     rows = (clicks.where(F.col("event_id").isNotNull())
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("event_id", F.xxhash64(F.lit(1), *row).alias("h1"), F.xxhash64(F.lit(2), *row).alias("h2"))
+            .agg(F.count(F.lit(1)).alias("n")))
     return (rows.groupBy("event_id")
             .agg(F.sum("n").cast("bigint").alias("copies"),
                  F.count(F.lit(1)).cast("bigint").alias("variants"))

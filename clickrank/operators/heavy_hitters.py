@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY = "product_id long, n long, is_total boolean"
+_SUMMARY = "product_id long, n long"
 
 
 def _exact(keyed: DataFrame, support: float) -> DataFrame:
@@ -57,14 +57,10 @@ def frequent_products(clicks: DataFrame, support: float = 0.001, error: float =
             return
         kept = counts[counts > error * rows]
         yield pd.DataFrame({"product_id": kept.index.astype("int64"),
-                            "n": kept.to_numpy().astype("int64"),
-                            "is_total": False})
-        yield pd.DataFrame({"product_id": [0], "n": [rows], "is_total": [True]})
+                            "n": kept.to_numpy().astype("int64")})
 
-    summary = keyed.mapInPandas(summarise, _SUMMARY)
-    sums = (summary.groupBy("is_total", "product_id")
-            .agg(F.sum("n").cast("bigint").alias("estimate")))
-    total = sums.where("is_total").select(F.sum("estimate")).scalar()
-    threshold = F.lit(float(support - error)) * total
-    return (sums.where(~F.col("is_total") & (F.col("estimate") >= threshold))
-            .select("product_id", "estimate"))
+    # A plain count gives the total, so the summary runs once.
+    total = keyed.select(F.count("product_id")).scalar()
+    return (keyed.mapInPandas(summarise, _SUMMARY)
+            .groupBy("product_id").agg(F.sum("n").cast("bigint").alias("estimate"))
+            .where(F.col("estimate") >= F.lit(float(support - error)) * total))

@@ -25,6 +25,7 @@ from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwri
 from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
 from clickrank.sources.orders_csv import read_orders_csv
 from clickrank.sources.tables import read_order_lines, read_window_count_log
+from clickrank.streaming.topics import read_topic
 
 RAW_ORDERS_TABLE = "raw.orders"
 TICK_MS = 600_000
@@ -47,10 +48,13 @@ def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
                     warehouse: str | None = None, as_of=None,
                     writer: serving.ServingWriter | None = None, k: int = 10,
                     click_weight: float = DEFAULT_CLICK_WEIGHT,
-                    order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
+                    order_weight: float = DEFAULT_ORDER_WEIGHT, count_topic=None) -> DataFrame:
     """One refresh: rank the newest logged window against the order CSV and
     replace the mart (one ``updated_at`` = ``as_of``) and both serving views.
 
+    The log is the stored table, or ``count_topic``: Kafka options or a topic
+    folder, read from its beginning.
+
     When the newest window has no complete message the ranking is empty: the
     mart is emptied, both serving keys are deleted and orders are not
     reloaded. Returns the mart as stored.
@@ -58,7 +62,8 @@ def ranking_refresh(spark: SparkSession, tables_dir: str, orders_csv: str,
     as_of = as_of_literal(as_of)
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, default_serving_root(spark))
-    decoded = decode_aggregates(read_window_count_log(spark, tables_dir))
+    log = read_window_count_log(spark, tables_dir) if count_topic is None else read_topic(spark, count_topic)
+    decoded = decode_aggregates(log)
     # Read twice (emptiness, then ranking): kept, at one row per product.
     candidates = checkpoint_small(newest_candidates(decoded))
     if candidates.isEmpty():

@@ -9,8 +9,8 @@ refresh time.
 The views are built as DataFrames (``key, field, value`` and ``key, value,
 ttl_seconds``) and then written by a :class:`ServingWriter`. The bundled
 :class:`TableServingWriter` keeps each key as a Parquet table under a folder;
-:func:`publish_to_client` writes to any client with the ``delete``/``hset``/
-``set(..., ex=)`` methods of common key-value stores, from the executors.
+:class:`ClientServingWriter` writes to any client with the ``delete``/``hset``/
+``set(..., ex=)``/``expire`` methods of common key-value stores, from the executors.
 """
 
 from __future__ import annotations
@@ -124,6 +124,46 @@ class TableServingWriter(ServingWriter):
             [], "key string, value string, ttl_seconds int")
 
 
+class ClientServingWriter(ServingWriter):
+    """Keeps the serving keys in a live key-value store.
+
+    ``client_factory`` is called on the executors, and on the driver to delete or
+    renew a key. It returns an object with ``delete(key)``, ``hset(key, mapping=...)``,
+    ``set(key, value, ex=seconds)`` and ``expire(key, seconds)``.
+    """
+
+    def __init__(self, client_factory: Callable[[], object]):
+        self.client_factory = client_factory
+
+    def replace_hash(self, rows: DataFrame, key: str) -> None:
+        self.client_factory().delete(key)
+        _send_hash(rows, key, self.client_factory)
+
+    def replace_list(self, rows: DataFrame, key: str) -> None:
+        self.client_factory().delete(key)
+        _send_list(rows, self.client_factory)
+
+    def touch_list(self, key: str, ttl_seconds: int) -> None:
+        self.client_factory().expire(key, ttl_seconds)
+
+
+def _send_hash(rows: DataFrame, key: str, client_factory: Callable[[], object]) -> None:
+    def send(part):
+        mapping = {r["field"]: r["value"] for r in part}
+        if mapping:
+            client_factory().hset(key, mapping=mapping)
+
+    rows.foreachPartition(send)
+
+
+def _send_list(rows: DataFrame, client_factory: Callable[[], object]) -> None:
+    def send(part):
+        for r in part:  # one row at most
+            client_factory().set(r["key"], r["value"], ex=int(r["ttl_seconds"]))
+
+    rows.foreachPartition(send)
+
+
 def publish(ranked: DataFrame, writer: ServingWriter, order_cols: list[str] | None = None,
             hash_key: str = HASH_KEY, list_key: str = LIST_KEY,
             ttl_seconds: int = LIST_TTL_SECONDS) -> None:
@@ -138,28 +178,11 @@ def publish_to_client(ranked: DataFrame, client_factory: Callable[[], object],
                       list_key: str = LIST_KEY, ttl_seconds: int = LIST_TTL_SECONDS) -> None:
     """Write both serving keys to a live key-value store from the executors.
 
-    ``client_factory`` is called on the executors and must return an object
-    with ``delete(key)``, ``hset(key, mapping=...)`` and
-    ``set(key, value, ex=seconds)``. Both keys are deleted once, before any
-    partition writes; the hash is then written per partition and the list
-    (one row) by the task that holds it.
+    ``client_factory`` is that of :class:`ClientServingWriter`. Both keys are
+    deleted before either is written.
     """
-    hash_rows = product_hash_rows(ranked, hash_key)
-    list_rows = ranked_list_rows(ranked, order_cols, list_key, ttl_seconds)
     client = client_factory()
     client.delete(hash_key)
     client.delete(list_key)
-
-    def write_hash(rows):
-        mapping = {r["field"]: r["value"] for r in rows}
-        if mapping:
-            client_factory().hset(hash_key, mapping=mapping)
-
-    def write_list(rows):
-        c = None
-        for r in rows:
-            c = c or client_factory()
-            c.set(r["key"], r["value"], ex=int(r["ttl_seconds"]))
-
-    hash_rows.foreachPartition(write_hash)
-    list_rows.foreachPartition(write_list)
+    _send_hash(product_hash_rows(ranked, hash_key), hash_key, client_factory)
+    _send_list(ranked_list_rows(ranked, order_cols, list_key, ttl_seconds), client_factory)

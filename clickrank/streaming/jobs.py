@@ -248,9 +248,10 @@ class _RefreshMart:
             return None
 
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
-        decoded = decode_aggregates(envelopes)
-        (decoded.write.mode("overwrite").partitionBy("window_end_ms")
-         .parquet(f"{self.log_dir}/batch_id={batch_id}"))
+        messages = envelopes.where(F.col("value").isNotNull())
+        if not messages.isEmpty():  # an idle refresh stores nothing
+            (decode_aggregates(messages).write.mode("overwrite").partitionBy("window_end_ms")
+             .parquet(f"{self.log_dir}/batch_id={batch_id}"))
         stored = self.stored_counts()
         if stored is None:
             return
@@ -295,21 +296,34 @@ class _RefreshMart:
         return ranked.exceptAll(current).isEmpty() and current.exceptAll(ranked).isEmpty()
 
 
+def _timer(spark: SparkSession) -> DataFrame:
+    """Envelopes without a message, one a second."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+    return ticks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ENVELOPE.fields])
+
+
 def start_continuous_top_products(spark: SparkSession, source, tables_dir: str, work: str,
                                   warehouse: str | None = None,
                                   writer: serving.ServingWriter | None = None,
                                   table: str = mart.MART_TABLE, k: int = 10,
                                   trigger: dict | None = None,
                                   click_weight: float = DEFAULT_CLICK_WEIGHT,
-                                  order_weight: float = DEFAULT_ORDER_WEIGHT) -> StreamingQuery:
+                                  order_weight: float = DEFAULT_ORDER_WEIGHT,
+                                  when_idle: bool | None = None) -> StreamingQuery:
     """Keep the mart and serving views current from the window-count stream,
     refreshing every 10 minutes by default. All received counts are kept in
     ``<work>/log`` and each refresh ranks from that table, so a window whose
     messages span refreshes is ranked whole; only the newest window's part
-    of it is read. An idle refresh never clears the mart."""
+    of it is read. An idle refresh never clears the mart.
+
+    With ``when_idle``, the default on the 10-minute schedule, a refresh also happens
+    when no message came, driven by a timer stream beside the topic: it renews the
+    list's expiry and takes up changed orders."""
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, f"{work}/serving")
     envelopes = read_topic_stream(spark, source)
+    if when_idle or (when_idle is None and trigger is None):
+        envelopes = envelopes.unionByName(_timer(spark))
     fn = _RefreshMart(spark, f"{work}/log", tables_dir, warehouse, writer, table, k,
                       (click_weight, order_weight))
     return _start(envelopes, "continuous_top_products", f"{work}/checkpoint", fn,
