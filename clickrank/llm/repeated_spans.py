@@ -32,8 +32,8 @@ from clickrank.llm.textbytes import PrefixHashes, mix, slices, text_buffer
 ANCHOR = 12
 #: Pieces that a task gathers before it sends them; the more, the better they compress.
 _FLUSH_PIECES = 600_000
-#: How hard pieces and texts are compressed for the shuffle, which is the larger part of the disk used.
-_LEVEL = 9
+#: How hard pieces are compressed for the shuffle, which is the larger part of the disk used.
+_LEVEL = 6
 #: Buckets for each of the session's shuffle partitions: a task holds the text of all its pieces.
 _FINER = 4
 #: Bytes of text that are cut into pieces at once; the index arrays for it take a few hundred times as much.
@@ -357,7 +357,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     spans = repeated_spans(docs, length, text, key)
     # The text crosses the shuffle of this join compressed.
     marked = packed.squeeze_text(docs.drop("starts", "ends", "kept").withColumns({
-        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.hash(text)}), text, _LEVEL)
+        "_document": F.coalesce(F.col(key).cast("bigint"), F.lit(int(_LAST))), "_text_key": F.hash(text)}), text)
     joined = marked.join(spans.withColumnsRenamed({"document": "_document", "text_key": "_text_key"}),
                          ["_document", "_text_key"], "left").drop("_document", "_text_key")
     schema = extended(docs.drop("starts", "ends", "kept").schema, {
