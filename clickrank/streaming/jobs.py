@@ -318,7 +318,8 @@ def start_continuous_top_products(spark: SparkSession, source, tables_dir: str,
 
     With ``when_idle``, the default on the 10-minute schedule, a refresh also happens
     when no message came, driven by a timer stream beside the topic: it renews the
-    list's expiry and takes up changed orders."""
+    list's expiry and takes up changed orders. The timer counts as a source of its
+    own, so a checkpoint can't be continued with the other choice."""
     warehouse = warehouse or default_warehouse(spark)
     writer = writer or serving.TableServingWriter(spark, f"{work}/serving")
     envelopes = read_topic_stream(spark, source)
