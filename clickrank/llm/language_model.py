@@ -1,22 +1,23 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The model predicts the next token's class from the vectors of the tokens before
-it: the predicted vector is a sum of context vectors, each scaled by its position, and
-its product with every class vector gives the class's score. The most frequent
-words are classes of their own; the others share classes by their endings, and have
-their share of the class by their count in the corpus. So every token, even an unseen one,
-has a normalised probability, and the whole corpus is counted for it.
+The model predicts the next token from the vectors of the tokens before it: the
+predicted vector is a sum of context vectors, each scaled by its position. What has vectors
+is called a unit: a frequent word, or an ending that rarer words share. Units lie in groups.
+The product of the predicted vector with every group's vector gives the group's score, and
+with the vectors of the group's units theirs. Words that share a unit have their share of it by
+their count in the corpus. So every token, even an unseen one, has a normalised probability.
 
 The vectors are trained in numpy by noise-contrastive estimation, which tells true
-tokens from random ones and needs no normalisation. Scoring normalises exactly, over
-all classes, in batches of matrix products.
+tokens from random ones and needs no normalisation. Every task learns from all texts of its
+partition, and the tasks' vectors are averaged. Scoring normalises exactly, over
+all groups and all units of a group, in batches of matrix products.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,24 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.corpus import extended, stored
 
-#: Words with a class of their own, classes of the other words, and vector length.
-OWN_CLASS, SHARED_CLASSES, SIZE = 64, 96, 24
+#: Groups with one word only, units that rare words share, and vector length.
+SINGLE_WORDS, SHARED_UNITS, SIZE = 64, 96, 24
 #: Preceding tokens that a prediction uses.
 CONTEXT = 5
 #: The most frequent words, whose counts every task holds.
 HELD_WORDS = 100_000
 #: The end of a text, as a token. No word is empty.
 END = b""
+#: Random groups that a batch of true tokens is told from, and random units of its group for each token.
+NOISE, NEAR_NOISE = 96, 5
+#: Tokens to learn from; a smaller corpus is read several times, up to ``MOST_PASSES``.
+LEARNED_TOKENS, MOST_PASSES = 4_000_000, 4
 #: Different words that a task counts before it passes the counts on.
 _COUNTED = 300_000
-_TOKENS_AT_ONCE = 2048
+_TOKENS_AT_ONCE = 65536
+_SCORED_AT_ONCE = 2048
+_BLOCK_ROWS = 8192
+_PARAMETERS = ("context", "position", "output", "groups")
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -43,8 +51,8 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def shared_class(word: bytes) -> int:
-    return OWN_CLASS + zlib.crc32(word[-3:]) % SHARED_CLASSES
+def shared_unit(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % SHARED_UNITS
 
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -70,90 +78,210 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class LogBilinearModel:
-    """Vectors, and what scoring needs of the corpus counts."""
+    """Vectors, and what scoring needs of the corpus counts.
+
+    The units of group ``g`` are ``first[g]`` to ``first[g + 1] - 1``. The last
+    number of a row of ``output`` (units) or ``groups`` is its bias.
+    """
 
     held: dict[bytes, tuple[int, int]]
     total: int
     distinct: int
-    class_logs: np.ndarray
+    shared_logs: np.ndarray
+    first: np.ndarray
+    times: np.ndarray
     context: np.ndarray
     position: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
-
-    def classes(self, words: list[bytes]) -> np.ndarray:
-        """The class of every token."""
+    groups: np.ndarray
+
+    @classmethod
+    def untrained(cls, held, total, distinct, shared_logs, first, times, seed: int = 3) -> LogBilinearModel:
+        """Small random vectors, with biases that give every unit its frequency."""
+        random = np.random.RandomState(seed)
+        vectors = lambda count, size: random.normal(0, 0.1, (count, size)).astype(np.float32)
+        model = cls(held, total, distinct, shared_logs, first, times, vectors(len(times) + 1, SIZE),
+                    np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32), vectors(len(times), SIZE + 1), vectors(len(first) - 1, SIZE + 1))
+        of_groups, of_units = model.frequencies()
+        model.groups[:, -1], model.output[:, -1] = np.log(of_groups), np.log(of_units)
+        return model
+
+    def group_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The share of every group in the corpus, and of every unit in its group."""
+        groups = np.add.reduceat(self.times, self.first[:-1])
+        return groups / groups.sum(), self.times / groups[self.group_of()]
+
+    def units(self, words: list[bytes]) -> np.ndarray:
+        """The unit of every token."""
         held = self.held
-        return np.array([held[w][0] if w in held else shared_class(w) for w in words], np.int64)
+        return np.array([held[w][0] if w in held else shared_unit(w) for w in words], np.int64)
 
     def log_probabilities(self, texts: list[np.ndarray]) -> list[np.ndarray]:
-        """For texts given as classes, the natural log-probability of each
-        token's class after the classes before it."""
-        classes = np.concatenate([*texts, np.zeros(0, np.int64)])
-        before = np.concatenate([*map(_contexts, texts), np.zeros((0, CONTEXT), np.int64)])
-        scaled = [self.context * weights for weights in self.position]
-        longest, highest = np.sqrt((self.output**2).sum(axis=1).max()), self.bias.max()
-        ones = np.ones(len(self.output), np.float32)
-        found = np.empty(len(classes))
-        for k in range(0, len(classes), _TOKENS_AT_ONCE):
-            part = slice(k, k + _TOKENS_AT_ONCE)
-            predicted = sum(vectors[seen] for vectors, seen in zip(scaled, before[part].T))
-            # No score is above this bound, so no exponential overflows.
-            bound = np.sqrt(np.einsum("bd,bd->b", predicted, predicted)) * longest + highest
-            scores = predicted @ self.output.T
-            scores += self.bias
-            scores -= bound[:, None]
-            true = scores[np.arange(len(scores)), classes[part]].astype(np.float64)
-            found[part] = true - np.log(np.exp(scores, out=scores) @ ones)
+        """For texts given as units, the natural log-probability of each
+        token's unit after the units before it."""
+        units, before = _with_contexts(texts, len(self.output))
+        group = self.group_of()[units]
+        found = np.empty(len(units))
+        for k in range(0, len(units), _TOKENS_AT_ONCE):
+            unit, own = units[k:k + _TOKENS_AT_ONCE], group[k:k + _TOKENS_AT_ONCE]
+            predicted = np.ones((len(unit), SIZE + 1), np.float32)
+            predicted[:, :SIZE] = sum(self.context[seen] * scale for seen, scale in zip(before[k:k + _TOKENS_AT_ONCE].T, self.position))
+            found[k:k + len(unit)] = _log_softmax(predicted, self.groups, own)
+            order = np.argsort(own, kind="stable")
+            names, starts = np.unique(own[order], return_index=True)
+            for name, rows in zip(names, np.split(order, starts[1:])):
+                low, high = self.first[name], self.first[name + 1]
+                if high - low > 1:
+                    found[k + rows] += _log_softmax(predicted[rows], self.output[low:high], unit[rows] - low)
         return np.split(found, np.cumsum([len(x) for x in texts])[:-1])
 
 
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """The classes of the tokens before each token; before a text's start there is a padding class."""
-    padded = np.r_[np.full(CONTEXT, OWN_CLASS + SHARED_CLASSES), classes]
-    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[:len(classes)]
-
-
-def train_vectors(texts: list[np.ndarray], epochs: int = 2, noise: int = 96, batch: int = 1024, rate: float = 0.1,
-                  seed: int = 3) -> dict[str, np.ndarray]:
-    """Fit the vectors on texts given as classes, by noise-contrastive
-    estimation with Adagrad. The noise follows the classes' frequencies."""
-    random = np.random.RandomState(seed)
-    count = OWN_CLASS + SHARED_CLASSES
-    context = random.normal(0, 0.1, (count + 1, SIZE)).astype(np.float32)
-    output = random.normal(0, 0.1, (count, SIZE)).astype(np.float32)
-    position = np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32)
-    target = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
-    frequency = np.bincount(target, minlength=count) + 1.0
-    frequency /= frequency.sum()
-    bias = np.log(frequency).astype(np.float32)
-    before = np.concatenate([*map(_contexts, texts), np.zeros((0, CONTEXT), np.int64)])
-    parameters = {"context": context, "position": position, "output": output, "bias": bias}
-    past = {name: np.full_like(value, 1e-3) for name, value in parameters.items()}
-    offset = np.log(noise * frequency).astype(np.float32)
-    for _ in range(epochs):
-        order = random.permutation(len(target))
-        for k in range(0, len(order) - len(order) % batch or len(order), batch):
-            rows = order[k:k + batch]
-            true, seen = target[rows], context[before[rows]]
-            predicted = np.einsum("bpd,pd->bd", seen, position)
-            other = random.choice(count, noise, p=frequency)
-            # The chance that a token is the true one rather than noise, for the true tokens and the shared noise.
-            push_true = 1 / (1 + np.exp(np.clip((predicted * output[true]).sum(1) + bias[true] - offset[true], -30, 30)))
-            push_other = -1 / (1 + np.exp(-np.clip(predicted @ output[other].T + bias[other] - offset[other], -30, 30)))
-            pull = push_true[:, None] * output[true] + push_other @ output[other]
-            step = {name: np.zeros_like(value) for name, value in parameters.items()}
-            np.add.at(step["output"], true, push_true[:, None] * predicted)
-            np.add.at(step["output"], other, push_other.T @ predicted)
-            np.add.at(step["bias"], true, push_true)
-            np.add.at(step["bias"], other, push_other.sum(0))
-            np.add.at(step["context"], before[rows], pull[:, None, :] * position)
-            step["position"] = np.einsum("bpd,bd->pd", seen, pull)
-            for name, value in parameters.items():
-                gradient = step[name] / len(rows)
-                past[name] += gradient**2
-                value += rate * gradient / np.sqrt(past[name])
-    return parameters
+def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, true: np.ndarray) -> np.ndarray:
+    """The log-probability of each row's true vector among all ``vectors``."""
+    found, ones = np.empty(len(true)), np.ones(len(vectors), np.float32)
+    for k in range(0, len(true), _SCORED_AT_ONCE):
+        scores = predicted[k:k + _SCORED_AT_ONCE] @ vectors.T
+        scores -= scores.max(axis=1, keepdims=True)
+        own = scores[np.arange(len(scores)), true[k:k + _SCORED_AT_ONCE]].astype(np.float64)
+        found[k:k + len(scores)] = own - np.log(np.exp(scores, out=scores) @ ones)
+    return found
+
+
+def _with_contexts(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' units, and the units before each; before a text's start there is a padding unit."""
+    before = [np.lib.stride_tricks.sliding_window_view(np.r_[np.full(CONTEXT, padding), x], CONTEXT)[:len(x)] for x in texts]
+    return np.concatenate([*texts, np.zeros(0, np.int64)]), np.concatenate([*before, np.zeros((0, CONTEXT), np.int64)])
+
+
+class _Learner:
+    """Noise-contrastive estimation with Adagrad, from a model's vectors on. The
+    noise follows the frequencies of groups, and of units in a group."""
+
+    def __init__(self, model: LogBilinearModel, batch: int = 1024, rate: float = 0.1, seed: int = 3):
+        self.first, self.group, self.batch, self.rate = model.first, model.group_of(), batch, rate
+        self.values = {name: getattr(model, name).copy() for name in _PARAMETERS}
+        self.past = {name: np.full_like(value, 0.1) for name, value in self.values.items()}
+        self.steps = {name: np.zeros(len(value), np.float32) for name, value in self.values.items()}
+        self.place = np.zeros(max(map(len, self.values.values())), np.int64)
+        self.random = np.random.RandomState(seed)
+        of_groups, of_units = model.frequencies()
+        self.group_ends, self.unit_ends = np.cumsum(of_groups), np.cumsum(of_units)
+        self.group_offset = np.log(NOISE * of_groups).astype(np.float32)
+        self.unit_offset = np.log(NEAR_NOISE * of_units).astype(np.float32)
+
+    def learn(self, texts: list[np.ndarray]) -> None:
+        units, before = _with_contexts(texts, len(self.group))
+        order = self.random.permutation(len(units))
+        for k in range(0, len(order), self.batch):
+            rows = order[k:k + self.batch]
+            self._learn_batch(units[rows], before[rows])
+
+    def _learn_batch(self, true: np.ndarray, before: np.ndarray) -> None:
+        context, position, output, groups = (self.values[name] for name in _PARAMETERS)
+        seen = context[before]
+        predicted = np.ones((len(true), SIZE + 1), np.float32)
+        predicted[:, :SIZE] = np.einsum("bpd,pd->bd", seen, position)
+        group = self.group[true]
+        other = np.minimum(np.searchsorted(self.group_ends, self.random.random_sample(NOISE), "right"), len(groups) - 1)
+        # The chance that a token is the true one rather than noise, for the true groups and the shared noise.
+        push_true = 1 - _chance(np.einsum("bd,bd->b", predicted, groups[group]) - self.group_offset[group])
+        push_other = -_chance(predicted @ groups[other].T - self.group_offset[other])
+        pull = push_true[:, None] * groups[group] + push_other @ groups[other]
+        group_steps = np.concatenate([push_true[:, None] * predicted, push_other.T @ predicted])
+        # The same within the group, where it has several units.
+        inside = np.flatnonzero(self.first[group + 1] - self.first[group] > 1)
+        if len(inside):
+            low, high = self.first[group[inside]][:, None], self.first[group[inside] + 1][:, None]
+            # The units' shares add up to one in each group, so a group's number is where its shares start.
+            drawn = np.searchsorted(self.unit_ends, group[inside][:, None] + self.random.random_sample((len(inside), NEAR_NOISE)), "right")
+            compared = np.c_[true[inside], np.clip(drawn, low, high - 1)]
+            vectors, near = output[compared], predicted[inside]
+            push = -_chance(np.einsum("bkd,bd->bk", vectors, near) - self.unit_offset[compared])
+            push[:, 0] += 1
+            pull[inside] += np.einsum("bk,bkd->bd", push, vectors)
+            self._step("output", compared.ravel(), (push[:, :, None] * near[:, None, :]).reshape(-1, SIZE + 1))
+        pull = pull[:, :SIZE]
+        self._step("groups", np.r_[group, other], group_steps)
+        self._step("context", before.ravel(), (pull[:, None, :] * position).reshape(-1, SIZE))
+        self._step("position", np.arange(CONTEXT), np.einsum("bpd,bd->pd", seen, pull))
+
+    def _step(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Move the given rows, each once by the sum of its gradients."""
+        size = gradients.shape[1]
+        number = np.arange(len(rows))
+        self.place[rows] = number
+        last = self.place[rows]
+        kept = last == number
+        distinct = rows[kept]
+        cell = (np.cumsum(kept) - 1)[last][:, None] * size + np.arange(size)
+        gradient = np.bincount(cell.ravel(), gradients.ravel()).reshape(-1, size).astype(np.float32)
+        past = self.past[name][distinct] + gradient**2
+        self.past[name][distinct] = past
+        self.values[name][distinct] += self.rate * gradient / np.sqrt(past)
+        self.steps[name][distinct] += 1
+
+    def learned(self):
+        """The rows that moved, in blocks: parameter, block, row numbers, steps and values."""
+        for name, value in self.values.items():
+            moved = np.flatnonzero(self.steps[name])
+            for block in np.unique(moved // _BLOCK_ROWS):
+                rows = moved[moved // _BLOCK_ROWS == block]
+                yield name, int(block), rows, self.steps[name][rows], value[rows]
+
+
+def _chance(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+
+
+_LEARNED = "name string, block int, rows binary, steps binary, vectors binary"
+
+
+def _learned_batch(name: str, block: int, rows: np.ndarray, steps: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    values = [rows.astype(np.int64).tobytes(), steps.astype(np.float32).tobytes(), vectors.astype(np.float32).tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([block], pa.int32()), *(pa.array([x], pa.binary()) for x in values)],
+                                      ["name", "block", "rows", "steps", "vectors"])
+
+
+def _read_learned(rows: bytes, steps: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = np.frombuffer(rows, np.int64)
+    return rows, np.frombuffer(steps, np.float32), np.frombuffer(vectors, np.float32).reshape(len(rows), -1)
+
+
+def learn_vectors(docs: DataFrame, model: LogBilinearModel, text: str = "text") -> LogBilinearModel:
+    """One pass over all texts. Every task starts from the model's vectors; each
+    vector becomes the tasks' average, weighted by how often a task moved it."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches):
+        learner = _Learner(shared.value)
+        for batch in batches:
+            learner.learn([shared.value.units(tokens(value)) for value in batch.column(0).to_pylist()])
+        for part in learner.learned():
+            yield _learned_batch(*part)
+
+    def average(batches):
+        sums: dict = {}
+        for batch in batches:
+            for name, block, *packed in zip(*(column.to_pylist() for column in batch.columns)):
+                rows, steps, vectors = _read_learned(*packed)
+                if (name, block) not in sums:
+                    sums[name, block] = np.zeros(_BLOCK_ROWS), np.zeros((_BLOCK_ROWS, vectors.shape[1]))
+                weight, total = sums[name, block]
+                weight[rows % _BLOCK_ROWS] += steps
+                total[rows % _BLOCK_ROWS] += steps[:, None] * vectors
+        for (name, block), (weight, total) in sums.items():
+            moved = np.flatnonzero(weight)
+            yield _learned_batch(name, block, block * _BLOCK_ROWS + moved, weight[moved], total[moved] / weight[moved, None])
+
+    averaged = docs.select(text).mapInArrow(learn, _LEARNED).repartition("name", "block").mapInArrow(average, _LEARNED)
+    values = {name: getattr(model, name).copy() for name in _PARAMETERS}
+    for row in averaged.collect():
+        rows, _, vectors = _read_learned(row.rows, row.steps, row.vectors)
+        values[row.name][rows] = vectors
+    return replace(model, **values)
 
 
 def _frequent(counts: DataFrame) -> list:
@@ -170,28 +298,30 @@ def _frequent(counts: DataFrame) -> list:
     return [] if least is None else counts.where(level >= least).collect()
 
 
-def train(docs: DataFrame, sample: int = 1500, text: str = "text", key: str = "doc_id") -> tuple[LogBilinearModel, DataFrame]:
-    """Count all tokens of ``docs`` and fit the vectors on about ``sample`` of
-    its texts, those whose keys have the lowest hashes. Returns the model and
-    the counts, which are stored in the shared folder."""
+def train(docs: DataFrame, text: str = "text") -> tuple[LogBilinearModel, DataFrame]:
+    """Count all tokens of ``docs`` and fit the vectors on all its texts. Returns the
+    model and the counts, which are stored in the shared folder."""
     counts = stored(count_tokens(docs, text), "token-counts")
     total, distinct = counts.agg(F.sum("times"), F.count("*")).first()
+    total = total or 0
     frequent = sorted(_frequent(counts), key=lambda r: (-r.times, bytes(r.token)))
-    own = {bytes(r.token): k for k, r in enumerate(frequent[:OWN_CLASS])}
-    held = {bytes(r.token): (own.get(bytes(r.token), -1), r.times) for r in frequent}
-    held = {word: (k if k >= 0 else shared_class(word), times) for word, (k, times) in held.items()}
-    # How many tokens, and different ones, each shared class has.
-    rest = counts.where(~F.col("token").isin([bytearray(w) for w in own])) if own else counts
+    held = {bytes(r.token): r.times for r in frequent}
+    own = list(held)[:SINGLE_WORDS]
+    first = np.arange(SHARED_UNITS + len(own) + 1)
+    # How many tokens, and different ones, each shared unit has: all with its endings but the words with their own unit.
     ending = F.when(F.length("token") > 3, F.expr("substring(token, -3, 3)")).otherwise(F.col("token"))
-    sizes = rest.groupBy((F.crc32(ending) % SHARED_CLASSES).alias("class")).agg(F.sum("times"), F.count("*")).collect()
-    class_logs = np.zeros(OWN_CLASS + SHARED_CLASSES)
-    for name, times, words in sizes:
-        class_logs[OWN_CLASS + name] = np.log10(times + words + 1)
-    share = min(1.0, sample / max(1, held.get(END, (0, 0))[1]))
-    drawn = docs.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000).select(text).limit(2 * sample).collect()
-    model = LogBilinearModel(held, total or 0, distinct, class_logs, *[np.zeros(0)] * 4)
-    vectors = train_vectors([model.classes(tokens(r[0])) for r in drawn])
-    return LogBilinearModel(held, total or 0, distinct, class_logs, **vectors), counts
+    sizes = np.zeros((SHARED_UNITS, 2))
+    for unit, *size in counts.groupBy(F.crc32(ending) % SHARED_UNITS).agg(F.sum("times"), F.count("*")).collect():
+        sizes[unit] = size
+    for word in own:
+        sizes[shared_unit(word)] -= held[word], 1
+    times = np.r_[sizes[:, 0] + 1, [held[word] for word in own]]
+    unit = {word: SHARED_UNITS + k for k, word in enumerate(own)}
+    model = LogBilinearModel.untrained({word: (unit.get(word, shared_unit(word)), n) for word, n in held.items()}, total, distinct,
+                                       np.log10(sizes.sum(axis=1) + 1), first, times)
+    for _ in range(min(MOST_PASSES, -(-LEARNED_TOKENS // total)) if total else 0):
+        model = learn_vectors(docs, model, text)
+    return model, counts
 
 
 def score_texts(docs: DataFrame, model: LogBilinearModel, counts: DataFrame, text: str = "text") -> DataFrame:
@@ -214,12 +344,12 @@ def score_texts(docs: DataFrame, model: LogBilinearModel, counts: DataFrame, tex
         for batch in batches:
             texts = [tokens(value) for value in batch.column(text).to_pylist()]
             rows = []
-            classes = [model.classes(words) for words in texts]
-            for words, found, own in zip(texts, classes, model.log_probabilities(classes)):
-                shared_by = found >= OWN_CLASS
+            units = [model.units(words) for words in texts]
+            for words, found, own in zip(texts, units, model.log_probabilities(units)):
+                rare = found < SHARED_UNITS
                 times = np.array([held.get(w, unseen)[1] for w in words])
                 logs = np.log10(times + 1)
-                score = own.sum() / np.log(10) + (logs - model.class_logs[found])[shared_by].sum()
+                score = own.sum() / np.log(10) + (logs[rare] - model.shared_logs[found[rare]]).sum()
                 rows.append((len(words), int((times > 0).sum()), float(logs.sum()), float(score),
                              list(Counter(w for w in words if w not in held).items())))
             columns = list(zip(*rows)) or [()] * 5

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickrank.llm import byte_bpe, decontamination, language_id, language_model, quality, queries, sharding, toxicity
@@ -87,7 +88,7 @@ def test_exception_phrases_do_not_count():
 def test_language_model_probabilities(spark, corpus_dir, odd_docs, no_docs):
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 7) == 2
-    model, counts = language_model.train(docs.where(~held_out), sample=500)
+    model, counts = language_model.train(docs.where(~held_out))
     classes = np.array([3, 80, 5])
     each = [np.exp(model.log_probabilities([np.array([3, 80, k])])[0][-1]) for k in range(len(model.output))]
     assert sum(each) == pytest.approx(1, abs=1e-4) and len(classes) == 3
@@ -98,6 +99,16 @@ def test_language_model_probabilities(spark, corpus_dir, odd_docs, no_docs):
     assert language_model.score_texts(no_docs, *language_model.train(no_docs)).count() == 0
 
 
+def test_language_model_learns_from_every_text(spark):
+    """What most texts say counts, though the texts with the lowest key hashes say otherwise."""
+    low = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 400_000
+    docs = spark.range(4000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(low, "one two one two one two").otherwise("one three one three one three").alias("text"))
+    model, _ = language_model.train(docs)
+    after_one = lambda word: model.log_probabilities([model.units([b"one", word])])[0][1]
+    assert after_one(b"three") > after_one(b"two")
+
+
 def test_quality_of_held_out_documents(spark, corpus_dir):
     found = queries.document_quality(spark, corpus_dir).join(read_table(spark, corpus_dir, "labels"), "doc_id").where("held_out")
     assert found.where("predicted = quality").count() > 0.9 * found.where("quality is not null").count()
