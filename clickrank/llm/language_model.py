@@ -15,6 +15,7 @@ all groups and all units of a group, in batches of matrix products.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
@@ -30,18 +31,22 @@ from clickrank.llm.corpus import extended, stored
 SINGLE_WORDS, SHARED_UNITS, SIZE = 64, 96, 24
 #: Preceding tokens that a prediction uses.
 CONTEXT = 5
-#: The most frequent words, whose counts every task holds.
+#: Tasks hold the counts of so many of the most frequent words, and of more in a larger corpus.
 HELD_WORDS = 100_000
+#: Occurrences from which on a held word has vectors of its own.
+LEARNABLE = 20
 #: The end of a text, as a token. No word is empty.
 END = b""
 #: Random groups that a batch of true tokens is told from, and random units of its group for each token.
-NOISE, NEAR_NOISE = 96, 5
+NOISE, NEAR_NOISE = 96, 3
 #: Tokens to learn from; a smaller corpus is read several times, up to ``MOST_PASSES``.
 LEARNED_TOKENS, MOST_PASSES = 4_000_000, 4
 #: Different words that a task counts before it passes the counts on.
 _COUNTED = 300_000
 _TOKENS_AT_ONCE = 65536
-_SCORED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 512
+#: Neighbouring tokens that are learned from together.
+_STRETCH = 64
 _BLOCK_ROWS = 8192
 _PARAMETERS = ("context", "position", "output", "groups")
 
@@ -122,13 +127,15 @@ class LogBilinearModel:
     def log_probabilities(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """For texts given as units, the natural log-probability of each
         token's unit after the units before it."""
-        units, before = _with_contexts(texts, len(self.output))
-        group = self.group_of()[units]
-        found = np.empty(len(units))
-        for k in range(0, len(units), _TOKENS_AT_ONCE):
-            unit, own = units[k:k + _TOKENS_AT_ONCE], group[k:k + _TOKENS_AT_ONCE]
+        stream, place = _stream(texts, len(self.output))
+        found = np.empty(len(place))
+        group_of = self.group_of()
+        for k in range(0, len(place), _TOKENS_AT_ONCE):
+            at = place[k:k + _TOKENS_AT_ONCE]
+            unit, start = stream[at], at[0] - CONTEXT
+            own = group_of[unit]
             predicted = np.ones((len(unit), SIZE + 1), np.float32)
-            predicted[:, :SIZE] = sum(self.context[seen] * scale for seen, scale in zip(before[k:k + _TOKENS_AT_ONCE].T, self.position))
+            predicted[:, :SIZE] = _predicted(self.context[stream[start:at[-1]]][None], self.position)[0][at - at[0]]
             found[k:k + len(unit)] = _log_softmax(predicted, self.groups, own)
             order = np.argsort(own, kind="stable")
             names, starts = np.unique(own[order], return_index=True)
@@ -142,18 +149,28 @@ class LogBilinearModel:
 def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, true: np.ndarray) -> np.ndarray:
     """The log-probability of each row's true vector among all ``vectors``."""
     found, ones = np.empty(len(true)), np.ones(len(vectors), np.float32)
+    longest = np.sqrt(np.einsum("vd,vd->v", vectors, vectors).max())
     for k in range(0, len(true), _SCORED_AT_ONCE):
-        scores = predicted[k:k + _SCORED_AT_ONCE] @ vectors.T
-        scores -= scores.max(axis=1, keepdims=True)
+        part = predicted[k:k + _SCORED_AT_ONCE]
+        scores = part @ vectors.T
+        if longest * np.sqrt(np.einsum("bd,bd->b", part, part).max()) > 60:  # an exponential might overflow
+            scores -= scores.max(axis=1, keepdims=True)
         own = scores[np.arange(len(scores)), true[k:k + _SCORED_AT_ONCE]].astype(np.float64)
         found[k:k + len(scores)] = own - np.log(np.exp(scores, out=scores) @ ones)
     return found
 
 
-def _with_contexts(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens' units, and the units before each; before a text's start there is a padding unit."""
-    before = [np.lib.stride_tricks.sliding_window_view(np.r_[np.full(CONTEXT, padding), x], CONTEXT)[:len(x)] for x in texts]
-    return np.concatenate([*texts, np.zeros(0, np.int64)]), np.concatenate([*before, np.zeros((0, CONTEXT), np.int64)])
+def _stream(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' units in a row, each text after ``CONTEXT`` padding units, and the places of the texts' own units."""
+    gap = np.full(CONTEXT, padding)
+    stream = np.concatenate([gap[:0], *(part for x in texts for part in (gap, x))])
+    return stream, np.flatnonzero(stream != padding)
+
+
+def _predicted(vectors: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """The predicted vector after every ``CONTEXT`` neighbours in each row of context vectors."""
+    count = vectors.shape[1] - CONTEXT + 1
+    return sum(vectors[:, p:p + count] * scale for p, scale in enumerate(position))
 
 
 class _Learner:
@@ -173,17 +190,22 @@ class _Learner:
         self.unit_offset = np.log(NEAR_NOISE * of_units).astype(np.float32)
 
     def learn(self, texts: list[np.ndarray]) -> None:
-        units, before = _with_contexts(texts, len(self.group))
-        order = self.random.permutation(len(units))
-        for k in range(0, len(order), self.batch):
-            rows = order[k:k + self.batch]
-            self._learn_batch(units[rows], before[rows])
-
-    def _learn_batch(self, true: np.ndarray, before: np.ndarray) -> None:
+        padding = len(self.group)
+        stream, _ = _stream(texts, padding)
+        # Stretches of tokens, each with the tokens before it, in random order.
+        stream = np.r_[stream, np.full(CONTEXT + -(len(stream) - CONTEXT) % _STRETCH, padding)]
+        stretches = np.lib.stride_tricks.sliding_window_view(stream, CONTEXT + _STRETCH)[::_STRETCH]
+        order = self.random.permutation(len(stretches))
+        for k in range(0, len(order), self.batch // _STRETCH):
+            self._learn_batch(stretches[order[k:k + self.batch // _STRETCH]])
+
+    def _learn_batch(self, stretches: np.ndarray) -> None:
         context, position, output, groups = (self.values[name] for name in _PARAMETERS)
-        seen = context[before]
+        seen, target = context[stretches], stretches[:, CONTEXT:]
+        real = target != len(self.group)
+        true = target[real]
         predicted = np.ones((len(true), SIZE + 1), np.float32)
-        predicted[:, :SIZE] = np.einsum("bpd,pd->bd", seen, position)
+        predicted[:, :SIZE] = _predicted(seen[:, :-1], position)[real]
         group = self.group[true]
         other = np.minimum(np.searchsorted(self.group_ends, self.random.random_sample(NOISE), "right"), len(groups) - 1)
         # The chance that a token is the true one rather than noise, for the true groups and the shared noise.
@@ -203,10 +225,15 @@ class _Learner:
             push[:, 0] += 1
             pull[inside] += np.einsum("bk,bkd->bd", push, vectors)
             self._step("output", compared.ravel(), (push[:, :, None] * near[:, None, :]).reshape(-1, SIZE + 1))
-        pull = pull[:, :SIZE]
         self._step("groups", np.r_[group, other], group_steps)
-        self._step("context", before.ravel(), (pull[:, None, :] * position).reshape(-1, SIZE))
-        self._step("position", np.arange(CONTEXT), np.einsum("bpd,bd->pd", seen, pull))
+        pulls = np.zeros((*target.shape, SIZE), np.float32)
+        pulls[real] = pull[:, :SIZE]
+        context_steps = np.zeros_like(seen)
+        for p, scale in enumerate(position):
+            context_steps[:, p:p + _STRETCH] += pulls * scale
+        position_steps = [np.einsum("bsd,bsd->d", seen[:, p:p + _STRETCH], pulls) for p in range(CONTEXT)]
+        self._step("context", stretches.ravel(), context_steps.reshape(-1, SIZE))
+        self._step("position", np.arange(CONTEXT), np.array(position_steps))
 
     def _step(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Move the given rows, each once by the sum of its gradients."""
@@ -284,15 +311,15 @@ def learn_vectors(docs: DataFrame, model: LogBilinearModel, text: str = "text")
     return replace(model, **values)
 
 
-def _frequent(counts: DataFrame) -> list:
-    """The tokens above the lowest count that at most ``HELD_WORDS`` tokens reach,
+def _frequent(counts: DataFrame, most: int) -> list:
+    """The tokens above the lowest count that at most ``most`` tokens reach,
     to within a few hundredths of that count. Only they reach the driver."""
     level = F.floor(F.log2("times") * 16).cast("int")
     levels = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
     reached, least = 0, None
     for row in levels:
         reached += row["count"]
-        if reached > HELD_WORDS:
+        if reached > most:
             break
         least = row.level
     return [] if least is None else counts.where(level >= least).collect()
@@ -304,10 +331,13 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LogBilinearModel, DataFr
     counts = stored(count_tokens(docs, text), "token-counts")
     total, distinct = counts.agg(F.sum("times"), F.count("*")).first()
     total = total or 0
-    frequent = sorted(_frequent(counts), key=lambda r: (-r.times, bytes(r.token)))
+    frequent = sorted(_frequent(counts, HELD_WORDS + int(2 * total**0.5)), key=lambda r: (-r.times, bytes(r.token)))
     held = {bytes(r.token): r.times for r in frequent}
-    own = list(held)[:SINGLE_WORDS]
-    first = np.arange(SHARED_UNITS + len(own) + 1)
+    own = [word for word, times in held.items() if times >= LEARNABLE]
+    # Words with like endings are grouped; as many groups as words in a group cost the least to score.
+    own[SINGLE_WORDS:] = sorted(own[SINGLE_WORDS:], key=lambda word: word[::-1])
+    grouped, end = SHARED_UNITS + len(own[:SINGLE_WORDS]), SHARED_UNITS + len(own)
+    first = np.r_[:grouped, np.arange(grouped, end, math.isqrt(end - grouped) + 1), end]
     # How many tokens, and different ones, each shared unit has: all with its endings but the words with their own unit.
     ending = F.when(F.length("token") > 3, F.expr("substring(token, -3, 3)")).otherwise(F.col("token"))
     sizes = np.zeros((SHARED_UNITS, 2))

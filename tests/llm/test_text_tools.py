@@ -109,6 +109,16 @@ def test_language_model_learns_from_every_text(spark):
     assert after_one(b"three") > after_one(b"two")
 
 
+def test_language_model_tells_many_words_apart(spark):
+    """Each of 150 words is followed by one of 150 others, all with the same ending."""
+    pairs = [(f"a{k}-end".encode(), f"b{k}-end".encode()) for k in range(150)]
+    rows = [(k, b" ".join(pairs[k % 150]).decode()) for k in range(15_000)]
+    model, _ = language_model.train(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    after = lambda word, following: model.log_probabilities([model.units([word, following])])[0][1]
+    better = [after(a, b) > after(a, pairs[k - 1][1]) + 0.5 for k, (a, b) in enumerate(pairs)]
+    assert sum(better) > 140
+
+
 def test_quality_of_held_out_documents(spark, corpus_dir):
     found = queries.document_quality(spark, corpus_dir).join(read_table(spark, corpus_dir, "labels"), "doc_id").where("held_out")
     assert found.where("predicted = quality").count() > 0.9 * found.where("quality is not null").count()
