@@ -30,8 +30,8 @@ from clickrank.llm.corpus import extended
 from clickrank.llm.textbytes import mix, shingle_sets, slices, text_buffer
 from clickrank.session import shared_dir
 
-#: Shingles that a comparison block holds; larger pools are cut into blocks.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles and sets that a comparison block holds; larger pools are cut into blocks.
+BLOCK_SHINGLES, BLOCK_SETS = 2_000_000, 2000
 #: Shared shingles that one matrix product covers.
 _PRODUCT_WIDTH = 4096
 
@@ -237,19 +237,23 @@ def _links(nodes: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent
     return nodes[moved], nodes[label[moved]]
 
 
-def _compare(candidates: DataFrame, pools: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that span the similar sets of every pool."""
+def _block_pairs(candidates: DataFrame, pools: DataFrame) -> DataFrame:
+    """The sets of every two blocks of a pool that are compared: ``component``,
+    ``first`` and ``second`` name the blocks. A task holds a number for each two of its sets."""
     members = candidates.join(pools, "node")
     blocks = pools.join(candidates.select("node", F.size("shingles").alias("n")), "node").groupBy("component").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A block meets every other block of its pool; a pool of one block stays alone.
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block")))
-    placed = placed.withColumn("other", F.explode(others)).select(
+    return placed.withColumn("other", F.explode(others)).select(
         "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
         "node", "size", "shingles")
 
+
+def _compare(candidates: DataFrame, pools: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that span the similar sets of every pool."""
     def run(table: pa.Table) -> pa.Table:
         lengths = np.array([len(x) for x in table["shingles"]])
         order = np.lexsort((-lengths, table["node"].to_numpy()))
@@ -260,7 +264,7 @@ def _compare(candidates: DataFrame, pools: DataFrame, percent: int) -> DataFrame
                       [table["shingles"][int(k)].values.to_numpy() for k in order], percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return placed.groupBy("component", "first", "second").applyInArrow(run, "a bigint, b bigint")
+    return _block_pairs(candidates, pools).groupBy("component", "first", "second").applyInArrow(run, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:

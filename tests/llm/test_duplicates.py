@@ -53,8 +53,15 @@ def test_similar_groups_match_brute_force(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, words, percent)
 
 
-def test_a_pool_of_several_blocks_gives_the_same_groups(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 500)
+def test_many_short_sets_are_compared_in_blocks(spark):
+    sets = spark.range(9000).selectExpr("id as node", "3L as size", "array(1L, 2L, id + 3) as shingles")
+    pairs = shingle_join._block_pairs(sets, sets.selectExpr("node", "0L as component"))
+    assert max(r["count"] for r in pairs.groupBy("component", "first", "second").count().collect()) < 2.2 * shingle_join.BLOCK_SETS
+
+
+@pytest.mark.parametrize("bound,most", [("BLOCK_SHINGLES", 500), ("BLOCK_SETS", 10)])
+def test_a_pool_of_several_blocks_gives_the_same_groups(spark, monkeypatch, bound, most):
+    monkeypatch.setattr(shingle_join, bound, most)
     rows = _texts(9, 120)
     found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 70).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(rows, 3, 70)
