@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.llm.corpus import extended, labelled_sample
@@ -25,6 +25,8 @@ from clickrank.llm.textbytes import slices, text_buffer
 PIECE_BYTES = 2048
 _PIECES_AT_ONCE = 512
 UNDETERMINED = "und"
+#: Shorter texts say too little to tell whether they are in a learned language at all.
+JUDGED_BYTES = 100
 
 #: Bytes as the kernel sees them: ASCII letters in lower case, other ASCII characters as a space.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -163,3 +165,20 @@ def identify(docs: DataFrame, model: KernelClassifier, text: str = "text") -> Da
     return docs.mapInArrow(run, schema).withColumns({
         "lang_pred": F.when(F.col("_lettered"), F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(F.col("_lettered"), F.col("score")).otherwise(0.0)}).drop("_lettered")
+
+
+def known_language(docs: DataFrame, model: KernelClassifier, label: str = "lang", each: int = 2000,
+                   text: str = "text", key: str = "doc_id") -> Column:
+    """A condition on what :func:`identify` returns for ``docs``: the text has a letter and can be in a learned language.
+
+    Rejected are unlabelled texts of :data:`JUDGED_BYTES` or more that score lower than every
+    rightly identified one in a sample of about ``each`` labelled texts per language. With fewer
+    than two learned languages there is nothing to compare, and all texts with a letter pass.
+    """
+    lettered = F.col("score") > 0
+    if len(model.languages) < 2:
+        return lettered
+    judged = F.octet_length(text) >= JUDGED_BYTES
+    rows = labelled_sample(docs.where(judged & F.col(label).isNotNull()), label, each, key).select(label, text)
+    least = identify(rows, model).where(F.col(label) == F.col("lang_pred")).agg(F.min("score")).first()[0]
+    return lettered & (F.col(label).isNotNull() | ~judged | (F.col("score") >= (least or 0.0)))
