@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm import (
-    byte_bpe, decontamination, exact_dedup, language_id, language_model, quality, repeated_spans,
-    sharding, shingle_join, toxicity,
+    byte_bpe, decontamination, exact_dedup, fingerprints, language_id, language_model, quality,
+    repeated_spans, sharding, shingle_join, toxicity,
 )
 from clickrank.llm.corpus import fold, read_table, stored
 from clickrank.session import fresh_path
@@ -119,3 +119,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out), lexicon)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_terms")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
+    found = fingerprints.near_copies(read_table(spark, tables_dir, "documents"), words=4, distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
