@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm import (
     byte_bpe, decontamination, exact_dedup, fingerprints, language_id, language_model, quality,
-    repeated_spans, sharding, shingle_join, toxicity,
+    repeated_spans, resampling, sharding, shingle_join, toxicity,
 )
 from clickrank.llm.corpus import fold, read_table, stored
 from clickrank.session import fresh_path
@@ -125,3 +125,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in at most four bits."""
     found = fingerprints.near_copies(read_table(spark, tables_dir, "documents"), words=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they resemble the benchmark's texts."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
