@@ -81,18 +81,20 @@ def _buckets(prints: DataFrame, distance: int) -> DataFrame:
     spark, bucket = prints.sparkSession, ["mask", "shared"]
     # A bucket whose members can't differ in more bits than that needs no division.
     most = max(BUCKET_MEMBERS, 1 << distance)
-    rows, masks, ready = prints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    while masks:
-        steps = [(_signed(mask), _signed(x)) for mask in masks for x in _narrower(mask, distance + 1)]
-        narrower = F.broadcast(spark.createDataFrame(steps, "mask bigint, narrower bigint"))
-        rows = rows.join(narrower, "mask").select(F.col("narrower").alias("mask"), "fingerprint")
-        if len({x for _, x in steps}) < len(steps):
-            rows = rows.distinct()
+    first = F.array(*(F.lit(_signed(x)) for x in _narrower(0, distance + 1)))
+    rows, ready = prints.select(F.explode(first).alias("mask"), "fingerprint"), []
+    while True:
         rows = rows.withColumn("shared", F.col("mask").bitwiseAND(F.col("fingerprint")))
         crowded = stored(rows.groupBy(bucket).count().where(F.col("count") > most).select(bucket), "crowded-buckets")
         ready.append(rows.join(crowded, bucket, "left_anti"))
-        rows = rows.join(crowded, bucket, "left_semi").select("mask", "fingerprint")
         masks = [r.mask % (1 << 64) for r in crowded.select("mask").distinct().collect()]
+        if not masks:
+            break
+        steps = [(_signed(mask), _signed(x)) for mask in masks for x in _narrower(mask, distance + 1)]
+        narrower = F.broadcast(spark.createDataFrame(steps, "mask bigint, narrower bigint"))
+        rows = rows.join(crowded, bucket, "left_semi").join(narrower, "mask").select(F.col("narrower").alias("mask"), "fingerprint")
+        if len({x for _, x in steps}) < len(steps):
+            rows = rows.distinct()
     return reduce(DataFrame.union, ready).groupBy(bucket).agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
 
 
