@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIGHT
-from clickrank.functions.timefmt import as_of_literal, iso_utc_from_ms
+from clickrank.functions.timefmt import as_of_literal, bound_to_timestamp, iso_utc_from_ms
 from clickrank.operators import ranking
 from clickrank.plans import duckdb_text as D
 from clickrank.plans.flagship import TIE_COLUMNS, newest_candidates, rank_candidates
-from clickrank.session import checkpoint_small, materialize, work_path
-from clickrank.sinks import mart, serving
+from clickrank.session import checkpoint_small, fresh_path, materialize, work_path
+from clickrank.sinks import history, mart, serving
 from clickrank.sinks.tables import default_warehouse, ensure_namespaces, overwrite_table
 from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
 from clickrank.sources.orders_csv import read_orders_csv
@@ -88,18 +88,17 @@ def _micros_tick(ts: F.Column) -> F.Column:
     return ((us + F.pmod(-us, step)) / F.lit(1000)).cast("bigint")
 
 
-def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS, k: int = 10,
-                    click_weight: float = DEFAULT_CLICK_WEIGHT,
-                    order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
-    """What each 10-minute refresh published, reconstructed from the log.
+def _rankings_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int, k: int,
+                      click_weight: float, order_weight: float) -> DataFrame:
+    """The ranking that every tick published, with its window's bounds in epoch ms.
 
     Ticks run from the first multiple of ``tick_ms`` at or after the earliest
     arrival to the first at or after the latest. At tick T the log is the
     rows that arrived at or before T, ranked as the flagship ranks the whole
     log. Rather than re-ranking every prefix, each message is given the first
-    tick that sees it; aggregates per (tick of arrival) are then carried
-    forward to the ticks at which their window is the newest, so work grows
-    with the log plus (products x ticks per newest window).
+    tick that sees it. A window is ranked only at the ticks that see new messages of it
+    while it is the newest; the ticks until the next change repeat that
+    ranking. Rows before ranking therefore grow with the log, not with idle time.
     """
     if tick_ms != TICK_MS:
         raise ValueError("refresh_history supports the 10-minute schedule only")
@@ -144,17 +143,20 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
              F.min_by("window_start_ms", pos).alias("start"),
              F.min(pos).alias("p")))
 
+    # The ticks at which the newest window gets messages, and the last tick before the next such one.
+    following = F.lead("tick").over(Window.partitionBy("end").orderBy("tick"))
+    changes = keep_small(
+        grouped.join(spans, grouped.window_end_ms == spans.end)
+        .select("end", "t2", F.greatest("seen_tick", "t1").alias("tick")).where(F.col("tick") <= F.col("t2")).distinct()
+        .select("end", "tick", F.coalesce(following - step, F.col("t2")).alias("until")))
+
     def carry(src: DataFrame) -> DataFrame:
-        """Repeat each per-(end, seen_tick) aggregate at every tick from the
-        one that first sees it to the last tick its window is newest."""
-        joined = src.join(spans, src.window_end_ms == spans.end, "inner")
-        first = F.greatest(F.col("seen_tick"), F.col("t1"))
-        return (joined.where(first <= F.col("t2"))
-                .withColumn("tick", F.explode(F.sequence(first, F.col("t2"), step))))
+        """Repeat each per-(end, seen_tick) aggregate at every change of its window from then on."""
+        return src.join(changes, (src.window_end_ms == changes.end) & (src.seen_tick <= changes.tick))
 
     labels_src = (grouped.groupBy("window_end_ms", "seen_tick")
                   .agg(F.min_by("start", F.col("p")).alias("start"), F.min("p").alias("p")))
-    labels = (carry(labels_src).groupBy("tick")
+    labels = (carry(labels_src).groupBy("tick", "until")
               .agg(F.min_by("start", F.col("p")).alias("window_start_ms"),
                    F.max("end").alias("window_end_ms")))
 
@@ -169,10 +171,34 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
     scored = ranking.enrich_with_orders(candidates, totals, click_weight, order_weight)
     top = ranking.top_k_per_group(scored, ["tick"], k, ["first_partition", "first_offset"])
     return (top.join(labels, "tick", "left")
-            .select(F.timestamp_millis("tick").alias("tick"), F.col("rank").cast("int"),
-                    "product_id", "click_count", "total_orders", "revenue", "score",
-                    iso_utc_from_ms(F.col("window_start_ms")).alias("window_start"),
-                    iso_utc_from_ms(F.col("window_end_ms")).alias("window_end")))
+            .withColumn("tick", F.explode(F.sequence("tick", "until", step))).withColumn("tick", F.timestamp_millis("tick")))
+
+
+def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS, k: int = 10,
+                    click_weight: float = DEFAULT_CLICK_WEIGHT,
+                    order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
+    """What each 10-minute refresh published, reconstructed from the log: one row per
+    refresh (``tick``) and ranked product, with window bounds as ISO-8601 text."""
+    return _rankings_by_tick(spark, tables_dir, tick_ms, k, click_weight, order_weight).select(
+        "tick", F.col("rank").cast("int"), "product_id", "click_count", "total_orders", "revenue", "score",
+        iso_utc_from_ms(F.col("window_start_ms")).alias("window_start"),
+        iso_utc_from_ms(F.col("window_end_ms")).alias("window_end"))
+
+
+def mart_history_append(spark: SparkSession, tables_dir: str, folder: str | None = None, k: int = 10,
+                        click_weight: float = DEFAULT_CLICK_WEIGHT,
+                        order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
+    """Fill the mart's history with what every 10-minute refresh of the log's span
+    published, and return the whole history.
+
+    Refreshes that the history already has are written again with the same rows;
+    others in it stay. Live refreshes append to the same layout (`sinks.publication`).
+    """
+    folder = folder or fresh_path(spark, "mart-history")
+    rankings = _rankings_by_tick(spark, tables_dir, TICK_MS, k, click_weight, order_weight)
+    history.append_refreshes(rankings.withColumnRenamed("tick", "updated_at").withColumns({
+        "window_start": bound_to_timestamp("window_start_ms"), "window_end": bound_to_timestamp("window_end_ms")}), folder)
+    return history.read_history(spark, folder)
 
 
 # Reference statement (DuckDB) for refresh_history, used by the tests: a
@@ -209,3 +235,8 @@ SELECT make_timestamp(r.tick * 1000) AS tick, CAST(r.rank AS INTEGER) AS rank, r
        r.click_count, r.total_orders, r.revenue, r.score,
        {D.iso('l.window_start_ms')} AS window_start, {D.iso('l.window_end_ms')} AS window_end
 FROM ranked r JOIN label l ON r.tick = l.tick WHERE r.rank <= 10"""
+
+
+MART_HISTORY_SQL = f"""SELECT CAST(tick AS DATE) AS refresh_date, tick AS updated_at, product_id,
+  CAST(window_start AS TIMESTAMPTZ) AS window_start, CAST(window_end AS TIMESTAMPTZ) AS window_end,
+  click_count, total_orders, revenue, score FROM ({REFRESH_HISTORY_SQL}) history"""

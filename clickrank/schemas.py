@@ -74,6 +74,19 @@ MART = T.StructType([
     T.StructField("updated_at", TIMESTAMP),
 ])
 
+# The mart's past: its rows at every refresh, window bounds as instants.
+MART_HISTORY = T.StructType([
+    T.StructField("refresh_date", T.DateType()),
+    T.StructField("updated_at", TIMESTAMP),
+    T.StructField("product_id", LONG),
+    T.StructField("window_start", TIMESTAMP),
+    T.StructField("window_end", TIMESTAMP),
+    T.StructField("click_count", LONG),
+    T.StructField("total_orders", LONG),
+    T.StructField("revenue", DOUBLE),
+    T.StructField("score", DOUBLE),
+])
+
 # Ranked rows of the trailing-window models: no window bounds.
 TRAILING_COLUMNS = ["product_id", "click_count", "total_orders", "revenue", "score",
                     "updated_at"]

@@ -36,6 +36,7 @@ CASES = {
                                  backfill.WINDOW_RANKINGS_BACKFILL_SQL),
     "log_rankings_backfill": (backfill.log_rankings_backfill, backfill.LOG_RANKINGS_BACKFILL_SQL),
     "refresh_history": (refresh.refresh_history, refresh.REFRESH_HISTORY_SQL),
+    "mart_history_append": (refresh.mart_history_append, refresh.MART_HISTORY_SQL),
     "duplicate_click_report": (audits.duplicate_click_report, audits.DUPLICATE_CLICK_REPORT_SQL),
     "late_click_drop": (audits.late_click_drop, audits.LATE_CLICK_DROP_SQL),
     "window_count_reconciliation": (audits.window_count_reconciliation,
