@@ -39,7 +39,7 @@ def sink_window_counts(spark: SparkSession, tables_dir: str, topic: str | None =
     counts = windows.tumbling_click_counts(read_click_events(spark, tables_dir), size_ms)
     # Each append continues after the largest offset that the topic has.
     last = read_topic_folder(spark, topic).agg(F.max("offset")).first()[0]
-    batch_id = 0 if last is None else (last >> 32) + 1
+    batch_id = TopicFolderWriter.batch_after(last)
     writer = TopicFolderWriter(topic, ["product_id"], window_count_message(),
                                order_cols=["window_start_ms"])
     writer(counts, batch_id)

@@ -69,16 +69,24 @@ class TopicFolderWriter:
     assigned to ``partitions`` partitions by a hash of ``key_cols`` (one
     product always lands in the same partition, so its messages keep their
     order) and get offsets that are unique and grow from batch to batch;
-    within a batch they follow ``key_cols``, then ``order_cols``.
+    within a batch they follow ``key_cols``, then ``order_cols``. A row can name its own
+    partition in ``partition_col``.
     """
 
     def __init__(self, folder: str, key_cols: list[str], value: F.Column | None = None,
-                 partitions: int = 6, order_cols: list[str] | None = None):
+                 partitions: int = 6, order_cols: list[str] | None = None,
+                 partition_col: str | None = None):
         self.folder = folder.rstrip("/")
         self.key_cols = key_cols
         self.order_cols = list(order_cols or [])
         self.value = value
         self.partitions = partitions
+        self.partition_col = partition_col
+
+    @staticmethod
+    def batch_after(offset: int | None) -> int:
+        """A batch whose messages come after a topic's largest offset (None: an empty topic)."""
+        return 0 if offset is None else (offset >> 32) + 1
 
     def envelopes(self, df: DataFrame, batch_id: int) -> DataFrame:
         """The batch as envelopes with offsets ``batch_id * 2**32 + i``, where
@@ -90,9 +98,10 @@ class TopicFolderWriter:
         back, and each row adds its index within its partition.
         """
         value = self.value if self.value is not None else F.col("value")
-        keyed = df.select(*self.key_cols, *self.order_cols, value.alias("value"), F.pmod(
-            F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
-            .cast("int").alias("partition"))
+        own = F.col(self.partition_col) if self.partition_col else F.lit(None)
+        hashed = F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.partitions))
+        keyed = df.select(*self.key_cols, *self.order_cols, value.alias("value"),
+                          F.coalesce(own, hashed).cast("int").alias("partition"))
         base = F.lit(batch_id).cast("bigint") * F.lit(1 << 32)
         order = ["partition", *self.key_cols, *self.order_cols, "value"]
         keyed = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -119,15 +128,18 @@ class TopicFolderWriter:
             df.unpersist()
 
 
-def kafka_sink_writer(options: dict[str, str], key_cols: list[str], value: F.Column):
+def kafka_sink_writer(options: dict[str, str], key_cols: list[str], value: F.Column,
+                      partition_col: str | None = None):
     """``foreachBatch`` writer producing to a Kafka topic (key: ``key_cols``
-    joined as text, so one product always goes to one partition). Kafka sinks
+    joined as text, so one product always goes to one partition, unless a row
+    names another in ``partition_col``). Kafka sinks
     are at-least-once: consumers treat a repeated message as the same write,
     which last-write-wins reading makes harmless."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         key = F.concat_ws(",", *[F.col(c).cast("string") for c in key_cols])
-        (df.select(key.alias("key"), value.alias("value"))
+        own = [F.col(partition_col).alias("partition")] if partition_col else []
+        (df.select(key.alias("key"), value.alias("value"), *own)
          .write.format("kafka").options(**options).save())
 
     return write

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from clickrank.plans import (
-    audits, backfill, building_blocks as bb, flagship, refresh, topics, trailing,
+    audits, backfill, backtest, building_blocks as bb, flagship, refresh, repair, topics, trailing,
 )
 from clickrank.sources.orders_csv import read_orders_csv
 from clickrank.sources.tables import read_order_lines
@@ -37,6 +37,8 @@ CASES = {
     "log_rankings_backfill": (backfill.log_rankings_backfill, backfill.LOG_RANKINGS_BACKFILL_SQL),
     "refresh_history": (refresh.refresh_history, refresh.REFRESH_HISTORY_SQL),
     "mart_history_append": (refresh.mart_history_append, refresh.MART_HISTORY_SQL),
+    "ranking_backtest": (backtest.ranking_backtest, backtest.RANKING_BACKTEST_SQL),
+    "repair_window_log": (repair.repair_window_log, repair.REPAIR_WINDOW_LOG_SQL),
     "duplicate_click_report": (audits.duplicate_click_report, audits.DUPLICATE_CLICK_REPORT_SQL),
     "late_click_drop": (audits.late_click_drop, audits.LATE_CLICK_DROP_SQL),
     "window_count_reconciliation": (audits.window_count_reconciliation,
