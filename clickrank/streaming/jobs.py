@@ -94,6 +94,14 @@ def start_click_window_stream(spark: SparkSession, source, sink, checkpoint: str
     return _start(counts, "click_window_stream", checkpoint, _count_sink(sink), trigger)
 
 
+def _append_by_window(counts: DataFrame, folder: str, window_col: str, batch_id: int) -> None:
+    """Store a batch's counts as ``<folder>/<window>/<batch>``, so that a reader of one window
+    lists nothing else. A replayed batch replaces its own rows only."""
+    (counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(window_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(window_col, "batch_id").parquet(folder))
+
+
 class _CountArrivals:
     """Per micro-batch: store its counts per product and arrival window, and
     append the total of every window that has closed since, or that had closed
@@ -101,32 +109,59 @@ class _CountArrivals:
 
     A window closes when a message arrives after its end. Topic partitions are
     not read in step, so an earlier window can still grow; its corrected total
-    follows. Both outputs are keyed by the batch, so a replay replaces them.
+    follows. Counts are stored by window, and a batch reads back only the window that
+    was open before it and those that its late messages belong to. Its cost
+    doesn't depend on how long the stream has run. Outputs are keyed by the
+    batch, so a replay replaces them.
     """
 
     def __init__(self, spark: SparkSession, counts_dir: str, window_ms: int, append):
         self.spark, self.counts_dir = spark, counts_dir.rstrip("/")
         self.window_ms, self.append = window_ms, append
 
+    def _latest_before(self, batch_id: int) -> int | None:
+        """The latest arrival of all earlier batches."""
+        try:
+            return self.spark.read.schema("latest_ms bigint").parquet(f"{self.counts_dir}/latest/{batch_id - 1}").first()[0]
+        except AnalysisException:  # the first batch
+            return None
+
+    def _earlier(self, window_start_ms: int, batch_id: int) -> DataFrame:
+        schema = "product_id bigint, click_count bigint, batch_id bigint"
+        try:
+            stored = self.spark.read.schema(schema).parquet(f"{self.counts_dir}/counts/window_start_ms={window_start_ms}")
+        except AnalysisException:  # the window has no count yet
+            stored = self.spark.createDataFrame([], schema)
+        return stored.where(F.col("batch_id") < batch_id).select(
+            "product_id", F.lit(window_start_ms).cast("bigint").alias("window_start_ms"), "click_count", F.lit(False).alias("new"))
+
     def __call__(self, clicks: DataFrame, batch_id: int) -> None:
         arrival = F.unix_millis("arrival")
-        (clicks.groupBy("product_id", bucket_start_ms(arrival, self.window_ms).alias("window_start_ms"))
-         .agg(F.count(F.col("product_id")).alias("click_count"), F.max(arrival).alias("latest_ms"))
-         .write.mode("overwrite").parquet(f"{self.counts_dir}/batch_id={batch_id}"))
-        stored = self.spark.read.schema(
-            "product_id bigint, window_start_ms bigint, click_count bigint, latest_ms bigint, batch_id bigint"
-        ).parquet(self.counts_dir).where(F.col("batch_id") <= batch_id)
-        new = F.col("batch_id") == batch_id
-        before, latest, first = stored.agg(F.max(F.when(~new, F.col("latest_ms"))), F.max("latest_ms"),
-                                           F.min(F.when(new, F.col("window_start_ms")))).first()
+        counts = (clicks.groupBy("product_id", bucket_start_ms(arrival, self.window_ms).alias("window_start_ms"))
+                  .agg(F.count(F.lit(1)).alias("click_count"), F.max(arrival).alias("latest_ms"))).persist()
+        try:
+            self._append_totals(counts, batch_id)
+        finally:
+            counts.unpersist()
+
+    def _append_totals(self, counts: DataFrame, batch_id: int) -> None:
+        before, latest = self._latest_before(batch_id), counts.agg(F.max("latest_ms")).first()[0]
+        latest = max((x for x in (before, latest) if x is not None), default=None)
+        self.spark.range(1).select(F.lit(latest).cast("bigint").alias("latest_ms")).coalesce(1).write.mode(
+            "overwrite").parquet(f"{self.counts_dir}/latest/{batch_id}")
+        counts = counts.where("product_id is not null").select("product_id", "window_start_ms", "click_count", F.lit(True).alias("new"))
+        _append_by_window(counts.drop("new"), f"{self.counts_dir}/counts", "window_start_ms", batch_id)
         if latest is None:
             return
+        if before is not None:
+            # Later windows than the one that was open have no earlier counts.
+            opened = before - before % self.window_ms
+            late = counts.where(F.col("window_start_ms") < opened).select("window_start_ms").distinct().collect()
+            for start in [opened, *(r.window_start_ms for r in late)]:
+                counts = counts.unionByName(self._earlier(start, batch_id))
         end = F.col("window_start_ms") + self.window_ms
-        opened = latest if before is None else before - before % self.window_ms
-        totals = (stored.where((F.col("window_start_ms") >= min(x for x in (first, opened) if x is not None))
-                               & F.col("product_id").isNotNull() & (end <= latest))
-                  .groupBy("product_id", "window_start_ms")
-                  .agg(F.sum("click_count").alias("click_count"), F.max(new).alias("new")))
+        totals = (counts.where(end <= latest).groupBy("product_id", "window_start_ms")
+                  .agg(F.sum("click_count").alias("click_count"), F.max("new").alias("new")))
         closed = F.lit(True) if before is None else (F.col("new") | (end > before))
         self.append(totals.where(closed).select("product_id", "window_start_ms", end.alias("window_end_ms"), "click_count"),
                     batch_id)
@@ -220,10 +255,10 @@ class _RefreshMart:
     and serving views when the ranking changed; otherwise only renew the
     list's expiry.
 
-    Counts are stored under ``<log_dir>/batch_id=<n>/window_end_ms=<end>``,
-    so a refresh reads only the newest window's files (partition pruning)
-    rather than the whole history. The newest end only grows: it is carried
-    from refresh to refresh and recomputed from the stored counts once, on
+    Counts are stored under ``<log_dir>/window_end_ms=<end>/batch_id=<n>``, and
+    a refresh lists and reads only the newest window's folder. Folders of older windows
+    can be deleted at any time. The newest end only grows: it is carried
+    from refresh to refresh and found among the stored folders once, on
     the first refresh after a start.
     """
 
@@ -241,33 +276,27 @@ class _RefreshMart:
         self.published = f"{self.log_dir}-published"
         self.newest_end = None
 
-    def stored_counts(self) -> DataFrame | None:
+    def _newest_stored_end(self) -> int | None:
         try:
-            return self.spark.read.parquet(self.log_dir).drop("batch_id")
+            return self.spark.read.parquet(self.log_dir).agg(F.max("window_end_ms")).first()[0]
         except AnalysisException:  # nothing stored yet
             return None
 
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
-        messages = envelopes.where(F.col("value").isNotNull())
-        if not messages.isEmpty():  # an idle refresh stores nothing
-            (decode_aggregates(messages).write.mode("overwrite").partitionBy("window_end_ms")
-             .parquet(f"{self.log_dir}/batch_id={batch_id}"))
-        stored = self.stored_counts()
-        if stored is None:
-            return
-        if self.newest_end is None:  # first refresh of this run: read it once
-            self.newest_end = stored.agg(F.max("window_end_ms")).first()[0]
-        else:
-            try:
-                batch_end = (self.spark.read.parquet(f"{self.log_dir}/batch_id={batch_id}")
-                             .agg(F.max("window_end_ms")).first()[0])
-            except AnalysisException:  # the batch held no count message
-                batch_end = None
-            if batch_end is not None:
-                self.newest_end = max(self.newest_end, batch_end)
+        if self.newest_end is None:
+            self.newest_end = self._newest_stored_end()
+        decoded = decode_aggregates(envelopes.where(F.col("value").isNotNull())).persist()
+        try:
+            batch_end = decoded.agg(F.max("window_end_ms")).first()[0]
+            if batch_end is not None:  # an idle refresh stores nothing
+                _append_by_window(decoded, self.log_dir, "window_end_ms", batch_id)
+        finally:
+            decoded.unpersist()
+        self.newest_end = max((x for x in (self.newest_end, batch_end) if x is not None), default=None)
         if self.newest_end is None:
             return
-        window = stored.where(F.col("window_end_ms") == F.lit(self.newest_end))
+        window = (self.spark.read.parquet(f"{self.log_dir}/window_end_ms={self.newest_end}").drop("batch_id")
+                  .withColumn("window_end_ms", F.lit(self.newest_end).cast("bigint")))
         orders = read_order_lines(self.spark, self.tables_dir)
         ranked = rank_newest_window(window, orders, self.k, *self.weights, keep_ties=True).persist()
         try:

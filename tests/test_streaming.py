@@ -319,3 +319,52 @@ def test_counting_stream_can_drop_replayed_positions(spark, tmp_path):
                                            dedupe_positions=True)
     query.awaitTermination()
     assert _emitted(spark, topic) == [(1, T + 300_000, 3), (2, T + 300_000, 3)]
+
+
+def _put(folder, name, rows):
+    folder.mkdir(parents=True, exist_ok=True)
+    cols = {f.name: [r[f.name] for r in rows] for f in tb.ENVELOPE}
+    pq.write_table(pa.table(cols, schema=tb.ENVELOPE), folder / f"{name}.parquet")
+
+
+def _spoil(window):
+    """Make a stored window unreadable, so that any job that still reads it fails."""
+    assert window.is_dir()
+    (window / "batch_id=0" / "spoiled.parquet").write_text("not a Parquet file")
+
+
+def test_arrival_counts_do_not_read_old_windows_again(spark, tmp_path):
+    src, arrivals = tmp_path / "src", [T, T + 300_000, T + 900_000, T + 1_200_000]
+    query = None
+    try:
+        for k, arrival in enumerate(arrivals):
+            _put(src, k, [_click(k, 1, T) | {"timestamp": tb.instant(arrival)}])
+            if query is None:
+                query = jobs.start_arrival_time_counts(spark, str(src), str(tmp_path / "topic"), str(tmp_path / "ckpt"),
+                                                       trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+            if k == 1:
+                _spoil(tmp_path / "ckpt-counts" / "counts" / f"window_start_ms={T}")
+    finally:
+        if query is not None:
+            query.stop()
+    assert _emitted(spark, str(tmp_path / "topic")) == [(1, x + 300_000, 1) for x in arrivals[:3]]
+
+
+def test_a_refresh_reads_the_newest_window_only(spark, tmp_path):
+    tb.orders(tmp_path / "tables", [])
+    query = None
+    try:
+        for k in range(3):
+            tb.log(tmp_path / "src", [json.dumps(tb.count_msg(k, T + k * 300_000, 5))], name=f"part{k}")
+            if query is None:
+                query = jobs.start_continuous_top_products(
+                    spark, str(tmp_path / "src"), str(tmp_path / "tables"), str(tmp_path / "work"), warehouse=str(tmp_path / "wh"),
+                    table="dwh.newest_window_test", trigger={"processingTime": "0 seconds"})
+            query.processAllAvailable()
+            if k == 0:
+                _spoil(tmp_path / "work" / "log" / f"window_end_ms={A_END}")
+    finally:
+        if query is not None:
+            query.stop()
+    assert [r.product_id for r in spark.table("dwh.newest_window_test").collect()] == [2]
