@@ -88,44 +88,46 @@ def _micros_tick(ts: F.Column) -> F.Column:
     return ((us + F.pmod(-us, step)) / F.lit(1000)).cast("bigint")
 
 
-def _rankings_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int, k: int,
-                      click_weight: float, order_weight: float) -> DataFrame:
-    """The ranking that every tick published, with its window's bounds in epoch ms.
-
-    Ticks run from the first multiple of ``tick_ms`` at or after the earliest
-    arrival to the first at or after the latest. At tick T the log is the
-    rows that arrived at or before T, ranked as the flagship ranks the whole
-    log. Rather than re-ranking every prefix, each message is given the first
-    tick that sees it. A window is ranked only at the ticks that see new messages of it
-    while it is the newest; the ticks until the next change repeat that
-    ranking. Rows before ranking therefore grow with the log, not with idle time.
-    """
+def _messages_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int) -> DataFrame:
+    """The log's messages with ``seen_tick``, the first refresh that sees each."""
     if tick_ms != TICK_MS:
-        raise ValueError("refresh_history supports the 10-minute schedule only")
-    log = read_window_count_log(spark, tables_dir)
-    # The per-tick and per-window tables (bounded by the time span) are kept
-    # for their several readers. The log's grouped aggregate is
-    # materialised too, so the log is parsed twice in all.
-    keep_small = checkpoint_small
-    keep = materialize
-    rows = decoded_aggregates_with_flags(log)
-    rows = rows.withColumn("seen_tick", _micros_tick(F.col("timestamp")))
+        raise ValueError("past refreshes are known for the 10-minute schedule only")
+    rows = decoded_aggregates_with_flags(read_window_count_log(spark, tables_dir))
+    return rows.withColumn("seen_tick", _micros_tick(F.col("timestamp")))
 
+
+def _newest_windows(rows: DataFrame, tick_ms: int) -> DataFrame:
+    """The ticks ``t1`` to ``t2`` at which the window that ends at ``end`` was the newest, for
+    every window that ever was. Its size is bounded by the time span, not by the data."""
     # One row per tick of arrival: the tick range (over every message) and
     # the largest end first seen at each tick (over JSON objects).
-    per_tick = keep_small(
+    per_tick = checkpoint_small(
         rows.groupBy("seen_tick")
         .agg(F.max(F.when(F.col("is_object"), F.col("window_end_ms"))).alias("tick_max")))
     span = per_tick.agg(F.min("seen_tick").alias("lo"), F.max("seen_tick").alias("hi"))
     ticks = span.select(F.explode(F.sequence("lo", "hi", F.lit(tick_ms).cast("bigint"))).alias("tick"))
-    # Newest end M(T) per tick: a running maximum over the tick table, whose
-    # size is bounded by the time span, not by the data.
+    # Newest end per tick: a running maximum over the tick table.
     upto = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     newest = (ticks.join(per_tick, ticks.tick == per_tick.seen_tick, "left")
               .select("tick", F.max("tick_max").over(upto).alias("end"))
               .where(F.col("end").isNotNull()))
-    spans = keep_small(
-        newest.groupBy("end").agg(F.min("tick").alias("t1"), F.max("tick").alias("t2")))
+    return checkpoint_small(newest.groupBy("end").agg(F.min("tick").alias("t1"), F.max("tick").alias("t2")))
+
+
+def _rankings_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int, k: int,
+                      click_weight: float, order_weight: float) -> DataFrame:
+    """The ranking that every tick published, with its window's bounds in epoch ms.
+
+    Ticks run from the first multiple of ``tick_ms`` at or after the earliest
+    arrival to the first at or after the latest. At tick T the log is the
+    rows that arrived at or before T, ranked as the flagship ranks the whole
+    log. Rather than re-ranking every prefix, each message is given the first
+    tick that sees it. A window is ranked only at the ticks that see new messages of it
+    while it is the newest; the ticks until the next change repeat that
+    ranking. Rows before ranking therefore grow with the log, not with idle time.
+    """
+    rows = _messages_by_tick(spark, tables_dir, tick_ms)
+    spans = _newest_windows(rows, tick_ms)
 
     pos = F.struct(F.col("partition"), F.col("offset"))
     complete_pos = F.when(ranking.is_complete(), pos)
@@ -134,7 +136,7 @@ def _rankings_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int, k: int
     # One pass over the log's objects per (end, tick of arrival, product):
     # last-write-wins over complete rows and the first row for the label.
     # Materialised, as both the labels and the candidates read it.
-    grouped = keep(
+    grouped = materialize(
         rows.where("is_object")
         .groupBy("window_end_ms", "seen_tick", "product_id")
         .agg(F.max_by("click_count", complete_pos).alias("last_count"),
@@ -145,7 +147,7 @@ def _rankings_by_tick(spark: SparkSession, tables_dir: str, tick_ms: int, k: int
 
     # The ticks at which the newest window gets messages, and the last tick before the next such one.
     following = F.lead("tick").over(Window.partitionBy("end").orderBy("tick"))
-    changes = keep_small(
+    changes = checkpoint_small(
         grouped.join(spans, grouped.window_end_ms == spans.end)
         .select("end", "t2", F.greatest("seen_tick", "t1").alias("tick")).where(F.col("tick") <= F.col("t2")).distinct()
         .select("end", "tick", F.coalesce(following - step, F.col("t2")).alias("until")))
@@ -185,6 +187,25 @@ def refresh_history(spark: SparkSession, tables_dir: str, tick_ms: int = TICK_MS
         iso_utc_from_ms(F.col("window_end_ms")).alias("window_end"))
 
 
+def serving_freshness(spark: SparkSession, tables_dir: str, max_age_ms: int = TICK_MS) -> DataFrame:
+    """How old the ranked window was at every past refresh, and whether that was too old.
+
+    Counts that stop arriving don't stop the refreshes: they publish the last window again and
+    again. One row per refresh that published anything; ``age_ms`` runs from the window's
+    end to the refresh, and ``stale`` is true beyond ``max_age_ms``.
+    """
+    rows = _messages_by_tick(spark, tables_dir, TICK_MS)
+    # A window is ranked from the first complete message on.
+    complete = (rows.where(F.col("is_object") & ranking.is_complete()).groupBy("window_end_ms")
+                .agg(F.min("seen_tick").alias("ranked_from")))
+    spans = _newest_windows(rows, TICK_MS).join(complete, F.col("end") == F.col("window_end_ms"))
+    first = F.greatest("t1", "ranked_from")
+    ticks = F.sequence(first, F.col("t2"), F.lit(TICK_MS).cast("bigint"))
+    age = F.col("tick") - F.col("window_end_ms")
+    return (spans.where(first <= F.col("t2")).select("window_end_ms", F.explode(ticks).alias("tick"))
+            .select(F.timestamp_millis("tick").alias("tick"), "window_end_ms", age.alias("age_ms"), (age > max_age_ms).alias("stale")))
+
+
 def mart_history_append(spark: SparkSession, tables_dir: str, folder: str | None = None, k: int = 10,
                         click_weight: float = DEFAULT_CLICK_WEIGHT,
                         order_weight: float = DEFAULT_ORDER_WEIGHT) -> DataFrame:
@@ -240,3 +261,14 @@ FROM ranked r JOIN label l ON r.tick = l.tick WHERE r.rank <= 10"""
 MART_HISTORY_SQL = f"""SELECT CAST(tick AS DATE) AS refresh_date, tick AS updated_at, product_id,
   CAST(window_start AS TIMESTAMPTZ) AS window_start, CAST(window_end AS TIMESTAMPTZ) AS window_end,
   click_count, total_orders, revenue, score FROM ({REFRESH_HISTORY_SQL}) history"""
+
+SERVING_FRESHNESS_SQL = f"""WITH {D.AGG_OBJECTS},
+ticks AS (
+  SELECT unnest(generate_series(lo, hi, 600000)) AS tick FROM (
+    SELECT CAST(ceil(min(epoch_us("timestamp")) / 600000000.0) AS BIGINT) * 600000 AS lo,
+           CAST(ceil(max(epoch_us("timestamp")) / 600000000.0) AS BIGINT) * 600000 AS hi FROM window_count_log) b),
+seen AS (SELECT t.tick, a.* FROM ticks t JOIN agg_objects a ON epoch_us(a."timestamp") <= t.tick * 1000),
+newest AS (SELECT tick, max(window_end_ms) AS window_end_ms FROM seen GROUP BY tick)
+SELECT make_timestamp(tick * 1000) AS tick, window_end_ms, tick - window_end_ms AS age_ms, tick - window_end_ms > 600000 AS stale
+FROM newest n WHERE EXISTS (SELECT 1 FROM seen s WHERE s.tick = n.tick AND s.window_end_ms = n.window_end_ms
+                            AND s.product_id IS NOT NULL AND s.click_count IS NOT NULL)"""

@@ -27,6 +27,8 @@ from clickrank.functions.encode import to_json_keep_nulls
 HASH_KEY = "top_products"
 LIST_KEY = "top_products_list"
 LIST_TTL_SECONDS = 600
+#: Group of keys that hold the recommendations of one user each.
+USER_LISTS = "recommendations"
 
 
 def _item() -> F.Column:
@@ -59,6 +61,16 @@ def ranked_list_rows(ranked: DataFrame, order_cols: list[str] | None = None,
             .select("key", "value", F.lit(ttl_seconds).cast("int").alias("ttl_seconds")))
 
 
+def user_list_rows(ranked: DataFrame, group: str = USER_LISTS) -> DataFrame:
+    """One row per user: the key ``<group>:<user_id>`` and the user's ranked items as
+    a JSON array in rank order."""
+    item = F.struct(*[F.col(c) for c in ranked.columns if c != "user_id"])
+    # A user has a handful of ranked items.
+    items = F.array_sort(F.collect_list(F.struct("rank", item.alias("item"))))
+    return (ranked.groupBy("user_id").agg(to_json_keep_nulls(F.transform(items, lambda x: x["item"])).alias("value"))
+            .select(F.concat_ws(":", F.lit(group), F.col("user_id").cast("string")).alias("key"), "value"))
+
+
 class ServingWriter:
     """Replaces the serving keys; subclasses decide where they live."""
 
@@ -72,6 +84,10 @@ class ServingWriter:
         """Renew the expiry of the list without changing it."""
         raise NotImplementedError
 
+    def replace_group(self, rows: DataFrame, group: str) -> None:
+        """Replace all keys of a group with ``rows`` (``key``, ``value``); keys that aren't among them are deleted."""
+        raise NotImplementedError
+
 
 class TableServingWriter(ServingWriter):
     """Keeps each serving key as a Parquet dataset ``<root>/<key>``.
@@ -107,6 +123,13 @@ class TableServingWriter(ServingWriter):
         fresh = self.spark.createDataFrame(rows, "key string, value string, ttl_seconds int")
         self.replace_list(fresh, key)
 
+    def replace_group(self, rows: DataFrame, group: str) -> None:
+        rows.select("key", "value").write.mode("overwrite").parquet(self.path(group))
+
+    def read_group(self, group: str) -> DataFrame:
+        df = self.read(group, ["key", "value"])
+        return df if df is not None else self.spark.createDataFrame([], "key string, value string")
+
     def read(self, key: str, columns: list[str]) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(key)).select(*columns)
@@ -129,11 +152,13 @@ class ClientServingWriter(ServingWriter):
 
     ``client_factory`` is called on the executors, and on the driver to delete or
     renew a key. It returns an object with ``delete(key)``, ``hset(key, mapping=...)``,
-    ``set(key, value, ex=seconds)`` and ``expire(key, seconds)``.
+    ``set(key, value, ex=seconds)`` and ``expire(key, seconds)``. Groups of keys also
+    need ``keys_folder``, shared by all executors, which remembers their keys.
     """
 
-    def __init__(self, client_factory: Callable[[], object]):
+    def __init__(self, client_factory: Callable[[], object], keys_folder: str | None = None):
         self.client_factory = client_factory
+        self.keys_folder = keys_folder
 
     def replace_hash(self, rows: DataFrame, key: str) -> None:
         self.client_factory().delete(key)
@@ -146,6 +171,31 @@ class ClientServingWriter(ServingWriter):
     def touch_list(self, key: str, ttl_seconds: int) -> None:
         self.client_factory().expire(key, ttl_seconds)
 
+    def replace_group(self, rows: DataFrame, group: str) -> None:
+        if self.keys_folder is None:
+            raise ValueError("a group of keys needs keys_folder")
+        spark, folder, factory = rows.sparkSession, f"{self.keys_folder.rstrip('/')}/{group}", self.client_factory
+        # New keys are noted before they are sent, and old ones until they are deleted. So a run
+        # that fails leaves no key behind that the next one wouldn't know of.
+        rows.select("key", "value").write.mode("overwrite").parquet(f"{folder}/current")
+        current = spark.read.schema("key string, value string").parquet(f"{folder}/current")
+        current.select("key").write.mode("append").parquet(f"{folder}/known")
+        known = spark.read.schema("key string").parquet(f"{folder}/known").distinct()
+
+        def send(part):
+            client = factory()
+            for row in part:
+                client.set(row["key"], row["value"])
+
+        def delete(part):
+            client = factory()
+            for row in part:
+                client.delete(row["key"])
+
+        current.foreachPartition(send)
+        known.join(current, "key", "left_anti").foreachPartition(delete)
+        current.select("key").write.mode("overwrite").parquet(f"{folder}/known")
+
 
 def _send_hash(rows: DataFrame, key: str, client_factory: Callable[[], object]) -> None:
     def send(part):

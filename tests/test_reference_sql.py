@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from clickrank.plans import (
-    audits, backfill, backtest, building_blocks as bb, flagship, refresh, repair, topics, trailing,
+    audits, backfill, backtest, building_blocks as bb, flagship, refresh, repair, shopping, topics,
+    trailing,
 )
 from clickrank.sources.orders_csv import read_orders_csv
 from clickrank.sources.tables import read_order_lines
@@ -39,6 +40,11 @@ CASES = {
     "mart_history_append": (refresh.mart_history_append, refresh.MART_HISTORY_SQL),
     "ranking_backtest": (backtest.ranking_backtest, backtest.RANKING_BACKTEST_SQL),
     "repair_window_log": (repair.repair_window_log, repair.REPAIR_WINDOW_LOG_SQL),
+    "serving_freshness": (refresh.serving_freshness, refresh.SERVING_FRESHNESS_SQL),
+    "rising_products": (shopping.rising_products, shopping.RISING_PRODUCTS_SQL),
+    "click_conversion": (shopping.click_conversion, shopping.CLICK_CONVERSION_SQL),
+    "related_products": (shopping.related_products, shopping.RELATED_PRODUCTS_SQL),
+    "personal_recommendations": (shopping.personal_recommendations, shopping.PERSONAL_RECOMMENDATIONS_SQL),
     "duplicate_click_report": (audits.duplicate_click_report, audits.DUPLICATE_CLICK_REPORT_SQL),
     "late_click_drop": (audits.late_click_drop, audits.LATE_CLICK_DROP_SQL),
     "window_count_reconciliation": (audits.window_count_reconciliation,
