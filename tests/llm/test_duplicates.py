@@ -140,3 +140,12 @@ def test_exact_copies_and_a_second_load(spark, odd_docs, no_docs):
     more = spark.createDataFrame([(50, "the same text", None, 1), (51, "a new text", None, 1)], odd_docs.schema)
     assert [r.doc_id for r in exact_dedup.drop_copies(more, again).collect()] == [51]
     assert exact_dedup.drop_copies(no_docs, again).count() == 0
+
+
+def test_a_load_that_is_tried_again_keeps_its_documents(spark):
+    index = exact_dedup.DigestIndex(spark, fresh_path(spark, "index"), buckets=4)
+    docs = lambda *texts: spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = lambda df, load: sorted(r.text for r in exact_dedup.drop_copies(df, index, load=load).collect())
+    assert kept(docs("a", "a", "b"), "monday") == kept(docs("a", "a", "b"), "monday") == ["a", "b"]
+    assert kept(docs("b", "c"), "tuesday") == kept(docs("b", "c"), "tuesday") == ["c"]
+    assert index.read().count() == 3
