@@ -69,13 +69,14 @@ class ToxicityLexicon:
             for phrase in self.exceptions:
                 self._automaton.add_word(f" {phrase} ", (phrase, True))
             self._automaton.make_automaton()
-        found, excepted = [], []
+        found, excepted = [], set()
         for end, (term, exception) in self._automaton.iter(" " + " ".join(words) + " "):
             if exception:
-                excepted.append((end - len(term), end))
+                start = end - len(term)
+                excepted.update((start, start + term.index(" ") + 1))  # where its two words begin
             else:
                 found.append((end + 1 - len(term), term))
-        return [term for start, term in found if not any(a <= start < b for a, b in excepted)]
+        return [term for start, term in found if start not in excepted]
 
     def density(self, words: list[str], found: list[str]) -> float:
         """The weight found, relative to the text's length."""

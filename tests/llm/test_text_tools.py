@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -158,3 +159,13 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_docs, no_docs, cor
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_docs, corpus_dir).count() <= odd_docs.count(), name
         assert stage(spark, no_docs, corpus_dir).count() == 0, name
+
+
+def test_exception_phrases_cost_time_in_proportion():
+    """A text of nothing but excepted terms, among them overlapping phrases; the words are made up."""
+    lexicon = toxicity.ToxicityLexicon({"bad": 1.0}, frozenset({"not bad", "bad not", "too bad"}))
+    assert lexicon.matches("so bad not bad too bad".split()) == []
+    assert lexicon.matches("so bad it was not badly bad".split()) == ["bad", "bad", "bad"]
+    start = time.process_time()
+    assert lexicon.matches(["not", "bad"] * 200_000) == []
+    assert time.process_time() - start < 20
