@@ -32,8 +32,7 @@ EDIT_PERCENT = 5
 #: Bytes of benchmark text that are searched for at once; a larger benchmark is searched for in blocks.
 BLOCK_BYTES = 8 << 20
 
-LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
-_LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
+LEAKS = "array<struct<item_id: {}, start: int, end: int, edits: int>>"
 
 #: Bytes as compared: ASCII letters in lower case, white space as a space.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -231,11 +230,11 @@ class PassageIndex:
 
 def _blocks(benchmark: DataFrame, item: str, text: str):
     """The benchmark's items in blocks of a bounded size."""
-    rows = benchmark.where(F.col(text).isNotNull()).select(F.col(item).cast("bigint"), text)
+    rows = benchmark.where(F.col(text).isNotNull()).select(item, text)
     size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = -(-size // BLOCK_BYTES)
     for k in range(count):
-        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64(item, text), F.lit(count)) == k).collect()]
+        yield [tuple(r) for r in rows.where(F.pmod(F.xxhash64(item, text), F.lit(count)) == k).orderBy(item, text).collect()]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -247,26 +246,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item:
     Letter case (ASCII) and the kind of white space don't matter. NULL and empty texts
     have no leaks; an empty benchmark finds none. Items under
     :data:`SHORTEST_ITEM` bytes are found as exact copies between word boundaries.
+    Item ids can be of any type, NULL or repeated.
     """
-    out = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
-    schema = extended(out.schema, {"leaks": LEAKS})
+    leaks = LEAKS.format(benchmark.schema[item].dataType.simpleString())
+    out = docs.drop("leaks").withColumn("leaks", F.array().cast(leaks))
+    schema = extended(out.schema, {"leaks": leaks})
     for items in _blocks(benchmark, item, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(PassageIndex.of(items))
+        # The index knows items by their number in the block.
+        shared = docs.sparkSession.sparkContext.broadcast(PassageIndex.of(list(enumerate(words for _, words in items))))
 
-        def run(batches, shared=shared):
+        def run(batches, shared=shared, names=[name for name, _ in items]):
             for batch in batches:
                 data, bounds = text_buffer(batch.column(text))
-                leaks = batch.column("leaks").to_pylist()
+                leaks, last = batch.column("leaks").to_pylist(), None
                 for a, b in slices(bounds):
                     found = shared.value.search(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
-                    for row, name, start, end, edits in sorted(set(zip(*(x.tolist() for x in found)))):
-                        own = leaks[a + row]
-                        if own and own[-1]["item_id"] == name and start <= own[-1]["end"]:
+                    for row, number, start, end, edits in sorted(set(zip(*(x.tolist() for x in found)))):
+                        own, before, last = leaks[a + row], last, (a + row, number)
+                        if last == before and start <= own[-1]["end"]:
                             own[-1].update(end=max(end, own[-1]["end"]), edits=min(edits, own[-1]["edits"]))
                         else:
-                            own.append({"item_id": name, "start": start, "end": end, "edits": edits})
+                            own.append({"item_id": names[number], "start": start, "end": end, "edits": edits})
                 yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in schema.names[:-1]),
-                                                  pa.array(leaks, _LEAK_TYPE)], schema.names)
+                                                  pa.array(leaks, batch.column("leaks").type)], schema.names)
 
         out = out.mapInArrow(run, schema)
     return out

@@ -26,3 +26,12 @@ def test_short_items_are_found_as_whole_words(spark):
     items = spark.createDataFrame([(1, "Why is the sky blue?"), (2, "Seven"), (3, " "), (4, "")], "item_id bigint, text string")
     found = {r.doc_id: [(x.item_id, x.start, x.end) for x in r.leaks] for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {0: [(1, 0, 20)], 1: [(1, 4, 24)], 2: [], 3: [], 4: [(2, 0, 5)], 5: [], 6: [], 7: []}
+
+
+def test_items_keep_their_ids(spark):
+    """Ids that are text, NULL or repeated; the texts are made up."""
+    long = "The quick brown fox jumps over the lazy dog near the old stone bridge at noon."
+    items = spark.createDataFrame([("q-1", "Seven"), (None, "Eight"), ("q-1", long)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"seven eight {long}")], "doc_id int, text string")
+    found = decontamination.find_leaks(docs, items).first().leaks
+    assert sorted((x.item_id or "", x.start) for x in found) == [("", 6), ("q-1", 0), ("q-1", 12)]
