@@ -28,8 +28,8 @@ from clickrank.llm.textbytes import slices, text_buffer
 #: The split pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 500_000
+#: Bytes of the words whose ids a task remembers before it starts anew, counting 200 for each word's objects.
+REMEMBERED_BYTES = 60_000_000
 #: Longer pieces, rare in any text, are merged one at a time with a heap: a
 #: matrix takes time in proportion to the square of a piece's length.
 LONGEST_ROW = 512
@@ -79,6 +79,7 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairEncoder:
@@ -86,7 +87,7 @@ class BytePairEncoder:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "pattern": self.pattern, "_known": {}}
+        return {"ranks": self.ranks, "pattern": self.pattern, "_known": {}, "_known_bytes": 0}
 
     @cached_property
     def _split(self):
@@ -118,8 +119,9 @@ class BytePairEncoder:
         # Each text is a first part, taken as it is, and the words that follow a space.
         cut = [[text] if _DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
         first, rest = [words[0] for words in cut], [words[1:] for words in cut]
-        if len(self._known) > REMEMBERED:
+        if self._known_bytes > REMEMBERED_BYTES:
             self._known.clear()
+            self._known_bytes = 0
         known = self._known
         missing = list(set(chain.from_iterable(rest)).difference(known))
         pieces = [self._split.findall(" " + word) for word in missing]
@@ -127,6 +129,7 @@ class BytePairEncoder:
         distinct = list(set(chain(chain.from_iterable(pieces), chain.from_iterable(opening))))
         ids = dict(zip(distinct, self._encode_pieces([p.encode() for p in distinct]))).__getitem__
         known.update((word, b"".join(map(ids, p))) for word, p in zip(missing, pieces))
+        self._known_bytes += sum(200 + 5 * len(word) for word in missing)
         return [np.frombuffer(b"".join(chain(map(ids, start), map(known.__getitem__, words))), np.int32)
                 for start, words in zip(opening, rest)]
 
@@ -211,10 +214,14 @@ class BytePairEncoder:
         return [self.ranks[piece[k:following[k]]] for k in range(len(piece)) if not gone[k]]
 
 
-def encode_documents(docs: DataFrame, encoder: BytePairEncoder, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, encoder: BytePairEncoder, text: str = "text", ids: str = "token_ids",
+                     checked: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text in the array column
-    ``ids`` (replaced if it exists). NULL and empty texts have no tokens."""
-    schema = extended(docs.schema, {ids: "array<int>"})
+    ``ids`` (replaced if it exists). NULL and empty texts have no tokens.
+
+    With ``checked``, a column of that name tells whether the ids decode to the text."""
+    schema = extended(docs.schema, {ids: "array<int>"} | ({checked: "boolean"} if checked else {}))
+    kept = [name for name in schema.names if name not in (ids, checked)]
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def run(batches):
@@ -222,12 +229,14 @@ def encode_documents(docs: DataFrame, encoder: BytePairEncoder, text: str = "tex
             _, bounds = text_buffer(batch.column(text))
             for start, end in slices(bounds):
                 part = batch.slice(start, end - start)
-                encoded = shared.value.encode(x or "" for x in part.column(text).to_pylist())
+                texts = [x or "" for x in part.column(text).to_pylist()]
+                encoded = shared.value.encode(texts)
                 offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
                 values = np.concatenate(encoded)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(name) for name in schema.names[:-1]),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], schema.names)
+                columns = [*(part.column(name) for name in kept), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+                if checked:
+                    columns.append(pa.array([shared.value.decode(x.tolist()) == y.encode() for x, y in zip(encoded, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(run, schema)
 

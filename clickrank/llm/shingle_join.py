@@ -134,7 +134,8 @@ def _large_set_keys(docs: DataFrame, words: int, percent: int, text: str) -> Dat
     A shingle that no other set has can't be in an intersection, so it goes no further.
     """
     limit = small_size(percent)
-    buckets = packed.bucket_count(docs.sparkSession)
+    # A task holds its partition in memory, so there are more than the session's shuffle partitions.
+    buckets = 2 * packed.bucket_count(docs.sparkSession)
 
     def spread(batches):
         def records():
@@ -204,8 +205,8 @@ def _large_set_keys(docs: DataFrame, words: int, percent: int, text: str) -> Dat
                  pa.array(part[3], pa.list_(pa.int64()))], ["node", "size", "keys", "shingles"])
 
     postings = docs.select(text).mapInArrow(spread, packed.schema(4))
-    shared = packed.exchange(postings, count, packed.schema(4))
-    return packed.exchange(shared, choose, "node bigint, size bigint, keys array<bigint>, shingles array<bigint>")
+    shared = packed.exchange(postings, count, packed.schema(4), buckets)
+    return packed.exchange(shared, choose, "node bigint, size bigint, keys array<bigint>, shingles array<bigint>", buckets)
 
 
 def _links(nodes: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
