@@ -109,12 +109,14 @@ class _CountArrivals:
 
     A window closes when a message arrives after its end. Topic partitions are
     not read in step, so an earlier window can still grow; its corrected total
-    follows. Counts are stored by window, and a batch reads back only the window that
-    was open before it and those that its late messages belong to. Its cost
+    follows. Counts are stored by spans of twelve windows, and a batch reads back only the
+    span that was open before it and those that its late messages belong to. Its cost
     doesn't depend on how long the stream has run. Outputs are keyed by the
     batch, so a replay replaces them.
     """
 
+    SPAN_WINDOWS = 12
+
     def __init__(self, spark: SparkSession, counts_dir: str, window_ms: int, append):
         self.spark, self.counts_dir = spark, counts_dir.rstrip("/")
         self.window_ms, self.append = window_ms, append
@@ -126,14 +128,14 @@ class _CountArrivals:
         except AnalysisException:  # the first batch
             return None
 
-    def _earlier(self, window_start_ms: int, batch_id: int) -> DataFrame:
-        schema = "product_id bigint, click_count bigint, batch_id bigint"
+    def _earlier(self, span_ms: int, batch_id: int) -> DataFrame:
+        schema = "product_id bigint, window_start_ms bigint, click_count bigint, batch_id bigint"
         try:
-            stored = self.spark.read.schema(schema).parquet(f"{self.counts_dir}/counts/window_start_ms={window_start_ms}")
-        except AnalysisException:  # the window has no count yet
+            stored = self.spark.read.schema(schema).parquet(f"{self.counts_dir}/counts/span_ms={span_ms}")
+        except AnalysisException:  # the span has no count yet
             stored = self.spark.createDataFrame([], schema)
         return stored.where(F.col("batch_id") < batch_id).select(
-            "product_id", F.lit(window_start_ms).cast("bigint").alias("window_start_ms"), "click_count", F.lit(False).alias("new"))
+            "product_id", "window_start_ms", "click_count", F.lit(False).alias("new"))
 
     def __call__(self, clicks: DataFrame, batch_id: int) -> None:
         arrival = F.unix_millis("arrival")
@@ -150,14 +152,16 @@ class _CountArrivals:
         self.spark.range(1).select(F.lit(latest).cast("bigint").alias("latest_ms")).coalesce(1).write.mode(
             "overwrite").parquet(f"{self.counts_dir}/latest/{batch_id}")
         counts = counts.where("product_id is not null").select("product_id", "window_start_ms", "click_count", F.lit(True).alias("new"))
-        _append_by_window(counts.drop("new"), f"{self.counts_dir}/counts", "window_start_ms", batch_id)
+        span_ms = self.SPAN_WINDOWS * self.window_ms
+        spans = counts.withColumn("span_ms", bucket_start_ms("window_start_ms", span_ms))
+        _append_by_window(spans.drop("new"), f"{self.counts_dir}/counts", "span_ms", batch_id)
         if latest is None:
             return
         if before is not None:
-            # Later windows than the one that was open have no earlier counts.
-            opened = before - before % self.window_ms
-            late = counts.where(F.col("window_start_ms") < opened).select("window_start_ms").distinct().collect()
-            for start in [opened, *(r.window_start_ms for r in late)]:
+            # Later spans than the one that was open have no earlier counts.
+            opened = before - before % span_ms
+            late = spans.where(F.col("span_ms") < opened).select("span_ms").distinct().collect()
+            for start in [opened, *(r.span_ms for r in late)]:
                 counts = counts.unionByName(self._earlier(start, batch_id))
         end = F.col("window_start_ms") + self.window_ms
         totals = (counts.where(end <= latest).groupBy("product_id", "window_start_ms")

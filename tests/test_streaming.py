@@ -334,7 +334,7 @@ def _spoil(window):
 
 
 def test_arrival_counts_do_not_read_old_windows_again(spark, tmp_path):
-    src, arrivals = tmp_path / "src", [T, T + 300_000, T + 900_000, T + 1_200_000]
+    src, arrivals = tmp_path / "src", [T, T + 3_600_000, T + 7_200_000, T + 7_500_000]
     query = None
     try:
         for k, arrival in enumerate(arrivals):
@@ -344,7 +344,7 @@ def test_arrival_counts_do_not_read_old_windows_again(spark, tmp_path):
                                                        trigger={"processingTime": "0 seconds"})
             query.processAllAvailable()
             if k == 1:
-                _spoil(tmp_path / "ckpt-counts" / "counts" / f"window_start_ms={T}")
+                _spoil(tmp_path / "ckpt-counts" / "counts" / f"span_ms={T}")
     finally:
         if query is not None:
             query.stop()
