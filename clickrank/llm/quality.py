@@ -3,12 +3,15 @@
 One classifier sees the text's content, the other what is known of its page: where
 it was found and how the page is built. Both start from few labels. In every round
 each classifier labels the unlabelled documents that it is surest of, and the other one
-learns from them. Labels that neither classifier learned from then calibrate the two and
-weigh them against each other. Every document is scored.
+learns from them. All unlabelled documents take part: Spark sums what a step of the fit needs
+of them, and the certainty from which a classifier may teach is a quantile over them all. Labels that neither classifier learned from then calibrate the two and
+weigh them against each other. Every document is scored, also one whose text is NULL or empty
+or that has no page: those have a view of zeros.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +25,13 @@ from clickrank.llm.textbytes import slices, text_buffer, words
 ROUNDS = 8
 #: Part of the unlabelled documents that each classifier labels in a round.
 ADDED_SHARE = 0.03
+#: Probability of its label from which on a classifier may teach it.
+SURE = 0.9
+#: Newton steps of a round over the documents labelled so far.
+STEPS = 4
+#: Steps of the scale of certainty on which documents are ranked, and parts that equally sure ones are divided into.
+_STEPS, _PARTS = 2048, 32
+_PLACES = _STEPS * _PARTS
 
 _KIND = np.full(256, 3)  # kinds of bytes: 0 capital, 1 digit, 2 sentence mark, 3 other sign, 4 line end, 5 beyond ASCII, 6 the rest
 _KIND[ord("A"):ord("Z") + 1] = 0
@@ -66,21 +76,23 @@ def add_content_view(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def page_view(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One row for each document that a page's address ends in: ``doc_id`` and the
-    array ``page_view``. Of several pages of a document the first by address counts."""
+    array ``page_view``, the mean over all its pages."""
     address, body = F.coalesce(F.col(url), F.lit("")), F.coalesce(F.col(html), F.lit(""))
     size = F.log1p(F.length(body).cast("double"))
     tags = [F.log1p(F.regexp_count(body, F.lit(tag)).cast("double")) for tag in ("<p", "<a ", "<li", "<script", "class=\"ad")]
     parts = [address.startswith("https").cast("double"), address.contains("?").cast("double"), address.contains("#").cast("double"),
              F.length(address) / 100.0, F.regexp_count(address, F.lit("/")) / 10.0, F.regexp_count(address, F.lit("-")).cast("double")]
     number = F.regexp_extract(address, r"/(\d{1,18})(?:\.html?)?/?(?:[?#].*)?$", 1)
-    found = pages.where(number != "").select(number.cast("bigint").alias("doc_id"), F.struct(
-        address.alias("url"), F.array(F.lit(1.0), size, *tags, *parts).cast("array<float>").alias("view")).alias("page"))
-    return found.groupBy("doc_id").agg(F.min("page")["view"].alias("page_view"))
+    numbers = [part.cast("double") for part in (F.lit(1.0), size, *tags, *parts)]
+    found = pages.where(number != "").select(number.cast("bigint").alias("doc_id"), *(part.alias(f"_{k}") for k, part in enumerate(numbers)))
+    return found.groupBy("doc_id").agg(F.array(*(F.avg(f"_{k}") for k in range(len(numbers)))).cast("array<float>").alias("page_view"))
 
 
 #: Length of a page view; a document without a page has zeros.
 PAGE_FEATURES = 13
 _NAMES = 16
+#: Lengths of the two views.
+CONTENT_FEATURES, METADATA_FEATURES = 12, PAGE_FEATURES + 2 * _NAMES
 
 
 def metadata_view(page="page_view", names=("source", "lang")):
@@ -98,25 +110,32 @@ class _Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> _Logistic:
+    def fit(cls, inputs: np.ndarray, labels: np.ndarray) -> _Logistic:
         model = cls(inputs.mean(axis=0), inputs.std(axis=0) + 1e-6, np.zeros(2 * inputs.shape[1] + 1))
-        expanded = model._expand(inputs)
-        penalty = ridge * np.eye(expanded.shape[1])
         for _ in range(25):
-            chance = 1 / (1 + np.exp(-np.clip(expanded @ model.weights, -30, 30)))
-            slope = expanded.T @ (chance - labels) + penalty @ model.weights
-            step = np.linalg.solve((expanded * (chance * (1 - chance))[:, None]).T @ expanded + penalty, slope)
-            model.weights = model.weights - np.clip(step, -3, 3)
-            if np.abs(step).max() < 1e-4:
+            if model.step(inputs, labels) < 1e-4:
                 break
         return model
 
-    def _expand(self, inputs: np.ndarray) -> np.ndarray:
+    def expand(self, inputs: np.ndarray) -> np.ndarray:
         scaled = np.clip((inputs - self.centre) / self.spread, -8, 8)
         return np.c_[scaled, scaled**2, np.ones(len(scaled))]
 
+    def slope(self, expanded: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient and the Hessian of the loss."""
+        chance = 1 / (1 + np.exp(-np.clip(expanded @ self.weights, -30, 30)))
+        return expanded.T @ (chance - labels), (expanded * (chance * (1 - chance))[:, None]).T @ expanded
+
+    def step(self, inputs: np.ndarray, labels: np.ndarray, gradient=0.0, hessian=0.0, ridge: float = 1.0) -> float:
+        """One Newton step over the given rows and others, whose sums are given. Returns its largest part."""
+        own = self.slope(self.expand(inputs), labels)
+        penalty = ridge * np.eye(len(self.weights))
+        step = np.linalg.solve(own[1] + hessian + penalty, own[0] + gradient + penalty @ self.weights)
+        self.weights = self.weights - np.clip(step, -3, 3)
+        return np.abs(step).max()
+
     def logit(self, inputs: np.ndarray) -> np.ndarray:
-        return np.clip(self._expand(inputs) @ self.weights, -12, 12)
+        return np.clip(self.expand(inputs) @ self.weights, -12, 12)
 
 
 @dataclass
@@ -135,64 +154,143 @@ class CoTrainedClassifier:
         return 1 / (1 + np.exp(-self.combined.logit(logits)))
 
 
-def cotrain(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, seed: int = 5) -> CoTrainedClassifier:
-    """Co-train on rows held in memory; a label of -1 means unlabelled. A
-    fifth of the labelled rows is kept for calibration."""
+def _place(logits: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Where unbounded logits lie on the scale of certainty, from surely bad to surely good."""
+    step = ((logits / (1 + np.abs(logits)) + 1) * (_STEPS / 2)).astype(int).clip(0, _STEPS - 1)
+    return step * _PARTS + part
+
+
+def _part(views: list[np.ndarray]) -> np.ndarray:
+    """A number for each document that orders equally sure ones by chance, such as all without a page."""
+    return (views[0].sum(axis=1) * 1e5).astype(int) % _PARTS
+
+
+@dataclass
+class _Lessons:
+    """What the classifiers of past rounds taught each other: for each view and round
+    the weights, and the places up to which a document was called bad and from which good.
+    A document's labels follow from these, so no state is kept for it."""
+
+    models: list[_Logistic]
+    weights: tuple[list, list]
+    cuts: tuple[list, list]
+
+    def given(self, expanded: list[np.ndarray], part: np.ndarray) -> list[np.ndarray]:
+        """The labels that each view's classifier got from the other one; -1 if none."""
+        given = []
+        for inputs, weights, cuts in list(zip(expanded, self.weights, self.cuts))[::-1]:
+            own = np.full(len(inputs), -1)
+            for past, (bad, good) in zip(weights, cuts):
+                place = _place(inputs @ past, part)
+                own[(own < 0) & (place <= bad)] = 0
+                own[(own < 0) & (place >= good)] = 1
+            given.append(own)
+        return given
+
+    def certainty(self, views: list[np.ndarray]) -> np.ndarray:
+        """For each view, how many documents that it hasn't labelled yet lie at each place."""
+        expanded = [model.expand(view) for model, view in zip(self.models, views)]
+        part = _part(views)
+        return np.concatenate([np.bincount(_place(inputs @ model.weights, part)[taught < 0], minlength=_PLACES)
+                               for model, inputs, taught in zip(self.models, expanded, self.given(expanded, part)[::-1])])
+
+    def slopes(self, views: list[np.ndarray]) -> np.ndarray:
+        """For each view, the gradient and the Hessian over the documents that it has a label of."""
+        expanded = [model.expand(view) for model, view in zip(self.models, views)]
+        return np.concatenate([part.ravel() for model, inputs, own in zip(self.models, expanded, self.given(expanded, _part(views)))
+                               for part in model.slope(inputs[own >= 0], own[own >= 0])])
+
+
+def cotrain(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, seed: int = 5,
+            total: Callable | None = None) -> CoTrainedClassifier:
+    """Co-train on labelled rows held in memory; a label of -1 means unlabelled. A
+    fifth of the labelled rows is kept for calibration.
+
+    ``total`` adds up a function of two views (arrays with a row for each document) over
+    all unlabelled documents, wherever they are; by default those are in memory too. Together
+    they weigh as much as the labelled ones, however many they are.
+    """
+    total = total or (lambda measure: measure([view[labels < 0] for view in views]))
     known = np.random.RandomState(seed).permutation(np.flatnonzero(labels >= 0))
     share = float(labels[known].mean()) if len(known) else 0.5
     kept, start = known[:len(known) // 5], known[len(known) // 5:]
     if min(len(set(labels[kept])), len(set(labels[start]))) < 2:
         return CoTrainedClassifier(None, None, share)
-    given = [labels.copy(), labels.copy()]
-    for own in given:
-        own[kept] = -1
-    free = np.flatnonzero(labels < 0)
-    for turn in range(rounds + 1):
-        models = [_Logistic.fit(view[own >= 0], own[own >= 0]) for view, own in zip(views, given)]
-        if turn == rounds:
+    models = [_Logistic.fit(view[start], labels[start]) for view in views]
+    lessons = _Lessons(models, ([], []), ([], []))
+    sure = _place(np.log(SURE / (1 - SURE)) * np.array([-1, 1]), 0)
+    free = 0
+    for _ in range(rounds):
+        certainty = total(lessons.certainty).reshape(2, _PLACES)
+        free = free or certainty[0].sum()
+        if not free:
             break
-        for k, model in enumerate(models):
-            # The surest documents of either class, in the proportion of the labels, teach the other view.
-            other = given[1 - k]
-            open_ = free[other[free] < 0]
-            if len(open_):
-                ranked = open_[np.argsort(model.logit(views[k][open_]))]
-                added = max(2, int(ADDED_SHARE * len(free)))
-                bad = min(len(ranked), max(1, round(added * (1 - share))))
-                good = min(len(ranked) - bad, max(1, added - bad))
-                other[ranked[:bad]] = 0
-                other[ranked[len(ranked) - good:]] = 1
+        # The surest documents of either class, in the proportion of the labels, teach the other view.
+        added = max(2, ADDED_SHARE * free)
+        bad = max(1, round(added * (1 - share)))
+        for k, counts in enumerate(certainty):
+            lessons.weights[k].append(models[k].weights)
+            lowest = int(np.searchsorted(np.cumsum(counts), bad))
+            highest = _PLACES - 1 - int(np.searchsorted(np.cumsum(counts[::-1]), max(1, added - bad)))
+            lessons.cuts[k].append((min(lowest, sure[0]), max(highest, sure[1])))
+        for model in models:
+            # Newton steps from weights that fit other labels can overshoot.
+            model.weights = np.zeros_like(model.weights)
+        for _ in range(STEPS):
+            sums = total(lessons.slopes) * (len(start) / free)
+            for model, view in zip(models, views):
+                size = len(model.weights)
+                taught, sums = sums[:size + size**2], sums[size + size**2:]
+                model.step(view[start], labels[start], taught[:size], taught[size:].reshape(size, size))
     logits = np.c_[tuple(model.logit(view[kept]) for model, view in zip(models, views))]
     return CoTrainedClassifier(models, _Logistic.fit(logits, labels[kept]), share)
 
 
-def train(features: DataFrame, labels: DataFrame, label: str = "quality", each: int = 3000, unlabelled: int = 6000,
-          key: str = "doc_id") -> CoTrainedClassifier:
-    """Fit on about ``each`` labelled rows of either class and ``unlabelled`` others,
-    those whose keys have the lowest hashes. ``features`` has ``content_view`` and ``metadata_view``."""
+_VIEWS = ["content_view", "metadata_view"]
+
+
+def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1).astype(float) for name in _VIEWS]
+
+
+def _total(features: DataFrame, measure: Callable) -> np.ndarray:
+    """The sum of ``measure`` over all rows. Only one number for each of its cells reaches the driver."""
+    def run(batches):
+        sums = sum(measure(_views(batch)) for batch in batches if batch.num_rows)
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(np.atleast_1d(sums)[cells], pa.float64())], ["cell", "part"])
+
+    found = features.select(*_VIEWS).mapInArrow(run, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("part")).collect()
+    sums = measure([np.zeros((0, size)) for size in (CONTENT_FEATURES, METADATA_FEATURES)]).astype(float)
+    for row in found:
+        sums[row.cell] = row.part
+    return sums
+
+
+def train(features: DataFrame, labels: DataFrame, label: str = "quality", each: int = 3000, key: str = "doc_id") -> CoTrainedClassifier:
+    """Fit on about ``each`` labelled rows of either class, those whose keys have the lowest
+    hashes, and on all other rows of ``features``, which has ``content_view`` and ``metadata_view``.
+    Every round reads these a few times, so they should be stored. Without labels of both
+    classes every document gets the same score."""
     drawn = labelled_sample(labels.where(F.col(label).isin(0, 1)).select(key, label), label, each, key)
-    views = ["content_view", "metadata_view"]
     # A few numbers for each of a bounded sample of rows.
-    known = features.join(F.broadcast(drawn), key).select(label, *views).limit(4 * each).collect()
-    total = features.count()
-    others = features.where(F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1_000_000)) < 1_000_000 * min(1.0, unlabelled / max(1, total)))
-    others = others.join(F.broadcast(drawn), key, "left_anti").select(F.lit(-1).alias(label), *views).limit(2 * unlabelled).collect()
-    rows = known + others
-    if not rows:
+    known = features.join(F.broadcast(drawn), key).select(key, label, *_VIEWS).limit(4 * each).collect()
+    if not known:
         return CoTrainedClassifier(None, None, 0.5)
-    return cotrain([np.array([r[name] for r in rows], float) for name in views], np.array([r[label] for r in rows]))
+    keys = features.sparkSession.createDataFrame([(row[key],) for row in known], features.select(key).schema)
+    others = features.join(F.broadcast(keys), key, "left_anti")
+    return cotrain([np.array([row[name] for row in known], float) for name in _VIEWS], np.array([row[label] for row in known]),
+                   total=lambda measure: _total(others, measure))
 
 
 def score_quality(features: DataFrame, model: CoTrainedClassifier) -> DataFrame:
     """``features`` without its views, with ``score``: the probability of good quality, 0 to 1."""
-    schema = extended(features.drop("content_view", "metadata_view").schema, {"score": "double"})
+    schema = extended(features.drop(*_VIEWS).schema, {"score": "double"})
     shared = features.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
-            views = [batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1).astype(float)
-                     for name in ("content_view", "metadata_view")] if batch.num_rows else [np.zeros((0, 1))] * 2
-            scores = shared.value.score(views) if batch.num_rows else np.zeros(0)
+            scores = shared.value.score(_views(batch)) if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in schema.names[:-1]), pa.array(scores, pa.float64())],
                                              schema.names)
 
