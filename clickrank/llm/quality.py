@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from clickrank.llm.corpus import extended, labelled_sample
 from clickrank.llm.textbytes import slices, text_buffer, words
 
-ROUNDS = 8
+#: Every round reads all documents ``1 + STEPS`` times, so a few large rounds are cheaper than many small ones.
+ROUNDS = 3
 #: Part of the unlabelled documents that each classifier labels in a round.
-ADDED_SHARE = 0.03
+ADDED_SHARE = 0.08
 #: Probability of its label from which on a classifier may teach it.
 SURE = 0.9
 #: Newton steps of a round over the documents labelled so far.
