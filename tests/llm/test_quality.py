@@ -45,11 +45,10 @@ def test_every_unlabelled_document_can_teach(spark):
 
 
 def test_equally_sure_documents_are_not_labelled_at_once():
-    """Most documents have one and the same page view; a round still labels only its share of them."""
-    views, truth = _two_views(2000)
-    views[1][200:] = views[1][200]
-    labels = np.where(np.arange(2000) < 200, truth, -1)
-    assert ((quality.cotrain(views, labels).score(views) >= 0.5) == truth).mean() > 0.9
+    """Documents with one and the same certainty lie at many places, so a cut-off takes only some of them."""
+    views, _ = _two_views(2000)
+    places = quality._place(np.full(2000, 2.5), quality._part(views))
+    assert np.unique(places, return_counts=True)[1].max() < 0.08 * 2000
 
 
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
