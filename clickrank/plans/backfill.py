@@ -17,7 +17,7 @@ from clickrank.functions.scoring import DEFAULT_CLICK_WEIGHT, DEFAULT_ORDER_WEIG
 from clickrank.operators import ranking, windows
 from clickrank.plans import duckdb_text as D
 from clickrank.session import fresh_path
-from clickrank.sources.messages import decode_aggregates
+from clickrank.sources.messages import decode_aggregates, decoded_aggregates_with_flags
 from clickrank.streaming.topics import TopicFolderWriter, read_topic_folder
 from clickrank.sources.tables import (
     read_click_events, read_order_lines, read_window_count_log,
@@ -43,11 +43,9 @@ def sink_window_counts(spark: SparkSession, tables_dir: str, topic: str | None =
     writer = TopicFolderWriter(topic, ["product_id"], window_count_message(),
                                order_cols=["window_start_ms"])
     writer(counts, batch_id)
-    written = read_topic_folder(spark, topic)
-    decoded = decode_aggregates(written.select("value", "partition", "offset", "timestamp"),
-                                keep_arrival=False)
-    return (decoded.join(written.select("partition", "offset", "value"), ["partition", "offset"])
-            .select("product_id", "window_start_ms", "window_end_ms", "click_count", "value"))
+    decoded = decoded_aggregates_with_flags(read_topic_folder(spark, topic))
+    return decoded.where("is_object").select(
+        "product_id", "window_start_ms", "window_end_ms", "click_count", "value")
 
 
 def window_count_message() -> F.Column:

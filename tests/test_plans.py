@@ -30,6 +30,11 @@ def test_counts_prune_columns_and_combine_map_side(spark, sf_small):
     assert "partial_count" in plan
 
 
+def test_appended_messages_are_read_once_and_not_broadcast(spark, sf_small):
+    plan = _plan(backfill.sink_window_counts(spark, sf_small))
+    assert plan.count("FileScan") == 1 and "Broadcast" not in plan and "Join" not in plan
+
+
 def _final_plan(df) -> str:
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
