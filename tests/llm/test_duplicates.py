@@ -149,3 +149,14 @@ def test_a_load_that_is_tried_again_keeps_its_documents(spark):
     assert kept(docs("a", "a", "b"), "monday") == kept(docs("a", "a", "b"), "monday") == ["a", "b"]
     assert kept(docs("b", "c"), "tuesday") == kept(docs("b", "c"), "tuesday") == ["c"]
     assert index.read().count() == 3
+
+
+def test_more_batches_do_not_mean_more_shuffled_rows(spark):
+    rows = [(" ".join(f"w{k}x{n}" for n in range(60)),) for k in range(1000)]
+    docs = spark.createDataFrame(rows, "text string").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        assert shingle_join.postings(docs, 4, 85, buckets=30).count() == 30
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
