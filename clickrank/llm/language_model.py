@@ -19,6 +19,7 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ _SCORED_AT_ONCE = 512
 #: Neighbouring tokens that are learned from together.
 _STRETCH = 64
 _BLOCK_ROWS = 8192
+#: Parts of a group's shares for which the unit is known beforehand.
+_CELLS = 1024
 _PARAMETERS = ("context", "position", "output", "groups")
 
 
@@ -85,11 +88,15 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 class LogBilinearModel:
     """Vectors, and what scoring needs of the corpus counts.
 
+    ``held`` numbers the held words. By that number, ``held_units`` has their units and ``held_logs`` the
+    log10 of their counts plus one. Both end with an entry for all other words, whose number is -1.
     The units of group ``g`` are ``first[g]`` to ``first[g + 1] - 1``. The last
     number of a row of ``output`` (units) or ``groups`` is its bias.
     """
 
-    held: dict[bytes, tuple[int, int]]
+    held: dict[bytes, int]
+    held_units: np.ndarray
+    held_logs: np.ndarray
     total: int
     distinct: int
     shared_logs: np.ndarray
@@ -101,11 +108,11 @@ class LogBilinearModel:
     groups: np.ndarray
 
     @classmethod
-    def untrained(cls, held, total, distinct, shared_logs, first, times, seed: int = 3) -> LogBilinearModel:
+    def untrained(cls, held, held_units, held_logs, total, distinct, shared_logs, first, times, seed: int = 3) -> LogBilinearModel:
         """Small random vectors, with biases that give every unit its frequency."""
         random = np.random.RandomState(seed)
         vectors = lambda count, size: random.normal(0, 0.1, (count, size)).astype(np.float32)
-        model = cls(held, total, distinct, shared_logs, first, times, vectors(len(times) + 1, SIZE),
+        model = cls(held, held_units, held_logs, total, distinct, shared_logs, first, times, vectors(len(times) + 1, SIZE),
                     np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32), vectors(len(times), SIZE + 1), vectors(len(first) - 1, SIZE + 1))
         of_groups, of_units = model.frequencies()
         model.groups[:, -1], model.output[:, -1] = np.log(of_groups), np.log(of_units)
@@ -119,10 +126,17 @@ class LogBilinearModel:
         groups = np.add.reduceat(self.times, self.first[:-1])
         return groups / groups.sum(), self.times / groups[self.group_of()]
 
-    def units(self, words: list[bytes]) -> np.ndarray:
-        """The unit of every token."""
-        held = self.held
-        return np.array([held[w][0] if w in held else shared_unit(w) for w in words], np.int64)
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of every held word, and -1 for others."""
+        return np.fromiter(map(self.held.get, words, repeat(-1)), np.int64, len(words))
+
+    def units(self, words: list[bytes], numbers: np.ndarray | None = None) -> np.ndarray:
+        """The unit of every token. ``numbers`` saves looking the words up again."""
+        numbers = self.numbers(words) if numbers is None else numbers
+        units = self.held_units.take(numbers, mode="wrap")
+        for k in np.flatnonzero(numbers < 0).tolist():
+            units[k] = shared_unit(words[k])
+        return units
 
     def log_probabilities(self, texts: list[np.ndarray]) -> list[np.ndarray]:
         """For texts given as units, the natural log-probability of each
@@ -133,30 +147,40 @@ class LogBilinearModel:
         for k in range(0, len(place), _TOKENS_AT_ONCE):
             at = place[k:k + _TOKENS_AT_ONCE]
             unit, start = stream[at], at[0] - CONTEXT
-            own = group_of[unit]
-            predicted = np.ones((len(unit), SIZE + 1), np.float32)
-            predicted[:, :SIZE] = _predicted(self.context[stream[start:at[-1]]][None], self.position)[0][at - at[0]]
+            own = group_of.take(unit)
+            seen = self.context.take(_stretches(stream[start:at[-1] + 1], len(self.output)), 0)
+            # In whole parts: the rounding of a product depends on its shape, and equal texts are to score alike.
+            predicted = np.zeros((-(-len(unit) // _SCORED_AT_ONCE) * _SCORED_AT_ONCE, SIZE + 1), np.float32)
+            predicted[:len(unit), :SIZE] = _predicted(seen, self.position).take(at - at[0], 0)
+            predicted[:len(unit), SIZE] = 1
+            predicted *= np.float32(1 / np.log(2))  # powers of two take half the time of powers of e
             found[k:k + len(unit)] = _log_softmax(predicted, self.groups, own)
             order = np.argsort(own, kind="stable")
             names, starts = np.unique(own[order], return_index=True)
             for name, rows in zip(names, np.split(order, starts[1:])):
                 low, high = self.first[name], self.first[name + 1]
                 if high - low > 1:
-                    found[k + rows] += _log_softmax(predicted[rows], self.output[low:high], unit[rows] - low)
-        return np.split(found, np.cumsum([len(x) for x in texts])[:-1])
+                    found[k + rows] += _log_softmax(predicted.take(rows, 0), self.output[low:high], unit[rows] - low)
+        return np.split(found * np.log(2), np.cumsum([len(x) for x in texts])[:-1])
 
 
 def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, true: np.ndarray) -> np.ndarray:
-    """The log-probability of each row's true vector among all ``vectors``."""
+    """The binary logarithm of the probability of each row's true vector among all ``vectors``, where
+    powers of two give the odds. Rows of ``predicted`` after the last true vector are left out."""
     found, ones = np.empty(len(true)), np.ones(len(vectors), np.float32)
-    longest = np.sqrt(np.einsum("vd,vd->v", vectors, vectors).max())
+    space = np.empty((min(_SCORED_AT_ONCE, len(predicted)), len(vectors)), np.float32)
     for k in range(0, len(true), _SCORED_AT_ONCE):
-        part = predicted[k:k + _SCORED_AT_ONCE]
-        scores = part @ vectors.T
-        if longest * np.sqrt(np.einsum("bd,bd->b", part, part).max()) > 60:  # an exponential might overflow
-            scores -= scores.max(axis=1, keepdims=True)
-        own = scores[np.arange(len(scores)), true[k:k + _SCORED_AT_ONCE]].astype(np.float64)
-        found[k:k + len(scores)] = own - np.log(np.exp(scores, out=scores) @ ones)
+        part, own = predicted[k:k + _SCORED_AT_ONCE], true[k:k + _SCORED_AT_ONCE]
+        scores = np.matmul(part, vectors.T, out=space[:len(part)])
+        reached = scores[np.arange(len(own)), own].astype(np.float64)
+        with np.errstate(over="ignore"):
+            total = np.exp2(scores, out=scores) @ ones
+        if not 2.0**-60 < total.min() <= total.max() < np.inf:  # beyond what the numbers hold: relative to the highest score
+            scores = np.matmul(part, vectors.T, out=scores)
+            highest = scores.max(axis=1, keepdims=True)
+            total = np.exp2(scores - highest) @ ones
+            reached -= highest[:len(own), 0]
+        found[k:k + len(own)] = reached - np.log2(total)[:len(own)]
     return found
 
 
@@ -167,10 +191,22 @@ def _stream(texts: list[np.ndarray], padding: int) -> tuple[np.ndarray, np.ndarr
     return stream, np.flatnonzero(stream != padding)
 
 
-def _predicted(vectors: np.ndarray, position: np.ndarray) -> np.ndarray:
-    """The predicted vector after every ``CONTEXT`` neighbours in each row of context vectors."""
-    count = vectors.shape[1] - CONTEXT + 1
-    return sum(vectors[:, p:p + count] * scale for p, scale in enumerate(position))
+def _stretches(stream: np.ndarray, padding: int) -> np.ndarray:
+    """The stream after its first ``CONTEXT`` units in rows of ``_STRETCH``, each after the ``CONTEXT`` units before it."""
+    stream = np.r_[stream, np.full(CONTEXT + -(len(stream) - CONTEXT) % _STRETCH, padding)]
+    return np.lib.stride_tricks.sliding_window_view(stream, CONTEXT + _STRETCH)[::_STRETCH]
+
+
+def _shifted(vectors: np.ndarray) -> list[np.ndarray]:
+    """For every position before a token, the part of each stretch's vectors that the
+    stretch's tokens have there. A stretch is one long row, which numpy computes with faster."""
+    rows = vectors.reshape(len(vectors), -1)
+    return [rows[:, p * SIZE:(p + _STRETCH) * SIZE] for p in range(CONTEXT)]
+
+
+def _predicted(seen: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """The predicted vector for every token of the stretches whose context vectors are ``seen``."""
+    return sum(part * scale for part, scale in zip(_shifted(seen), np.tile(position, _STRETCH))).reshape(-1, SIZE)
 
 
 class _Learner:
@@ -182,72 +218,94 @@ class _Learner:
         self.values = {name: getattr(model, name).copy() for name in _PARAMETERS}
         self.past = {name: np.full_like(value, 0.1) for name, value in self.values.items()}
         self.steps = {name: np.zeros(len(value), np.float32) for name, value in self.values.items()}
-        self.place = np.zeros(max(map(len, self.values.values())), np.int64)
         self.random = np.random.RandomState(seed)
         of_groups, of_units = model.frequencies()
         self.group_ends, self.unit_ends = np.cumsum(of_groups), np.cumsum(of_units)
+        self.cells = np.searchsorted(self.unit_ends, np.arange(len(of_groups) * _CELLS + 1) / _CELLS, "right").astype(np.int32)
         self.group_offset = np.log(NOISE * of_groups).astype(np.float32)
         self.unit_offset = np.log(NEAR_NOISE * of_units).astype(np.float32)
 
     def learn(self, texts: list[np.ndarray]) -> None:
         padding = len(self.group)
-        stream, _ = _stream(texts, padding)
         # Stretches of tokens, each with the tokens before it, in random order.
-        stream = np.r_[stream, np.full(CONTEXT + -(len(stream) - CONTEXT) % _STRETCH, padding)]
-        stretches = np.lib.stride_tricks.sliding_window_view(stream, CONTEXT + _STRETCH)[::_STRETCH]
+        stretches = _stretches(_stream(texts, padding)[0], padding)
         order = self.random.permutation(len(stretches))
         for k in range(0, len(order), self.batch // _STRETCH):
             self._learn_batch(stretches[order[k:k + self.batch // _STRETCH]])
 
     def _learn_batch(self, stretches: np.ndarray) -> None:
         context, position, output, groups = (self.values[name] for name in _PARAMETERS)
-        seen, target = context[stretches], stretches[:, CONTEXT:]
-        real = target != len(self.group)
-        true = target[real]
+        seen, target = context.take(stretches, 0), stretches[:, CONTEXT:].ravel()
+        real = np.flatnonzero(target != len(self.group))
+        true = target.take(real)
         predicted = np.ones((len(true), SIZE + 1), np.float32)
-        predicted[:, :SIZE] = _predicted(seen[:, :-1], position)[real]
-        group = self.group[true]
+        predicted[:, :SIZE] = _predicted(seen, position).take(real, 0)
+        group = self.group.take(true)
         other = np.minimum(np.searchsorted(self.group_ends, self.random.random_sample(NOISE), "right"), len(groups) - 1)
         # The chance that a token is the true one rather than noise, for the true groups and the shared noise.
-        push_true = 1 - _chance(np.einsum("bd,bd->b", predicted, groups[group]) - self.group_offset[group])
-        push_other = -_chance(predicted @ groups[other].T - self.group_offset[other])
-        pull = push_true[:, None] * groups[group] + push_other @ groups[other]
-        group_steps = np.concatenate([push_true[:, None] * predicted, push_other.T @ predicted])
+        drawn = np.bincount(other, minlength=len(groups))
+        other = np.flatnonzero(drawn)  # a group drawn several times is computed once and weighs more
+        own, noise = groups.take(group, 0), groups.take(other, 0)
+        push_true = 1 - _chance(np.einsum("bd,bd->b", predicted, own) - self.group_offset.take(group))
+        noise[:, -1] -= self.group_offset.take(other)
+        push_other = _chance(predicted @ noise.T)
+        push_other *= -drawn.take(other).astype(np.float32)
+        pull = push_true[:, None] * own + push_other @ noise
+        self._step("groups", np.concatenate([group, other]), np.concatenate([push_true[:, None] * predicted, push_other.T @ predicted]))
         # The same within the group, where it has several units.
-        inside = np.flatnonzero(self.first[group + 1] - self.first[group] > 1)
+        low, high = self.first.take(group), self.first.take(group + 1)
+        inside = np.flatnonzero(high - low > 1)
         if len(inside):
-            low, high = self.first[group[inside]][:, None], self.first[group[inside] + 1][:, None]
+            low, high = low.take(inside)[:, None], high.take(inside)[:, None]
             # The units' shares add up to one in each group, so a group's number is where its shares start.
-            drawn = np.searchsorted(self.unit_ends, group[inside][:, None] + self.random.random_sample((len(inside), NEAR_NOISE)), "right")
-            compared = np.c_[true[inside], np.clip(drawn, low, high - 1)]
-            vectors, near = output[compared], predicted[inside]
-            push = -_chance(np.einsum("bkd,bd->bk", vectors, near) - self.unit_offset[compared])
+            drawn = self._units_at(group.take(inside)[:, None] + self.random.random_sample((len(inside), NEAR_NOISE)))
+            compared = np.concatenate([true.take(inside)[:, None], np.minimum(np.maximum(drawn, low), high - 1)], axis=1)
+            vectors, near = output.take(compared, 0), predicted.take(inside, 0)
+            push = -_chance(np.einsum("bkd,bd->bk", vectors, near) - self.unit_offset.take(compared))
             push[:, 0] += 1
             pull[inside] += np.einsum("bk,bkd->bd", push, vectors)
             self._step("output", compared.ravel(), (push[:, :, None] * near[:, None, :]).reshape(-1, SIZE + 1))
-        self._step("groups", np.r_[group, other], group_steps)
-        pulls = np.zeros((*target.shape, SIZE), np.float32)
+        pulls = np.zeros((len(target), SIZE), np.float32)
         pulls[real] = pull[:, :SIZE]
+        pulls = pulls.reshape(len(stretches), -1)
         context_steps = np.zeros_like(seen)
-        for p, scale in enumerate(position):
-            context_steps[:, p:p + _STRETCH] += pulls * scale
-        position_steps = [np.einsum("bsd,bsd->d", seen[:, p:p + _STRETCH], pulls) for p in range(CONTEXT)]
+        for part, scale in zip(_shifted(context_steps), np.tile(position, _STRETCH)):
+            part += pulls * scale
+        position_steps = [(part * pulls).sum(axis=0).reshape(-1, SIZE).sum(axis=0) for part in _shifted(seen)]
         self._step("context", stretches.ravel(), context_steps.reshape(-1, SIZE))
-        self._step("position", np.arange(CONTEXT), np.array(position_steps))
+        self.past["position"] += np.square(position_steps)
+        position += self.rate * np.array(position_steps) / np.sqrt(self.past["position"])
+        self.steps["position"] += 1
+
+    def _units_at(self, shares: np.ndarray) -> np.ndarray:
+        """The units where the given sums of shares lie. Most are in a cell of one unit; only the others are searched for."""
+        cell = (shares * _CELLS).astype(np.int64)
+        found = self.cells.take(cell, mode="clip")
+        unsure = np.nonzero(found != self.cells.take(cell + 1, mode="clip"))
+        found[unsure] = np.searchsorted(self.unit_ends, shares[unsure], "right")
+        return found
 
     def _step(self, name: str, rows: np.ndarray, gradients: np.ndarray) -> None:
         """Move the given rows, each once by the sum of its gradients."""
-        size = gradients.shape[1]
-        number = np.arange(len(rows))
-        self.place[rows] = number
-        last = self.place[rows]
-        kept = last == number
-        distinct = rows[kept]
-        cell = (np.cumsum(kept) - 1)[last][:, None] * size + np.arange(size)
-        gradient = np.bincount(cell.ravel(), gradients.ravel()).reshape(-1, size).astype(np.float32)
-        past = self.past[name][distinct] + gradient**2
-        self.past[name][distinct] = past
-        self.values[name][distinct] += self.rate * gradient / np.sqrt(past)
+        order = np.argsort(rows)
+        ordered = rows.take(order)
+        ends = np.flatnonzero(np.concatenate([ordered[1:] != ordered[:-1], [True]])) + 1
+        distinct, count = ordered.take(ends - 1), ends.copy()
+        count[1:] -= ends[:-1]
+        gradient = gradients.take(order.take(ends - 1), 0)
+        # Most rows occur once. Only the others need a sum.
+        several = np.flatnonzero(count > 1)
+        if len(several):
+            sizes = count.take(several)
+            repeated = gradients.take(order[np.repeat(count > 1, count)], 0)
+            gradient[several] = np.add.reduceat(repeated, np.cumsum(sizes) - sizes, axis=0)
+        past = self.past[name].take(distinct, 0)
+        past += gradient * gradient
+        _put(self.past[name], distinct, past)
+        gradient *= self.rate
+        gradient /= np.sqrt(past, out=past)
+        gradient += self.values[name].take(distinct, 0)
+        _put(self.values[name], distinct, gradient)
         self.steps[name][distinct] += 1
 
     def learned(self):
@@ -259,8 +317,18 @@ class _Learner:
                 yield name, int(block), rows, self.steps[name][rows], value[rows]
 
 
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, which numpy does faster when a row is one item."""
+    row = np.dtype((np.void, table.itemsize * table.shape[1]))
+    table.view(row)[:, 0][rows] = values.view(row)[:, 0]
+
+
 def _chance(scores: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+    """The logistic function, by a form that can't overflow."""
+    chance = np.tanh(scores * np.float32(0.5))
+    chance += 1
+    chance *= np.float32(0.5)
+    return chance
 
 
 _LEARNED = "name string, block int, rows binary, steps binary, vectors binary"
@@ -347,8 +415,9 @@ def train(docs: DataFrame, text: str = "text") -> tuple[LogBilinearModel, DataFr
         sizes[shared_unit(word)] -= held[word], 1
     times = np.r_[sizes[:, 0] + 1, [held[word] for word in own]]
     unit = {word: SHARED_UNITS + k for k, word in enumerate(own)}
-    model = LogBilinearModel.untrained({word: (unit.get(word, shared_unit(word)), n) for word, n in held.items()}, total, distinct,
-                                       np.log10(sizes.sum(axis=1) + 1), first, times)
+    model = LogBilinearModel.untrained(
+        {word: k for k, word in enumerate(held)}, np.array([*(unit.get(word, shared_unit(word)) for word in held), -1]),
+        np.log10(np.array([*held.values(), 0]) + 1), total, distinct, np.log10(sizes.sum(axis=1) + 1), first, times)
     for _ in range(min(MOST_PASSES, -(-LEARNED_TOKENS // total)) if total else 0):
         model = learn_vectors(docs, model, text)
     return model, counts
@@ -370,18 +439,17 @@ def score_texts(docs: DataFrame, model: LogBilinearModel, counts: DataFrame, tex
 
     def run(batches):
         model = shared.value
-        held, unseen = model.held, (0, 0)
         for batch in batches:
             texts = [tokens(value) for value in batch.column(text).to_pylist()]
             rows = []
-            units = [model.units(words) for words in texts]
-            for words, found, own in zip(texts, units, model.log_probabilities(units)):
+            numbers = [model.numbers(words) for words in texts]
+            units = [model.units(*known) for known in zip(texts, numbers)]
+            for words, number, found, own in zip(texts, numbers, units, model.log_probabilities(units)):
                 rare = found < SHARED_UNITS
-                times = np.array([held.get(w, unseen)[1] for w in words])
-                logs = np.log10(times + 1)
+                logs = model.held_logs.take(number, mode="wrap")
                 score = own.sum() / np.log(10) + (logs[rare] - model.shared_logs[found[rare]]).sum()
-                rows.append((len(words), int((times > 0).sum()), float(logs.sum()), float(score),
-                             list(Counter(w for w in words if w not in held).items())))
+                rows.append((len(words), int((number >= 0).sum()), float(logs.sum()), float(score),
+                             list(Counter(words[k] for k in np.flatnonzero(number < 0).tolist()).items())))
             columns = list(zip(*rows)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int32())]
             yield pa.RecordBatch.from_arrays(

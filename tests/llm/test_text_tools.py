@@ -120,6 +120,18 @@ def test_language_model_tells_many_words_apart(spark):
     assert sum(better) > 140
 
 
+def test_equal_texts_score_alike_among_any_others():
+    random = np.random.RandomState(0)
+    count = language_model.SHARED_UNITS + 40
+    model = language_model.LogBilinearModel.untrained(
+        {}, np.array([-1]), np.zeros(1), count, count, np.zeros(language_model.SHARED_UNITS), np.arange(count + 1), np.ones(count))
+    text = random.randint(0, count, 30)
+    alone = model.log_probabilities([text])[0]
+    for others in range(1, 40):
+        among = model.log_probabilities([random.randint(0, count, others), text])[1]
+        assert among.tolist() == alone.tolist()
+
+
 def test_quality_of_held_out_documents(spark, corpus_dir):
     found = queries.document_quality(spark, corpus_dir).join(read_table(spark, corpus_dir, "labels"), "doc_id").where("held_out")
     assert found.where("predicted = quality").count() > 0.9 * found.where("quality is not null").count()
